@@ -193,7 +193,7 @@ CAST_TERMS_PER_LINE = """
 WITH t AS (SELECT list(DISTINCT term ORDER BY term) AS terms FROM watch_terms WHERE list_name = 'cast')
 SELECT line_id,
        CASE WHEN text IS NULL THEN []::VARCHAR[]
-            ELSE list_filter(t.terms, x -> contains(lower(text), x)) END AS terms
+            ELSE list_filter(t.terms, lambda x: contains(lower(text), x)) END AS terms
 FROM caption_lines, t
 """
 
@@ -207,9 +207,12 @@ WITH t AS (SELECT DISTINCT term FROM watch_terms WHERE list_name = 'cast')
 SELECT c.line_id, t.term FROM caption_lines c JOIN t ON contains(lower(c.text), t.term)
 """
 
+# DuckDB's lower() has no final-sigma rule: a capital sigma ending a word after a letter
+# is first written as the final form, as full Unicode lower-casing does.
 LEXICON_TAGGED_WORDS = """
 WITH w AS (SELECT line_id, regexp_extract_all(text, '[\\p{L}'']+') AS ws FROM caption_lines WHERE text IS NOT NULL),
-e AS (SELECT line_id, i, lower(ws[i]) AS word FROM (SELECT line_id, ws, unnest(range(1, len(ws) + 1)) AS i FROM w))
+e AS (SELECT line_id, i, lower(regexp_replace(ws[i], '(\\p{L})Σ$', '\\1ς')) AS word
+      FROM (SELECT line_id, ws, unnest(range(1, len(ws) + 1)) AS i FROM w))
 SELECT e.line_id, e.i::INT AS position, e.word, l.tag FROM e JOIN lexicon l ON e.word = l.word
 """
 
