@@ -122,3 +122,14 @@ def count_literal(text: str | Column, literal: str) -> Column:
     c = _col(text)
     return F.when(c.isNull(), F.lit(0)).otherwise(
         F.size(F.regexp_extract_all(c, F.lit(FLAGS + java_quote(literal)), 0)))
+
+
+def full_match_group(match_text: str | Column, pattern: str, group: int | str) -> Column:
+    """A group of ``pattern`` matched against the whole of ``match_text``.
+
+    Applied to the text of one match found by ``find_all(..., 0)`` this gives the same
+    group as in the original text for patterns without lookaround or boundary assertions,
+    at the cost of a match over the short match text only.
+    """
+    whole = FLAGS + "\\A(?:" + to_java(pattern)[len(FLAGS):] + ")\\z"
+    return F.regexp_extract(_col(match_text), whole, group_number(pattern, group))

@@ -173,11 +173,14 @@ def regex_find_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regex_find_kv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contraction as (before apostrophe, after apostrophe), numbered within its line."""
+    """Every contraction as (before apostrophe, after apostrophe), numbered within its line.
+
+    The pattern runs once over each text; the two groups are then read from each short match.
+    """
     cl = captions(spark, data_dir)
-    pairs = F.zip_with(R.find_all("text", CONTRACTION, 1), R.find_all("text", CONTRACTION, 2),
-                       lambda k, v: F.struct(k.alias("key"), v.alias("value")))
-    return E.explode_positions(cl, pairs, "_kv", ["line_id"]).select("line_id", "position", "_kv.key", "_kv.value")
+    found = E.explode_positions(cl, R.find_all("text", CONTRACTION, 0), "match", ["line_id"])
+    return found.select("line_id", "position", R.full_match_group("match", CONTRACTION, 1).alias("key"),
+                        R.full_match_group("match", CONTRACTION, 2).alias("value"))
 
 
 def regex_replace_first(spark: SparkSession, data_dir: str) -> DataFrame:
