@@ -23,11 +23,36 @@ def read_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
     Returns path (relative to ``root``, as written in the glob), length in bytes,
     content (exact bytes) and modification_time. A glob that matches no file raises an
     error instead of giving an empty table.
+
+    Spark's file scan skips zero-length files, so those are taken from the reader's own
+    file listing (paths only, as Spark lists them anyway) and added with empty content.
     """
     depth = _glob_depth(glob)
-    df = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{glob.lstrip('/')}")
-    rel = F.array_join(F.slice(F.split(F.col("path"), "/"), -depth, depth), "/")
-    return df.select(rel.alias("path"), "length", "content", F.col("modificationTime").alias("modification_time"))
+    reader = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{glob.lstrip('/')}")
+    read = reader.select(_relative(F.col("path"), depth).alias("path"), "length", "content",
+                         F.col("modificationTime").alias("modification_time"))
+    listed = spark.createDataFrame([(p,) for p in reader.inputFiles()], "uri string")
+    missing = (listed.select(_relative(F.col("uri"), depth).alias("path"), "uri")
+               .join(read.select("path"), "path", "left_anti").collect())
+    if not missing:
+        return read
+    empty = spark.createDataFrame([(r.path, 0, bytearray(), _modification_time(spark, r.uri)) for r in missing],
+                                  read.schema)
+    return read.unionByName(empty)
+
+
+def _relative(path: Column, depth: int) -> Column:
+    return F.array_join(F.slice(F.split(path, "/"), -depth, depth), "/")
+
+
+def _modification_time(spark: SparkSession, uri: str):
+    """Modification time of one file from the Hadoop file system that holds it."""
+    from datetime import datetime, timezone
+
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(uri)
+    status = path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path)
+    return datetime.fromtimestamp(status.getModificationTime() / 1000, tz=timezone.utc)
 
 
 def decode_utf8(content: str | Column) -> Column:
