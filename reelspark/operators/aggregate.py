@@ -150,7 +150,8 @@ def group_into_batches(df: DataFrame, key: str, order: str, value: str, batch_si
     offsets = stats.select(F.col("_part").alias("_p"), F.col(key).alias("_k"), "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     ranked = numbered.join(offsets, (F.col("_part") == F.col("_p")) & F.col(key).eqNullSafe(F.col("_k")), "inner")
-    ranked = ranked.withColumn("batch", F.floor((F.col("_before") + F.col("_rid") - F.col("_first")) / batch_size).cast("long"))
+    # rank within the key, from 0, cut into batches with integer division
+    ranked = ranked.withColumn("batch", F.expr(f"CAST((_before + _rid - _first) DIV {int(batch_size)} AS BIGINT)"))
     return ranked.groupBy(key, "batch").agg(
         F.count(F.lit(1)).cast("int").alias("size"),
         F.transform(F.sort_array(F.collect_list(F.struct(F.col(order).alias("_o"), F.col(value).alias("_v")))),

@@ -110,6 +110,11 @@ def max_duration_per_episode(spark: SparkSession, data_dir: str) -> DataFrame:
     return captions(spark, data_dir).groupBy("episode_id").agg(F.max("duration_ms").alias("max_duration_ms"))
 
 
+def max_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest caption duration of the whole feed in one row (null when none is known)."""
+    return captions(spark, data_dir).agg(F.max("duration_ms").alias("max_duration_ms"))
+
+
 def mean_duration_per_speaker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean caption duration per speaker (nulls ignored, zeros counted)."""
     return captions(spark, data_dir).groupBy("speaker_id").agg(F.avg("duration_ms").alias("mean_ms"))
@@ -267,6 +272,12 @@ def sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = DEFAULT_S
     return A.sample_per_key(cl, "episode_id", n, seed, ["line_id"]).select("episode_id", "line_id", "text")
 
 
+def sample_global(spark: SparkSession, data_dir: str, n: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly min(n, rows) caption rows of the whole feed, repeatable for a seed."""
+    cl = captions(spark, data_dir).select("episode_id", "line_id", "text")
+    return A.sample_global(cl, n, seed, ["line_id"]).select("episode_id", "line_id", "text")
+
+
 def top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent ASCII words of the feed (ties to the smaller word)."""
     counts = A.word_count(captions(spark, data_dir), "text")

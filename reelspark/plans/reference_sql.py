@@ -84,6 +84,23 @@ SELECT episode_id, rank::INT AS rank, line_id, duration_ms FROM (
 WHERE rank <= 3
 """
 
+TOP10_DURATION = """
+SELECT episode_id, (row_number() OVER (ORDER BY duration_ms DESC, line_id DESC))::INT AS rank, line_id, duration_ms
+FROM caption_lines WHERE duration_ms IS NOT NULL ORDER BY duration_ms DESC, line_id DESC LIMIT 10
+"""
+
+TOTAL_DURATION = """
+SELECT coalesce(sum(duration_ms), 0)::BIGINT AS total_ms FROM caption_lines
+"""
+
+MAX_DURATION = """
+SELECT max(duration_ms) AS max_duration_ms FROM caption_lines
+"""
+
+SPEAKER_KEYS = """
+SELECT speaker_id AS key FROM caption_lines
+"""
+
 TOP20_WORDS = """
 WITH words AS (SELECT unnest(regexp_extract_all(text, '[A-Za-z'']+')) AS word FROM caption_lines),
 counts AS (SELECT word, count(*) AS count FROM words GROUP BY word)

@@ -17,6 +17,10 @@ def _glob_depth(glob: str) -> int:
     return len([p for p in glob.strip("/").split("/") if p])
 
 
+def _binary_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{glob.lstrip('/')}")
+
+
 def read_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
     """List and read the files under ``root`` matching ``glob`` (Hadoop glob syntax).
 
@@ -28,7 +32,7 @@ def read_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
     file listing (paths only, as Spark lists them anyway) and added with empty content.
     """
     depth = _glob_depth(glob)
-    reader = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/{glob.lstrip('/')}")
+    reader = _binary_files(spark, root, glob)
     read = reader.select(_relative(F.col("path"), depth).alias("path"), "length", "content",
                          F.col("modificationTime").alias("modification_time"))
     listed = spark.createDataFrame([(p,) for p in reader.inputFiles()], "uri string")
@@ -62,28 +66,33 @@ def decode_utf8(content: str | Column) -> Column:
 
 
 def split_lines(text: str | Column) -> Column:
-    """Array of the lines of a text.
+    """Array of the raw lines of a text, split at LF.
 
-    Lines end at LF; one trailing CR of a line is removed; a lone CR does not end a line;
-    a final LF does not start another line; blank lines are kept; an empty text has none.
+    A final LF does not start another line, blank lines are kept and an empty text has
+    none. A lone CR does not end a line; the one trailing CR of a CRLF line is still on
+    the line and is removed by ``strip_one_trailing_cr`` after exploding.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    parts = F.split(t, "\n", -1)
-    without_tail = F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return F.transform(without_tail, strip_one_trailing_cr)
+    parts = F.split(F.col(text) if isinstance(text, str) else text, "\n", -1)
+    return F.when(F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
 
 
 def explode_lines(files: DataFrame, content_col: str = "content", keep: tuple[str, ...] = ("path",)) -> DataFrame:
-    """One row per line of each file: the kept columns, line_no (from 1) and line."""
-    lines = split_lines(decode_utf8(content_col))
-    return files.select(*keep, F.posexplode(lines).alias("pos", "line")).select(
-        *keep, (F.col("pos") + 1).cast("long").alias("line_no"), "line"
-    )
+    """One row per line of each file: the kept columns, line_no (from 1) and line.
+
+    The text is decoded and split once per file in a projection; the lines are then
+    exploded and cleaned with plain expressions, all inside generated code.
+    """
+    split = files.select(*keep, split_lines(decode_utf8(content_col)).alias("_lines"))
+    exploded = split.select(*keep, F.posexplode("_lines").alias("_pos", "_raw"))
+    return exploded.select(*keep, (F.col("_pos") + 1).cast("long").alias("line_no"),
+                           strip_one_trailing_cr("_raw").alias("line"))
 
 
 def read_text_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    """Lines of every file matching the glob: path, line_no, line."""
-    return explode_lines(read_files(spark, root, glob).select("path", "content"))
+    """Lines of every file matching the glob: path, line_no, line. Empty files have none."""
+    files = _binary_files(spark, root, glob).select(
+        _relative(F.col("path"), _glob_depth(glob)).alias("path"), "content")
+    return explode_lines(files)
 
 
 def write_text_lines(df: DataFrame, text_col: str, path: str, shards: int) -> None:

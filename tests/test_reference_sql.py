@@ -25,6 +25,10 @@ PAIRS = [
     (C.first_and_shortest_per_episode, Q.EPISODE_FIRST_AND_SHORTEST),
     (C.total_duration_per_show, Q.SHOW_TOTAL_DURATION),
     (C.top, Q.EPISODE_TOP3_DURATION),
+    (C.top_global, Q.TOP10_DURATION),
+    (C.total_duration, Q.TOTAL_DURATION),
+    (C.max_duration, Q.MAX_DURATION),
+    (C.keys, Q.SPEAKER_KEYS),
     (C.top_words, Q.TOP20_WORDS),
     (C.episode_top_words, Q.EPISODE_TOP5_WORDS),
     (C.first_token_counts, Q.FIRST_TOKEN_COUNTS),
