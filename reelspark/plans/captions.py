@@ -28,7 +28,7 @@ from reelspark.operators.python_ops import CombineFn, combine_custom as run_comb
 from reelspark.session import new_run_dir
 from reelspark.sources import io
 from reelspark.sources.files import explode_lines
-from reelspark.sources.tables import captions, read_table, watch_list
+from reelspark.sources.tables import captions, read_table, spread_for_cpu, watch_list
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -182,7 +182,7 @@ def regex_find_kv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The pattern runs once over each text; the two groups are then read from each short match.
     """
-    cl = captions(spark, data_dir)
+    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
     found = E.explode_positions(cl, R.find_all("text", CONTRACTION, 0), "match", ["line_id"])
     return found.select("line_id", "position", R.full_match_group("match", CONTRACTION, 1).alias("key"),
                         R.full_match_group("match", CONTRACTION, 2).alias("value"))
@@ -245,7 +245,8 @@ class WordStats(CombineFn):
 
 def combine_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per episode, through a user-defined mergeable aggregate: distinct words and top word."""
-    return run_combine(captions(spark, data_dir), "episode_id", "text", WordStats(),
+    cl = spread_for_cpu(captions(spark, data_dir).select("episode_id", "text"))
+    return run_combine(cl, "episode_id", "text", WordStats(),
                        "episode_id bigint, distinct_words bigint, top_word string, top_count bigint")
 
 
@@ -280,14 +281,15 @@ def sample_global(spark: SparkSession, data_dir: str, n: int = 100, seed: int =
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent ASCII words of the feed (ties to the smaller word)."""
-    counts = A.word_count(captions(spark, data_dir), "text")
+    counts = A.word_count(spread_for_cpu(captions(spark, data_dir).select("text")), "text")
     ranked = A.top_global(counts, [F.col("count").desc(), F.col("word").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "word", "count")
 
 
 def episode_top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` most frequent lower-cased words of each episode."""
-    counts = A.word_count(captions(spark, data_dir), "text", keys=["episode_id"], lower=True)
+    cl = spread_for_cpu(captions(spark, data_dir).select("episode_id", "text"))
+    counts = A.word_count(cl, "text", keys=["episode_id"], lower=True)
     ranked = A.top_per_key(counts, "episode_id", [F.col("count").desc(), F.col("word").asc()], n)
     return ranked.select("episode_id", F.col("rank").cast("int"), "word", "count")
 
@@ -391,7 +393,7 @@ def map_side_singleton(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_side_iter(spark: SparkSession, data_dir: str, list_name: str = "cast") -> DataFrame:
     """For each line, the sorted distinct cast names it mentions."""
-    cl = captions(spark, data_dir).select("line_id", "text")
+    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
     out = side_inputs.contained_terms(cl, "text", watch_list(spark, data_dir, list_name), "terms", key=["line_id"])
     return out.select("line_id", "terms")
 
@@ -413,14 +415,14 @@ def flat_map_side_singleton(spark: SparkSession, data_dir: str, list_name: str =
 
 def flat_map_side_iter(spark: SparkSession, data_dir: str, list_name: str = "cast") -> DataFrame:
     """(line, cast name) for every distinct cast name a line mentions; copies repeat."""
-    cl = captions(spark, data_dir).select("line_id", "text")
+    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
     return side_inputs.contains_pairs(cl, F.lower("text"), watch_list(spark, data_dir, list_name),
                                       keep=["line_id"], key=["line_id"])
 
 
 def flat_map_side_dict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each line tagged from the lexicon, one row per word found."""
-    cl = captions(spark, data_dir).select("line_id", "text")
+    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
     words = E.explode_positions(cl, T.unicode_words("text"), "word", ["line_id"]).withColumn("word", F.lower("word"))
     lexicon = read_table(spark, data_dir, "lexicon")
     return side_inputs.flat_lookup(words, "word", lexicon, "word", "tag").select("line_id", "position", "word", "tag")
