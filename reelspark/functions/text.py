@@ -101,3 +101,19 @@ def capitalize_first(text: str | Column) -> Column:
     """Upper-case the first character and keep the rest as it is."""
     c = _col(text)
     return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, F.lit(2), F.greatest(F.char_length(c) - 1, F.lit(0))))
+
+
+def to_text(*parts: str | Column, delimiter: str = ",", null_text: str = "null") -> Column:
+    """Text form of several values joined by a delimiter, each null written as ``null_text``.
+
+    Values use Spark's own text form (integers in plain decimal, doubles such as ``1.0E7``).
+    """
+    return F.concat_ws(delimiter, *[F.coalesce(_col(p).cast("string"), F.lit(null_text)) for p in parts])
+
+
+def list_to_text(values: str | Column, delimiter: str = "|", null_text: str | None = None) -> Column:
+    """Text form of an array joined by a delimiter; null elements are skipped unless
+    ``null_text`` is given."""
+    if null_text is None:
+        return F.array_join(_col(values), delimiter)
+    return F.array_join(_col(values), delimiter, null_text)

@@ -14,8 +14,11 @@ def _col(c: str | Column) -> Column:
 
 
 def rfc3339(ts: str | Column) -> Column:
-    """RFC 3339 text of a timestamp in UTC with six fractional digits."""
-    return F.date_format(_col(ts), RFC3339_MICROS)
+    """RFC 3339 text of a timestamp in UTC with six fractional digits, whatever the
+    session time zone: the instant becomes a UTC wall-clock time before formatting."""
+    utc_wall = F.timestamp_micros(F.unix_micros(_col(ts))).cast("timestamp_ntz")
+    session_zone = F.current_timezone()
+    return F.date_format(F.convert_timezone(session_zone, F.lit("UTC"), utc_wall), RFC3339_MICROS)
 
 
 def fixed_window(ts: str | Column, seconds: int) -> Column:

@@ -197,9 +197,8 @@ def regex_replace_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """(speaker, duration) as ``a,b`` text (nulls as ``null``) and the word list as ``w1|w2``."""
     cl = captions(spark, data_dir)
-    pair = F.concat_ws(",", F.coalesce(F.col("speaker_id").cast("string"), F.lit("null")),
-                       F.coalesce(F.col("duration_ms").cast("string"), F.lit("null")))
-    words = F.array_join(T.split_literal(F.col("text"), " "), "|")
+    pair = T.to_text("speaker_id", "duration_ms", delimiter=",", null_text="null")
+    words = T.list_to_text(T.split_literal(F.col("text"), " "), "|")
     return cl.select("line_id", pair.alias("pair_text"), words.alias("words_text"))
 
 
