@@ -99,8 +99,8 @@ def _gram_matches(texts: DataFrame, key: list[str], terms: DataFrame) -> DataFra
         subs = texts.select(*key, F.explode(_grams(F.col("_lc"), n)).alias("g")).select(*key, F.col("g.gram").alias("term"))
         parts.append(subs.join(short, "term").select(*key, "term"))
     # The empty term is contained in every text.
-    empty = terms.where(n_len == 0).select("term")
-    parts.append(texts.select(*key).crossJoin(F.broadcast(empty.limit(1))))
+    if terms.where(n_len == 0).limit(1).count():
+        parts.append(texts.select(*key, F.lit("").alias("term")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -134,11 +134,12 @@ def contained_terms(df: DataFrame, text_col: str, side: DataFrame, out: str = "t
     terms = distinct_terms(side, term_col)
     lc = F.lower(F.col(text_col))
     if _is_small(terms, BROADCAST_TERMS):
-        packed = terms.agg(F.sort_array(F.collect_list("term")).alias("_terms"))
-        return (df.crossJoin(F.broadcast(packed))
-                .withColumn(out, F.when(lc.isNull(), F.array().cast("array<string>"))
-                            .otherwise(F.filter(F.col("_terms"), lambda t: lc.contains(t))))
-                .drop("_terms"))
+        # at most BROADCAST_TERMS terms, packed into one sorted array evaluated once
+        packed = terms.agg(F.sort_array(F.collect_list("term"))).scalar()
+        return (df.withColumn("_lc", lc).withColumn("_terms", packed)
+                .withColumn(out, F.when(F.col("_lc").isNull(), F.array().cast("array<string>"))
+                            .otherwise(F.filter(F.col("_terms"), lambda t: F.col("_lc").contains(t))))
+                .drop("_lc", "_terms"))
     if not key:
         raise SideInputError("a large keyword side needs key columns that identify each text")
     texts = df.select(*key, lc.alias("_lc")).where(F.col("_lc").isNotNull()).dropDuplicates(key)

@@ -476,16 +476,26 @@ def parquet_io(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 # --- event time and windows -----------------------------------------------------------
 
-def with_timestamps(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Event time = the episode's air time + the line's cue offset; rows with a null,
-    empty or malformed cue are written to a quarantine folder instead."""
-    quarantine_dir = quarantine_dir or new_run_dir(spark, "cue_quarantine")
+def with_timestamps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Event time = the episode's air time + the line's cue offset.
+
+    Every row is classified in one pass and written under ``out_dir``: rows with a valid
+    cue to ``quarantined=false`` with their event time, rows with a null, empty or
+    malformed cue to ``quarantined=true`` with their line id and cue. The valid rows are
+    read back.
+    """
+    out_dir = out_dir or new_run_dir(spark, "cue_times")
     cl = captions(spark, data_dir).select("line_id", "episode_id", "cue")
     checked = cl.withColumn("_ms", times.cue_offset_millis("cue"))
-    checked.where(F.col("_ms").isNull()).select("line_id", "cue").write.mode("overwrite").parquet(quarantine_dir)
     episodes = read_table(spark, data_dir, "episodes").select("episode_id", "aired_at")
-    valid = checked.where(F.col("_ms").isNotNull()).join(episodes, "episode_id")
-    return valid.select("line_id", "cue", windows.timestamp_from_offset("aired_at", F.col("_ms")).alias("event_time"))
+    timed = (checked.join(episodes, "episode_id", "left")
+             .select("line_id", "cue",
+                     F.when(F.col("_ms").isNotNull(), windows.timestamp_from_offset("aired_at", F.col("_ms")))
+                     .alias("event_time"),
+                     F.col("_ms").isNull().alias("quarantined")))
+    timed.write.mode("overwrite").partitionBy("quarantined").parquet(out_dir)
+    back = spark.read.schema(timed.schema).parquet(out_dir)
+    return back.where(~F.col("quarantined")).select("line_id", "cue", "event_time")
 
 
 def fixed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
