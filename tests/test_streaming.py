@@ -96,3 +96,28 @@ def test_keyword_lines_resume_appends_each_row_once(spark, feed, scratch):
     out = run_twice(spark, feed, scratch, lambda s, o, c: S.keyword_lines(s, terms, o, c))
     batch = feed[3].where(F.lower("text").contains("jockkyndskok") | F.lower("text").contains("grimnund"))
     assert spark_rows(spark.read.parquet(out)) == spark_rows(batch.select("line_id", "episode_id", "spoken_at", "text"))
+
+
+def test_copy_arriving_after_state_expiry_is_not_written_twice(spark, scratch):
+    """A copy delivered long after its original is dropped as late, never written again."""
+    import datetime as dt
+
+    folder = os.path.join(scratch, "late-feed")
+    os.makedirs(folder)
+    schema = "line_id bigint, episode_id bigint, line_no int, speaker_id bigint, text string, cue string, " \
+             "spoken_at timestamp, received_at timestamp, duration_ms int, lang string"
+    t0 = dt.datetime(2026, 1, 5, 10, 0, tzinfo=dt.timezone.utc)
+    original = (1, 7, 1, 5, "made-up line", "00:00:01,000", t0, t0, 900, "en")
+    later = (2, 7, 2, 5, "another made-up line", "00:00:02,000", t0 + dt.timedelta(hours=2),
+             t0 + dt.timedelta(hours=2), 900, "en")
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    df_schema = spark.createDataFrame([original], schema).schema
+    spark.createDataFrame([original, later], schema).coalesce(1).write.parquet(os.path.join(folder, "a"))
+    stream = S.caption_stream(spark, os.path.join(folder, "*"), df_schema)
+    S.run_to_end(S.caption_dedup(stream, out, cp))
+    fresh = (3, 7, 3, 5, "a third made-up line", "00:00:03,000", t0 + dt.timedelta(hours=3),
+             t0 + dt.timedelta(hours=3), 900, "en")
+    spark.createDataFrame([original, fresh], schema).coalesce(1).write.parquet(os.path.join(folder, "b"))
+    stream = S.caption_stream(spark, os.path.join(folder, "*"), df_schema)
+    S.run_to_end(S.caption_dedup(stream, out, cp))
+    assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
