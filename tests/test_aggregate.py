@@ -125,3 +125,21 @@ def test_custom_combine_is_independent_of_partitioning(pairs):
     for _, k, _, t in ROWS:
         by_key[k][t] += 1
     assert got == {k: (len(c), sum(c.values())) for k, c in by_key.items()}
+
+
+def test_global_reductions_on_empty_input(spark):
+    empty = spark.createDataFrame([], "k bigint, v int, t string")
+    n = F.char_length("t")
+    row = A.combine_globally(empty, F.count("t").alias("lines"), A.sum_or_zero(n).alias("chars"),
+                             F.max(n).alias("longest"), A.sum_or_zero("v").alias("total")).collect()
+    assert [tuple(r) for r in row] == [(0, 0, None, 0)]
+    modes = sorted((r.mode, r.key, r["count"]) for r in A.count_modes(empty, "k", "t").collect())
+    assert modes == [("global", None, 0)]
+    assert A.group_into_batches(empty, "k", "v", "v", 3).count() == 0
+
+
+def test_batches_of_n_for_a_group_of_n_plus_one(spark):
+    df = spark.createDataFrame([(9, i) for i in range(4)] + [(None, 1)], "k bigint, id bigint")
+    got = sorted((r.k if r.k is not None else -1, r.batch, r.size, list(r["values"]))
+                 for r in A.group_into_batches(df, "k", "id", "id", 3, partitions=3).collect())
+    assert got == [(-1, 0, 1, [1]), (9, 0, 3, [0, 1, 2]), (9, 1, 1, [3])]
