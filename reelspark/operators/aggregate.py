@@ -19,10 +19,6 @@ from reelspark.functions.text import ascii_words
 from reelspark.session import ensure_checkpoint_dir
 
 
-def _cols(cols) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
-
-
 # --- reductions -----------------------------------------------------------------------
 
 def combine_globally(df: DataFrame, *aggregates: Column) -> DataFrame:

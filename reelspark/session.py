@@ -76,7 +76,8 @@ def recommended_conf(input_bytes: int, cores: int, partition_bytes: int = 128 *
     Shuffle partitions are sized so that one partition holds about ``partition_bytes`` of
     input (at least two per core); adaptive execution then merges small partitions and
     splits skewed ones at run time. Broadcasts stay at Spark's size threshold, which every
-    dictionary join relies on.
+    dictionary join relies on. Streaming state (line ids kept for deduplication, open
+    windows) lives in RocksDB on local disk instead of executor memory.
     """
     shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
     return {
@@ -89,4 +90,6 @@ def recommended_conf(input_bytes: int, cores: int, partition_bytes: int = 128 *
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
