@@ -28,7 +28,7 @@ from reelspark.operators.python_ops import CombineFn, combine_custom as run_comb
 from reelspark.session import new_run_dir
 from reelspark.sources import io
 from reelspark.sources.files import explode_lines
-from reelspark.sources.tables import captions, read_table, spread_for_cpu, watch_list
+from reelspark.sources.tables import captions, read_table, spread_for_cpu, watch_list, with_delivery
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -267,15 +267,20 @@ def top_global(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly min(n, rows) caption rows per episode, repeatable for a seed."""
-    cl = captions(spark, data_dir).select("episode_id", "line_id", "text")
-    return A.sample_per_key(cl, "episode_id", n, seed, ["line_id"]).select("episode_id", "line_id", "text")
+    """Exactly min(n, rows) caption rows per episode, repeatable for a seed.
+
+    Each delivered row draws on its own (line id, file, position), so a re-delivered copy is
+    an independent candidate and every n-subset of an episode's rows is equally likely.
+    """
+    cl = with_delivery(captions(spark, data_dir)).select("episode_id", "line_id", "text", "_file", "_row")
+    return A.sample_per_key(cl, "episode_id", n, seed, ["line_id", "_file", "_row"]).select(
+        "episode_id", "line_id", "text")
 
 
 def sample_global(spark: SparkSession, data_dir: str, n: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, rows) caption rows of the whole feed, repeatable for a seed."""
-    cl = captions(spark, data_dir).select("episode_id", "line_id", "text")
-    return A.sample_global(cl, n, seed, ["line_id"]).select("episode_id", "line_id", "text")
+    cl = with_delivery(captions(spark, data_dir)).select("episode_id", "line_id", "text", "_file", "_row")
+    return A.sample_global(cl, n, seed, ["line_id", "_file", "_row"]).select("episode_id", "line_id", "text")
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

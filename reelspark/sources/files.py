@@ -83,7 +83,9 @@ def explode_lines(files: DataFrame, content_col: str = "content", keep: tuple[st
     exploded and cleaned with plain expressions, all inside generated code.
     """
     split = files.select(*keep, split_lines(decode_utf8(content_col)).alias("_lines"))
-    exploded = split.select(*keep, F.posexplode("_lines").alias("_pos", "_raw"))
+    # The outer form keeps Spark from repeating the split in an inferred non-empty filter;
+    # the placeholder row it makes for a file without lines is dropped right after.
+    exploded = split.select(*keep, F.posexplode_outer("_lines").alias("_pos", "_raw")).where(F.col("_pos").isNotNull())
     return exploded.select(*keep, (F.col("_pos") + 1).cast("long").alias("line_no"),
                            strip_one_trailing_cr("_raw").alias("line"))
 

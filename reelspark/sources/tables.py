@@ -34,3 +34,14 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *df.columns)
+
+
+def with_delivery(df: DataFrame) -> DataFrame:
+    """Add the identity of each delivered row: its file name (``_file``) and its position
+    in that file (``_row``), from the Parquet reader's metadata.
+
+    Exact re-deliveries are equal in every data column; this pair still tells them apart,
+    does not depend on how the scan is split, and costs no shuffle. ``df`` must be a file
+    scan (before any projection).
+    """
+    return df.withColumn("_file", F.col("_metadata.file_name")).withColumn("_row", F.col("_metadata.row_index"))
