@@ -83,8 +83,9 @@ def transcript_word_count(spark: SparkSession, root: str, out_dir: str, shards:
     formatted = counts.select(F.concat(F.col("word"), F.lit(": "), F.col("count").cast("string")).alias("text"))
     io_files.write_text_lines(formatted, "text", out_dir, shards)
     back = io_files.read_text(spark, out_dir)
-    parsed = F.regexp_extract("value", "^(.*): ([0-9]+)$", 1), F.regexp_extract("value", "^(.*): ([0-9]+)$", 2)
-    return back.select(parsed[0].alias("word"), parsed[1].cast("long").alias("count"))
+    line = r"^(.*): ([0-9]+)$"
+    return back.select(F.regexp_extract("value", line, 1).alias("word"),
+                       F.regexp_extract("value", line, 2).cast("long").alias("count"))
 
 
 # --- keyword jobs ---------------------------------------------------------------------
