@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,6 +40,29 @@ def map_python(df: DataFrame, fn: Callable, column: str, out: str, return_type:
     return df.withColumn(out, python_map(fn, return_type)(F.col(column)))
 
 
+def filter_python(df: DataFrame, predicate: Callable, column: str) -> DataFrame:
+    """Keep rows whose value passes a user Python predicate; a null value is dropped."""
+    def keep(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: bool(predicate(v)), na_action="ignore").fillna(False).astype(bool)
+
+    return df.where(F.pandas_udf(keep, "boolean")(F.col(column)))
+
+
+def flat_map_python(df: DataFrame, fn: Callable, column: str, out: str, element_type: DataType | str,
+                    keep: list[str] | None = None) -> DataFrame:
+    """One row per item that a user Python function or generator yields for each value.
+
+    A null value or an empty result gives no row; ``keep`` columns are carried along.
+    """
+    array_type = f"array<{element_type}>" if isinstance(element_type, str) else ArrayType(element_type)
+
+    def items(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: list(fn(v)), na_action="ignore")
+
+    listed = F.pandas_udf(items, array_type)(F.col(column))
+    return df.select(*(keep or []), F.explode(listed).alias(out))
+
+
 # --- batch processors -----------------------------------------------------------------
 
 class BatchProcessor:

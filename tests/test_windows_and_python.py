@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions import times
 from reelspark.operators import windows
-from reelspark.operators.python_ops import BatchProcessor, map_python, process_batches
+from reelspark.operators.python_ops import BatchProcessor, filter_python, flat_map_python, map_python, process_batches
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -95,3 +95,17 @@ def test_process_batches_failure_fails_the_job(spark):
     df = spark.createDataFrame([("a",)], "v string")
     with pytest.raises(Exception, match="made-up failure"):
         process_batches(df, Failing, "v string").collect()
+
+
+def words_of(text):
+    for word in text.split():
+        if word.isalpha():
+            yield word
+
+
+def test_python_filter_and_generator_flat_map(spark):
+    df = spark.createDataFrame([(1, "ab cd 12"), (2, None), (3, ""), (4, "Zoë")], "id bigint, t string")
+    kept = sorted(r.id for r in filter_python(df, lambda s: "d" in s or s == "", "t").collect())
+    assert kept == [1, 3]
+    rows = sorted(tuple(r) for r in flat_map_python(df, words_of, "t", "w", "string", keep=["id"]).collect())
+    assert rows == [(1, "ab"), (1, "cd"), (4, "Zoë")]
