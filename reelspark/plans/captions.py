@@ -390,9 +390,10 @@ def filter_side_dict(spark: SparkSession, data_dir: str, show_id: int = 101) ->
 def map_side_singleton(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each duration as a share of the longest duration in the feed."""
     cl = captions(spark, data_dir)
-    top_ms = side_inputs.max_value(cl, "duration_ms")
-    share = F.when((top_ms.isNotNull()) & (top_ms != 0), F.col("duration_ms").cast("double") / top_ms.cast("double"))
-    return cl.select("line_id", "duration_ms", top_ms.alias("max_duration_ms"), share.alias("share"))
+    with_max = cl.select("line_id", "duration_ms", side_inputs.max_value(cl, "duration_ms").alias("max_duration_ms"))
+    top_ms = F.col("max_duration_ms")
+    share = F.when(top_ms.isNotNull() & (top_ms != 0), F.col("duration_ms").cast("double") / top_ms.cast("double"))
+    return with_max.withColumn("share", share)
 
 
 def map_side_iter(spark: SparkSession, data_dir: str, list_name: str = "cast") -> DataFrame:
