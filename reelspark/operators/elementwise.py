@@ -112,7 +112,8 @@ def flat_map_whitespace(df: DataFrame, text_col: str, keep: list[str], out: str
     return explode_positions(df, T.whitespace_tokens(F.col(text_col)), out, keep)
 
 
-def flat_map_split(df: DataFrame, text_col: str, delimiter: str | Column, keep: list[str], out: str = "piece") -> DataFrame:
+def flat_map_split(df: DataFrame, text_col: str, delimiter: str | Column, keep: list[str],
+                   out: str = "piece") -> DataFrame:
     """One row per piece between literal delimiters; empty pieces stay; null text gives none."""
     return explode_positions(df, T.split_literal(F.col(text_col), delimiter), out, keep)
 

@@ -96,7 +96,8 @@ def _gram_matches(texts: DataFrame, key: list[str], terms: DataFrame) -> DataFra
     # Shorter terms: join on every substring of exactly their length.
     for n in range(1, GRAM):
         short = terms.where(n_len == n).select("term")
-        subs = texts.select(*key, F.explode(_grams(F.col("_lc"), n)).alias("g")).select(*key, F.col("g.gram").alias("term"))
+        subs = texts.select(*key, F.explode(_grams(F.col("_lc"), n)).alias("g")).select(
+            *key, F.col("g.gram").alias("term"))
         parts.append(subs.join(short, "term").select(*key, "term"))
     # The empty term is contained in every text.
     if terms.where(n_len == 0).limit(1).count():

@@ -155,14 +155,16 @@ WHITESPACE_RUN = r"\s{2,}"
 def regex_all_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines starting with a speaker label: the whole match and every group."""
     cl = captions(spark, data_dir)
-    return cl.where(R.matches("text", SPEAKER_LABEL)).select("line_id", R.match_all_groups("text", SPEAKER_LABEL).alias("groups"))
+    return cl.where(R.matches("text", SPEAKER_LABEL)).select(
+        "line_id", R.match_all_groups("text", SPEAKER_LABEL).alias("groups"))
 
 
 def regex_matches_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines starting with a speaker label as (label, rest of line) pairs."""
     cl = captions(spark, data_dir)
     return cl.where(R.matches("text", SPEAKER_LABEL)).select(
-        "line_id", R.match_group("text", SPEAKER_LABEL, 1).alias("key"), R.match_group("text", SPEAKER_LABEL, 2).alias("value"))
+        "line_id", R.match_group("text", SPEAKER_LABEL, 1).alias("key"),
+        R.match_group("text", SPEAKER_LABEL, 2).alias("value"))
 
 
 def regex_find(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +176,8 @@ def regex_find(spark: SparkSession, data_dir: str) -> DataFrame:
 def regex_find_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All capitalised ASCII words of each line, in order; [] when none."""
     cl = captions(spark, data_dir)
-    return cl.select("line_id", F.coalesce(R.find_all("text", CAPITALISED_WORD), F.array().cast("array<string>")).alias("matches"))
+    matches = F.coalesce(R.find_all("text", CAPITALISED_WORD), F.array().cast("array<string>"))
+    return cl.select("line_id", matches.alias("matches"))
 
 
 def regex_find_kv(spark: SparkSession, data_dir: str) -> DataFrame:
