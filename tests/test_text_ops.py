@@ -11,7 +11,7 @@ from reelspark.functions import regex as R
 from reelspark.functions import text as T
 from reelspark.operators import elementwise as E
 
-# Edge lines: repeated rows, empty text, leading/trailing/doubled spaces, a tab, digits glued
+# Edge lines made up for the test: repeated rows, empty text, leading/trailing/doubled spaces, a tab, digits glued
 # to letters, commas, accents, a CR, a no-break space and Unicode separators.
 LINES = [
     (1, "Ada, call Bob!"),
