@@ -143,13 +143,15 @@ class CombineFn:
         raise NotImplementedError
 
 
-def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn, schema: StructType | str) -> DataFrame:
+def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn, schema: StructType | str,
+                   max_keys: int = 100_000) -> DataFrame:
     """Run a ``CombineFn`` per key with partial accumulators.
 
     Each task folds its rows into one accumulator per key (a map-side combine); only the
-    pickled accumulators are shuffled, and each key then merges at most one accumulator
-    per input task before ``extract_output`` builds its output row. ``schema`` is the
-    output schema and starts with ``key``.
+    pickled accumulators are shuffled, and each key then merges its partial accumulators
+    before ``extract_output`` builds its output row. A task holding more than
+    ``max_keys`` keys hands its accumulators on early, so its memory stays bounded.
+    ``schema`` is the output schema and starts with ``key``.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -157,6 +159,12 @@ def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn, schema: S
     partial_schema = StructType.fromDDL(f"key {key_type}, acc binary")
     partial_arrow = to_arrow_schema(partial_schema)
 
+    def emit(accs: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "key": list(accs.keys()),
+            "acc": [pickle.dumps(a, protocol=pickle.HIGHEST_PROTOCOL) for a in accs.values()],
+        }, schema=partial_arrow)
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         accs: dict = {}
         for batch in batches:
@@ -166,11 +174,12 @@ def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn, schema: S
             for k, vs in grouped.items():
                 acc = accs[k] if k in accs else fn.create_accumulator()
                 accs[k] = fn.add_inputs(acc, vs)
+            if len(accs) >= max_keys:
+                # bounded memory: hand the partial accumulators on and start afresh
+                yield emit(accs)
+                accs = {}
         if accs:
-            yield pa.RecordBatch.from_pydict({
-                "key": list(accs.keys()),
-                "acc": [pickle.dumps(a, protocol=pickle.HIGHEST_PROTOCOL) for a in accs.values()],
-            }, schema=partial_arrow)
+            yield emit(accs)
 
     def merge(table: pa.Table) -> pa.Table:
         k = table.column("key")[0].as_py()

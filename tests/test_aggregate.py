@@ -118,8 +118,9 @@ class Stats(CombineFn):
         return {"distinct": len(acc), "total": sum(acc.values())}
 
 
-def test_custom_combine_is_independent_of_partitioning(pairs):
-    out = combine_custom(pairs, "key", "text", Stats(), "key bigint, distinct bigint, total bigint")
+@pytest.mark.parametrize("max_keys", [100_000, 2])
+def test_custom_combine_is_independent_of_partitioning(pairs, max_keys):
+    out = combine_custom(pairs, "key", "text", Stats(), "key bigint, distinct bigint, total bigint", max_keys=max_keys)
     got = {r.key: (r.distinct, r.total) for r in out.collect()}
     by_key = defaultdict(Counter)
     for _, k, _, t in ROWS:
