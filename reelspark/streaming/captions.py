@@ -6,8 +6,10 @@ where it left off, and writes through an exactly-once sink:
 
 - jobs that only add rows use the file sink, whose commit log skips a replayed batch;
 - jobs that keep a running aggregate use update mode and write each micro-batch's
-  changed rows to its own ``batch=<id>`` folder, replaced if the batch is replayed. The
-  current table is the newest version of each key (``read_latest``).
+  changed rows to its own ``log/batch=<id>`` folder, replaced if the batch is replayed,
+  with a snapshot of the whole table every few batches. The current table is the newest
+  version of each key (``read_latest``), read from the newest snapshot and the batches
+  after it.
 
 State is bounded by watermarks: deduplication remembers a line id until delivery time
 has moved ``DEDUP_DELAY`` past it (a later copy is dropped either way), and window
@@ -18,6 +20,7 @@ arrive up to three days after they were spoken.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -53,20 +56,57 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 # --- exactly-once changelog for running aggregates ----------------------------------------
+# Layout under a table folder: ``log/batch=<id>`` holds the rows each micro-batch changed;
+# every ``SNAPSHOT_EVERY`` batches ``snapshots/at=<id>`` holds the whole table as of that
+# batch, so a reader needs the newest snapshot and only the batches after it.
 
-def changelog_writer(path: str):
-    """A foreachBatch function writing each micro-batch to ``<path>/batch=<id>``, replacing it."""
+SNAPSHOT_EVERY = 20
+
+
+def changelog_writer(path: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY):
+    """A foreachBatch function for update-mode aggregates.
+
+    Each micro-batch's changed rows go to ``log/batch=<id>``, replacing that folder if the
+    batch is replayed; every ``snapshot_every`` batches the table as of this batch is also
+    written to ``snapshots/at=<id>`` (a replayed batch rewrites it too).
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/log/batch={batch_id}")
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            table = read_latest(batch.sparkSession, path, keys, through=batch_id)
+            table.write.mode("overwrite").parquet(f"{path}/snapshots/at={batch_id}")
     return write
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
-    """The newest version of every key in a changelog folder."""
-    log = spark.read.parquet(path) if schema is None else spark.read.schema(
-        StructType(schema.fields + [StructType.fromDDL("batch bigint").fields[0]])).parquet(path)
+def _optional_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def read_latest(spark: SparkSession, path: str, keys: list[str], through: int | None = None) -> DataFrame:
+    """The newest version of every key in a changelog table (up to batch ``through``).
+
+    A snapshot is used only when a later batch exists (or when reading up to a later
+    batch): micro-batches run one after another, so a later batch proves the snapshot
+    written before it is complete.
+    """
+    log = spark.read.parquet(f"{path}/log")
+    if through is None:
+        through = log.agg(F.max("batch")).first()[0]
+    log = log.where(F.col("batch") <= through)
+    snapshots = _optional_parquet(spark, f"{path}/snapshots")
+    base_at = None
+    if snapshots is not None:
+        base_at = snapshots.where(F.col("at") < through).agg(F.max("at")).first()[0]
+    if base_at is not None:
+        base = snapshots.where(F.col("at") == base_at).withColumnRenamed("at", "batch")
+        rows = base.unionByName(log.where(F.col("batch") > base_at))
+    else:
+        rows = log
     newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch")
+    return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch")
 
 
 # --- jobs -----------------------------------------------------------------------------------
@@ -83,14 +123,16 @@ def caption_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Strea
             .outputMode("append").trigger(availableNow=True).start())
 
 
-def window_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def window_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
+                  snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Running count of lines per 30-second event-time window (late rows included)."""
     counts = (stream.where(F.col("spoken_at").isNotNull())
               .withWatermark("spoken_at", LATE_DELAY)
               .groupBy(times.fixed_window("spoken_at", WINDOW_SECONDS).alias("w"))
               .agg(F.count(F.lit(1)).alias("lines"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines"))
-    return (counts.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
+    writer = changelog_writer(out_dir, ["window_start"], snapshot_every)
+    return (counts.writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
@@ -111,16 +153,19 @@ def keyword_lines(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_
             .trigger(availableNow=True).start())
 
 
-def keyword_word_counts(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def keyword_word_counts(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str,
+                        snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Running word counts over the distinct lines mentioning a keyword."""
     lines = dedup_lines(keyword_filter(stream, terms))
     counts = (lines.select(F.explode(T.ascii_words("text")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    return (counts.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
+    writer = changelog_writer(out_dir, ["word"], snapshot_every)
+    return (counts.writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
-def term_mentions(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+def term_mentions(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str,
+                  snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Per 30-second window and term, the number of distinct lines mentioning the term."""
     side = side_inputs.distinct_terms(terms)
     if side.limit(side_inputs.BROADCAST_TERMS + 1).count() > side_inputs.BROADCAST_TERMS:
@@ -132,7 +177,8 @@ def term_mentions(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_
                 .groupBy(times.fixed_window("spoken_at", WINDOW_SECONDS).alias("w"), "term")
                 .agg(F.count(F.lit(1)).alias("lines"))
                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "term", "lines"))
-    return (mentions.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
+    writer = changelog_writer(out_dir, ["window_start", "term"], snapshot_every)
+    return (mentions.writeStream.outputMode("update").foreachBatch(writer)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 

@@ -55,8 +55,11 @@ def run_twice(spark, feed, scratch, start_job):
     return out
 
 
-def test_window_counts_resume(spark, feed, scratch):
-    out = run_twice(spark, feed, scratch, S.window_counts)
+@pytest.mark.parametrize("snapshot_every", [0, 1, 2])
+def test_window_counts_resume(spark, feed, scratch, snapshot_every):
+    out = run_twice(spark, feed, scratch, lambda s, o, c: S.window_counts(s, o, c, snapshot_every=snapshot_every))
+    if snapshot_every:
+        assert os.path.isdir(os.path.join(out, "snapshots"))
     batch = feed[3]
     want = (batch.where(F.col("spoken_at").isNotNull())
             .groupBy(F.window("spoken_at", "30 seconds").alias("w")).count()
@@ -72,7 +75,7 @@ def test_dedup_resume_writes_each_line_once(spark, feed, scratch):
 
 def test_keyword_word_counts_resume(spark, feed, scratch):
     terms = spark.createDataFrame([("jockkyndskok",), ("grimnund",)], "term string")
-    out = run_twice(spark, feed, scratch, lambda s, o, c: S.keyword_word_counts(s, terms, o, c))
+    out = run_twice(spark, feed, scratch, lambda s, o, c: S.keyword_word_counts(s, terms, o, c, snapshot_every=1))
     batch = feed[3]
     lines = batch.where(F.lower("text").contains("jockkyndskok") | F.lower("text").contains("grimnund")).select(
         "line_id", "text").distinct()
