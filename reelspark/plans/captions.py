@@ -301,6 +301,21 @@ def episode_top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFra
     return ranked.select("episode_id", F.col("rank").cast("int"), "word", "count")
 
 
+def show_top_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent lower-cased words of each show's captions.
+
+    Words are counted per episode first, so only one row per episode and word meets the
+    episode table; the counts are then added up per show and ranked.
+    """
+    cl = spread_for_cpu(captions(spark, data_dir).select("episode_id", "text"))
+    per_episode = A.word_count(cl, "text", keys=["episode_id"], lower=True)
+    episodes = read_table(spark, data_dir, "episodes").select("episode_id", "show_id")
+    per_show = (per_episode.join(episodes, "episode_id")
+                .groupBy("show_id", "word").agg(F.sum("count").alias("count")))
+    ranked = A.top_per_key(per_show, "show_id", [F.col("count").desc(), F.col("word").asc()], n)
+    return ranked.select("show_id", F.col("rank").cast("int"), "word", "count")
+
+
 def first_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines counted by their first space-separated token."""
     cl = captions(spark, data_dir).where(F.col("text").isNotNull())

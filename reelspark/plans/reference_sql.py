@@ -117,6 +117,16 @@ SELECT episode_id, rank::INT AS rank, word, count FROM (
 WHERE rank <= 5
 """
 
+SHOW_TOP10_WORDS = """
+WITH words AS (
+  SELECT e.show_id, lower(unnest(regexp_extract_all(c.text, '[A-Za-z'']+'))) AS word
+  FROM caption_lines c JOIN episodes e USING (episode_id)),
+counts AS (SELECT show_id, word, count(*) AS count FROM words GROUP BY show_id, word)
+SELECT show_id, rank::INT AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY count DESC, word) AS rank FROM counts)
+WHERE rank <= 10
+"""
+
 FIRST_TOKEN_COUNTS = """
 SELECT split_part(text, ' ', 1) AS key, count(*) AS count
 FROM caption_lines WHERE text IS NOT NULL GROUP BY key

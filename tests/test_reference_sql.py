@@ -31,6 +31,7 @@ PAIRS = [
     (C.keys, Q.SPEAKER_KEYS),
     (C.top_words, Q.TOP20_WORDS),
     (C.episode_top_words, Q.EPISODE_TOP5_WORDS),
+    (C.show_top_words, Q.SHOW_TOP10_WORDS),
     (C.first_token_counts, Q.FIRST_TOKEN_COUNTS),
     (C.speaker_word_counts, Q.SPEAKER_WORD_COUNTS),
     (C.co_group_by_key, Q.EPISODE_LINES_AND_FILES),
