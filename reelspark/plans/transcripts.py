@@ -59,6 +59,7 @@ def keep_lines(lines: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def kept_lines(spark: SparkSession, root: str, terms: DataFrame, glob: str = TRANSCRIPT_GLOB) -> DataFrame:
+    """The lines of the matching files that mention a keyword: path, line_no, line."""
     return keep_lines(transcript_lines(spark, root, glob), terms)
 
 
