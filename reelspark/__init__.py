@@ -8,6 +8,7 @@ The package is organised by what the code does:
                 aggregations, routing, windows, Python batch processing)
 - ``plans``     the batch jobs over the caption and transcript tables
 - ``streaming`` the same logic as Structured Streaming jobs
+- ``session``   the shared working folder and settings sized to the input
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming", "session"]

@@ -1,8 +1,10 @@
 """User Python code on executors: element functions, batch processors and custom combiners.
 
 These are the only operators that run Python on the executors. Data crosses from the
-JVM in Arrow batches, never one row at a time. Functions and classes are shipped by
-value, so executors need only pyarrow and pandas, not this package.
+JVM in Arrow batches, never one row at a time. This module (and the job modules that use
+it) are shipped to executors by value, so executors need only pyarrow and pandas, not
+this package. A user function defined in another module must be importable on the
+executors, or that module registered with ``cloudpickle.register_pickle_by_value``.
 """
 
 from __future__ import annotations
