@@ -9,13 +9,14 @@ executors, or that module registered with ``cloudpickle.register_pickle_by_value
 
 from __future__ import annotations
 
+import math
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -150,24 +151,32 @@ def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn, schema: S
     """Run a ``CombineFn`` per key with partial accumulators.
 
     Each task folds its rows into one accumulator per key (a map-side combine); only the
-    pickled accumulators are shuffled, and each key then merges its partial accumulators
-    before ``extract_output`` builds its output row. A task holding more than
-    ``max_keys`` keys hands its accumulators on early, so its memory stays bounded.
+    pickled accumulators are shuffled. A task holding more than ``max_keys`` keys hands its
+    accumulators on early, so its memory stays bounded. Accumulators are then merged in two
+    levels: first per key and task group (the task number modulo about the square root of
+    the number of tasks), then per key, so even a key present in every task meets at most
+    about that many accumulators in one group before ``extract_output`` builds its row.
     ``schema`` is the output schema and starts with ``key``.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     key_type = df.schema[key].dataType.simpleString()
-    partial_schema = StructType.fromDDL(f"key {key_type}, acc binary")
+    partial_schema = StructType.fromDDL(f"key {key_type}, part int, acc binary")
     partial_arrow = to_arrow_schema(partial_schema)
+    merged_schema = StructType.fromDDL(f"key {key_type}, acc binary")
+    merged_arrow = to_arrow_schema(merged_schema)
+    inputs = df.select(F.col(key), F.col(value))
+    groups = max(1, math.isqrt(inputs.rdd.getNumPartitions()))
 
-    def emit(accs: dict) -> pa.RecordBatch:
+    def emit(accs: dict, part: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({
             "key": list(accs.keys()),
+            "part": [part] * len(accs),
             "acc": [pickle.dumps(a, protocol=pickle.HIGHEST_PROTOCOL) for a in accs.values()],
         }, schema=partial_arrow)
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() % groups
         accs: dict = {}
         for batch in batches:
             grouped: dict = {}
@@ -178,17 +187,26 @@ def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn, schema: S
                 accs[k] = fn.add_inputs(acc, vs)
             if len(accs) >= max_keys:
                 # bounded memory: hand the partial accumulators on and start afresh
-                yield emit(accs)
+                yield emit(accs, part)
                 accs = {}
         if accs:
-            yield emit(accs)
+            yield emit(accs, part)
 
-    def merge(table: pa.Table) -> pa.Table:
-        k = table.column("key")[0].as_py()
-        merged = fn.merge_accumulators(pickle.loads(b) for b in table.column("acc").to_pylist())
-        row = dict(fn.extract_output(merged))
-        row[key] = k
+    def merged(table: pa.Table):
+        return fn.merge_accumulators(pickle.loads(b) for b in table.column("acc").to_pylist())
+
+    def merge_group(table: pa.Table) -> pa.Table:
+        acc = pickle.dumps(merged(table), protocol=pickle.HIGHEST_PROTOCOL)
+        return pa.Table.from_pydict({"key": [table.column("key")[0].as_py()], "acc": [acc]}, schema=merged_arrow)
+
+    def merge_key(table: pa.Table) -> pa.Table:
+        row = dict(fn.extract_output(merged(table)))
+        row[key] = table.column("key")[0].as_py()
         return pa.Table.from_pylist([row], schema=to_arrow_schema(schema))
 
-    partials = df.select(F.col(key), F.col(value)).mapInArrow(partial, partial_schema)
-    return partials.groupBy("key").applyInArrow(merge, schema)
+    partials = inputs.mapInArrow(partial, partial_schema)
+    if groups > 1:
+        partials = partials.groupBy("key", "part").applyInArrow(merge_group, merged_schema)
+    else:
+        partials = partials.drop("part")
+    return partials.groupBy("key").applyInArrow(merge_key, schema)
