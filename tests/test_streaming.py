@@ -124,3 +124,20 @@ def test_copy_arriving_after_state_expiry_is_not_written_twice(spark, scratch):
     stream = S.caption_stream(spark, os.path.join(folder, "*"), df_schema)
     S.run_to_end(S.caption_dedup(stream, out, cp))
     assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
+
+
+def test_dedup_under_the_recommended_state_store(spark, feed, scratch):
+    """The RocksDB state store named by recommended_conf runs the same stream to the same table."""
+    from reelspark.session import recommended_conf
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, recommended_conf(1, 1)[key])
+    try:
+        out = run_twice(spark, feed, scratch, S.caption_dedup)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(feed[3].select(*S.CAPTION_COLUMNS).distinct())
