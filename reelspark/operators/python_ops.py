@@ -112,8 +112,10 @@ def process_batches(df: DataFrame, make_processor: Callable[[], BatchProcessor],
                     continue
                 processor.start_batch()
                 out = processor.process_batch(batch)
-                for b in (out.to_batches() if isinstance(out, pa.Table) else [out]):
-                    yield b.cast(arrow_schema) if b.schema != arrow_schema else b
+                table = out if isinstance(out, pa.Table) else pa.Table.from_batches([out])
+                if table.schema != arrow_schema:
+                    table = table.cast(arrow_schema)
+                yield from table.to_batches()
                 extra = processor.finish_batch()
                 if extra:
                     yield pa.RecordBatch.from_pylist(list(extra), schema=arrow_schema)
