@@ -546,7 +546,7 @@ def reify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's event time in several forms, its window and a text report."""
-    cl = captions(spark, data_dir).select("line_id", "text", "spoken_at")
+    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text", "spoken_at"))
     w = windows.window_report(windows.fixed_windows(cl, "spoken_at", WINDOW_SECONDS), "text", "spoken_at")
     return w.select("line_id", "event_micros", "event_text", "window_start", "window_end", "window_max", "report")
 
