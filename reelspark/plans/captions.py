@@ -193,13 +193,13 @@ def regex_find_kv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regex_replace_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the first run of two or more whitespace characters collapsed to one space."""
-    cl = captions(spark, data_dir)
+    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
     return cl.select("line_id", R.replace_first("text", WHITESPACE_RUN, " ").alias("text"))
 
 
 def to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """(speaker, duration) as ``a,b`` text (nulls as ``null``) and the word list as ``w1|w2``."""
-    cl = captions(spark, data_dir)
+    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "speaker_id", "duration_ms", "text"))
     pair = T.to_text("speaker_id", "duration_ms", delimiter=",", null_text="null")
     words = T.list_to_text(T.split_literal(F.col("text"), " "), "|")
     return cl.select("line_id", pair.alias("pair_text"), words.alias("words_text"))
