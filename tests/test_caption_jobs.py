@@ -127,3 +127,19 @@ def test_global_forms(spark, data):
     top = [r.line_id for r in C.top_global(spark, data_dir).orderBy("rank").collect()]
     ranked = sorted(((r["duration_ms"], r["line_id"]) for r in rows if r["duration_ms"] is not None), reverse=True)
     assert top == [i for _, i in ranked[:10]]
+
+
+def test_three_keyword_filters_agree(spark, data):
+    """Fixed names, a pattern list and a keyword side table keep the same rows."""
+    from reelspark.operators import elementwise as E
+    from reelspark.operators import side_inputs
+    from reelspark.sources.tables import captions, watch_list
+
+    data_dir, _, terms = data
+    leads = [t["term"] for t in terms if t["list_name"] == "leads"]
+    fixed = Counter(r.line_id for r in C.filter_rows(spark, data_dir).collect())
+    listed = Counter(r.line_id for r in E.filter_contains_any(captions(spark, data_dir), "text", leads).collect())
+    joined = Counter(r.line_id for r in side_inputs.contains_semi_join(
+        captions(spark, data_dir), "text", watch_list(spark, data_dir, "leads")).collect())
+    assert fixed == listed == joined
+    assert sorted(leads) == sorted(C.LEAD_NAMES)
