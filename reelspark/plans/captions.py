@@ -28,12 +28,11 @@ from reelspark.operators.python_ops import CombineFn, combine_custom as run_comb
 from reelspark.session import new_run_dir
 from reelspark.sources import io
 from reelspark.sources.files import explode_lines
-from reelspark.sources.tables import captions, read_table, spread_for_cpu, watch_list, with_delivery
+from reelspark.sources.tables import (CAPTION_COLUMNS, captions, read_table, spread_for_cpu, watch_list,
+                                      with_delivery)
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CAPTION_COLUMNS = ["line_id", "episode_id", "line_no", "speaker_id", "text", "cue", "spoken_at",
-                   "received_at", "duration_ms", "lang"]
 
 # The two lead characters' names, lower case, fixed in the keyword filter job.
 LEAD_NAMES = ("jockkyndskok", "grimnund")

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Columns of the caption feed, in table order.
+CAPTION_COLUMNS = ["line_id", "episode_id", "line_no", "speaker_id", "text", "cue", "spoken_at",
+                   "received_at", "duration_ms", "lang"]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -29,15 +29,12 @@ from reelspark.functions import text as T
 from reelspark.functions import times
 from reelspark.operators import side_inputs
 from reelspark.session import new_run_dir
-from reelspark.sources.tables import captions, watch_list
+from reelspark.sources.tables import CAPTION_COLUMNS, captions, watch_list
 
 WINDOW_SECONDS = 30
 DEDUP_DELAY = "10 minutes"
 LATE_DELAY = "3 days 1 hour"
 
-CAPTION_COLUMNS = ["line_id", "episode_id", "line_no", "speaker_id", "text", "cue", "spoken_at",
-                   "received_at", "duration_ms", "lang"]
-
 
 def caption_stream(spark: SparkSession, source_dir: str, schema: StructType, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
