@@ -60,30 +60,31 @@ class Rule:
 def repeated_window_words(tokens: Column) -> Column:
     """Words that lie in a 3-word window found twice or more in the text.
 
-    Each window becomes one number, its hash followed by its position, with as many hash bits
-    as the length of the text leaves free. Sorting the numbers brings equal windows together;
-    the positions of windows with an equal neighbour, sorted, give the words they cover.
+    Each window becomes one number: the high bits of its hash, then its position. Sorting the
+    numbers brings equal windows together; two numbers belong to equal windows if they differ
+    in the position bits only. The positions of windows with an equal neighbour, sorted, give
+    the words they cover.
     """
-    def covered(t: Column) -> Column:
-        n = F.size(t) - 2
-        room = F.expr("9000000000000000000L").cast("long")
-        buckets = F.call_function("div", room, n)
-        keyed = F.transform(F.slice(t, 1, n), lambda w, i: F.pmod(
-            F.xxhash64(w, F.get(t, i + 1), F.get(t, i + 2)), buckets) * n + i)
+    def covered(t: Column, mask: Column) -> Column:
+        hashes = F.transform(F.slice(t, 1, F.size(t) - 2), lambda w, i: F.xxhash64(w, F.get(t, i + 1), F.get(t, i + 2))
+                             .bitwiseAND(F.lit((1 << 63) - 1) - mask).bitwiseOR(i.cast("long")))
 
         def positions(s: Column) -> Column:
-            same = F.filter(s, lambda x, k: (F.call_function("div", x, n) == F.call_function("div", F.get(s, k + 1), n))
-                            | (F.call_function("div", x, n) == F.call_function("div", F.get(s, k - 1), n)))
-            return F.array_sort(F.transform(same, lambda x: x % n))
+            same = F.filter(s, lambda x, k: (x.bitwiseXOR(F.get(s, k + 1)) <= mask)
+                            | (x.bitwiseXOR(F.get(s, k - 1)) <= mask))
+            return F.sort_array(F.transform(same, lambda x: x.bitwiseAND(mask)))
 
         def total(p: Column) -> Column:
-            return F.aggregate(F.transform(p, lambda x, k: F.least(F.lit(3).cast("long"),
-                                                                    F.coalesce(F.get(p, k + 1) - x, F.lit(3)))),
-                               F.lit(0).cast("long"), lambda a, b: a + b)
+            steps = F.transform(p, lambda x, k: F.least(F.lit(3).cast("long"), F.coalesce(F.get(p, k + 1) - x, F.lit(3))))
+            return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
 
-        return let(F.sort_array(keyed), lambda s: let(positions(s), total))
+        return let(F.sort_array(hashes), lambda s: let(positions(s), total))
 
-    return let(tokens, lambda t: F.when(F.size(t) >= 4, covered(t)).otherwise(F.lit(0))).cast("long")
+    def position_mask(t: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.ceil(F.log2(F.size(t))).cast("int")) - 1
+
+    return let(tokens, lambda t: F.when(F.size(t) >= 4, let(position_mask(t), lambda m: covered(t, m)))
+               .otherwise(F.lit(0))).cast("long")
 
 
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -91,22 +92,26 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     word_chars: code points in words; n_symbols: characters of ``#*$%&|<>``; n_dup_lines:
     lines with a word that equal an earlier line; n_repeat_words: see
-    ``repeated_window_words``; n_marks: ``!`` and ``?``; n_capitals: characters that lower
-    case changes; n_lines: lines with a word. Columns of ``docs`` with these names are replaced.
+    ``repeated_window_words``; n_marks: ``!`` and ``?``; n_capitals: upper-case
+    letters; n_lines: lines with a word. Columns of ``docs`` with these names are replaced.
 
     The columns come out of a generator of one row, which later filters do not pass: a filter
     pushed below them would measure every text again for each column it tests.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]"))
-    out = docs.withColumn("_words", words(text)).withColumn("_lines", lines)
-    length = F.char_length(text)
+    out = (docs.withColumn("_words", words(text)).withColumn("_lines", lines)
+           .withColumn("_marks", F.regexp_replace(text, r"[^#*$%&|<>!?\p{Lu}]+", "")))
+
+    def marks(kept: str) -> Column:
+        return F.char_length(F.regexp_replace("_marks", f"[^{kept}]+", "")).cast("long")
+
     columns = {
         "n_words": F.size("_words").cast("long"),
-        "word_chars": F.char_length(F.regexp_replace(text, SPACE, "")).cast("long"),
-        "n_symbols": (length - F.char_length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
-        "n_marks": (length - F.char_length(F.translate(text, "!?", ""))).cast("long"),
-        "n_capitals": F.char_length(F.regexp_replace(text, r"[^\p{Lu}]+", "")).cast("long"),
+        "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": marks("#*$%&|<>"),
+        "n_marks": marks("!?"),
+        "n_capitals": marks(r"\p{Lu}"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": repeated_window_words(F.col("_words")),
