@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelspark.llm.joins import join_side
 from reelspark.llm.text import word_total
 from reelspark.session import ensure_checkpoint_dir
 from reelspark.sources.tables import read_table
@@ -23,9 +24,6 @@ from reelspark.sources.tables import read_table
 #: No source is repeated more often than this.
 MAX_COPIES = 3.0
 
-#: A plan of at most so many sources (some 10 MB) is sent to every task; a larger one is joined by shuffle.
-BROADCAST_SOURCES = 100_000
-
 
 def cyclic_weights(sizes: DataFrame, cycle: int = 3) -> DataFrame:
     """Add ``weight``: 1, 2, ... ``cycle``, repeating over the sources in code-point order, null last."""
@@ -84,16 +82,16 @@ def mixing_plan(sized: DataFrame, weights: DataFrame | None = None, id_col: str
             .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
             .withColumn("cells", F.ceil(F.sqrt("n_docs"))).checkpoint())
     cell = F.least(F.floor(F.col("rank") * F.col("cells")), F.col("cells") - 1)
-    ranked = (_with_plan(sized, plan.where("part > 0").select("source", "part", "rest", "cells"), "inner")
+    ranked = (join_side(sized, plan.where("part > 0").select("source", "part", "rest", "cells"), "source", "inner")
               .withColumn("rank", _rank(id_col, seed)).withColumn("cell", cell))
     through = Window.partitionBy("source").orderBy("cell")
     cells = (ranked.groupBy("source", "cell", "rest").agg(F.sum("size").alias("words"))
              .withColumn("before", F.sum("words").over(through) - F.col("words"))
              .where("before <= rest AND rest < before + words")
-             .select("source", F.col("cell").alias("last_cell"), "before"))
+             .select("source", F.col("cell").alias("last_cell"), "before").checkpoint())
     order = Window.partitionBy("source").orderBy("rank", id_col).rowsBetween(Window.unboundedPreceding, 0)
     # a document is taken if at least half of it fits under the target
-    last = (_with_plan(ranked, cells, "inner").where("cell = last_cell")
+    last = (join_side(ranked, cells, "source", "inner").where("cell = last_cell")
             .withColumn("middle", F.col("before") + F.sum("size").over(order) - F.col("size") / 2)
             .where("middle <= rest").groupBy("source")
             .agg(F.max(F.struct("rank", F.col(id_col).alias("id"))).alias("last")))
@@ -106,14 +104,6 @@ def mixing_plan(sized: DataFrame, weights: DataFrame | None = None, id_col: str
     return out.checkpoint()
 
 
-def _with_plan(docs: DataFrame, plan: DataFrame, how: str) -> DataFrame:
-    """Join per-source columns to documents; null sources match each other."""
-    side = plan.withColumnRenamed("source", "_plan_source")
-    if side.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
-        side = F.broadcast(side)
-    return docs.join(side, docs["source"].eqNullSafe(side["_plan_source"]), how).drop("_plan_source")
-
-
 def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", seed: int = 17) -> DataFrame:
     """Add ``copies`` (how often the mix takes the document), ``source_size`` and ``target``.
 
@@ -123,7 +113,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", seed:
     inside = F.when(F.col("last").isNotNull(), F.struct(rank.alias("rank"), F.col(id_col).alias("id")) <= F.col("last")
                     ).otherwise(rank < F.coalesce("floor", F.lit(1.0)))
     extra = F.when((F.col("part") > 0) & inside, 1).otherwise(0)
-    return (_with_plan(docs, plan, "left").withColumn("copies", (F.col("whole") + extra).cast("long"))
+    return (join_side(docs, plan, "source").withColumn("copies", (F.col("whole") + extra).cast("long"))
             .drop("whole", "part", "floor", "last"))
 
 
