@@ -21,7 +21,7 @@ from reelspark.session import ensure_checkpoint_dir
 from reelspark.sources.tables import read_table
 
 #: Number of pivots, how many of them represent a vector, and the share of a shard ranked again.
-PIVOTS, PLACES, RERANKED = 128, 24, 0.12
+PIVOTS, PLACES, RERANKED = 256, 64, 0.3
 #: Queries compared with a shard at once.
 QUERY_BLOCK = 2048
 

@@ -248,6 +248,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()).drop(*FEATURES)
 
 
+def accepted_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    whole = docs.select(id_col, "text", F.struct(*docs.columns).alias("_row"))
+    return judge_documents(whole, labels, id_col).where("kept").select("_row.*")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of every document under rules learned from ``labels``."""
     judged = judge_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
