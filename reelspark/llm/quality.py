@@ -175,9 +175,11 @@ def learn_rules(labelled: DataFrame, label_col: str = "quality", max_rules: int
     rows = (labelled.where(F.col(label_col).isNotNull())
             .select((F.col(label_col) == 0).cast("int").alias("_bad"), *FEATURES)
             .withColumn("_grow", F.pmod(F.xxhash64(*FEATURES), F.lit(3)) > 0))
-    quantiles = rows.approxQuantile(list(FEATURES), [(i + 0.5) / cuts for i in range(cuts)], 0.002)
-    of_bad = rows.where("_bad = 1").approxQuantile(list(FEATURES), [(i + 0.5) / cuts for i in range(cuts)], 0.002)
-    bounds = {name: sorted({*a, *b}) for name, a, b in zip(FEATURES, quantiles, of_bad) if a or b}
+    shares = [i / cuts for i in range(cuts + 1)]
+    values = [sorted({*a, *b}) for a, b in zip(*[
+        part.approxQuantile(list(FEATURES), shares, 0.001) for part in (rows.where("_bad = 0"), rows.where("_bad = 1"))])]
+    # thresholds halfway between values leave room on both sides
+    bounds = {name: sorted({*v, *[(a + b) / 2 for a, b in zip(v, v[1:])]}) for name, v in zip(FEATURES, values) if v}
     rules: list[Rule] = []
     if not bounds:
         return rules
