@@ -91,11 +91,6 @@ def replace_all(text: str | Column, pattern: str, replacement: str) -> Column:
     return F.regexp_replace(_col(text), to_java(pattern), java_replacement(replacement))
 
 
-def replace_all_col(text: str | Column, pattern: Column, replacement: Column) -> Column:
-    """Replace every match of a pattern held in a Column (already in Java syntax)."""
-    return F.regexp_replace(_col(text), F.concat(F.lit(FLAGS), pattern), replacement)
-
-
 def replace_first(text: str | Column, pattern: str, replacement: str) -> Column:
     """Replace only the leftmost match with a literal replacement.
 

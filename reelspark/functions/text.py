@@ -97,12 +97,6 @@ def trim_chars(text: str | Column, chars: str) -> Column:
     return F.btrim(_col(text), F.lit(chars))
 
 
-def capitalize_first(text: str | Column) -> Column:
-    """Upper-case the first character and keep the rest as it is."""
-    c = _col(text)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.substring(c, F.lit(2), F.greatest(F.char_length(c) - 1, F.lit(0))))
-
-
 def to_text(*parts: str | Column, delimiter: str = ",", null_text: str = "null") -> Column:
     """Text form of several values joined by a delimiter, each null written as ``null_text``.
 

@@ -9,7 +9,6 @@ executors, or that module registered with ``cloudpickle.register_pickle_by_value
 
 from __future__ import annotations
 
-import math
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator
@@ -149,15 +148,14 @@ class CombineFn:
 
 
 def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn, schema: StructType | str,
-                   max_keys: int = 100_000) -> DataFrame:
+                   max_keys: int = 100_000, groups: int = 64) -> DataFrame:
     """Run a ``CombineFn`` per key with partial accumulators.
 
     Each task folds its rows into one accumulator per key (a map-side combine); only the
     pickled accumulators are shuffled. A task holding more than ``max_keys`` keys hands its
     accumulators on early, so its memory stays bounded. Accumulators are then merged in two
-    levels: first per key and task group (the task number modulo about the square root of
-    the number of tasks), then per key, so even a key present in every task meets at most
-    about that many accumulators in one group before ``extract_output`` builds its row.
+    levels: first per key and task group (the task number modulo ``groups``), then per key, so
+    a key present in every task never brings all their accumulators to one place at once.
     ``schema`` is the output schema and starts with ``key``.
     """
     if isinstance(schema, str):
@@ -168,7 +166,6 @@ def combine_custom(df: DataFrame, key: str, value: str, fn: CombineFn, schema: S
     merged_schema = StructType.fromDDL(f"key {key_type}, acc binary")
     merged_arrow = to_arrow_schema(merged_schema)
     inputs = df.select(F.col(key), F.col(value))
-    groups = max(1, math.isqrt(inputs.rdd.getNumPartitions()))
 
     def emit(accs: dict, part: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({

@@ -49,11 +49,6 @@ def partition_by(df: DataFrame, index: Column, n: int, out: str = "bucket") -> D
     return df.withColumn(out, checked_bucket(index, n))
 
 
-def partition_views(df: DataFrame, bucket_col: str, n: int) -> list[DataFrame]:
-    """The ``n`` outputs as filtered views of one bucketed DataFrame."""
-    return [df.where(F.col(bucket_col) == i) for i in range(n)]
-
-
 def write_partitions(df: DataFrame, bucket_col: str, path: str, fmt: str = "parquet") -> None:
     """Write each bucket to its own folder ``<path>/<bucket_col>=<i>`` in one pass."""
     df.write.mode("overwrite").partitionBy(bucket_col).format(fmt).save(path)

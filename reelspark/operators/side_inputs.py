@@ -2,9 +2,8 @@
 
 - Singleton: at most two rows are fetched to prove the side holds exactly one; the value
   then enters the plan as a literal.
-- Iterable: the side stays a DataFrame. Up to ``BROADCAST_TERMS`` values it is broadcast
-  and tested against every row (a nested-loop join whose cost is rows x values); above
-  that an exact n-gram equi-join is used, so any number of values works.
+- Iterable: the side stays a DataFrame. Its number of values is checked, then it is broadcast
+  and tested against every row (a nested-loop join whose cost is rows x values).
 - Dictionary: a DataFrame checked for repeated keys inside the plan (a repeated key fails
   the job rather than multiplying rows), joined on the key. Spark picks a broadcast hash
   join when the dictionary is below ``spark.sql.autoBroadcastJoinThreshold`` and a
@@ -16,11 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest keyword list that is broadcast and tested row by row.
-BROADCAST_TERMS = 256
-
-# Length of the n-grams used to join text with large keyword lists.
-GRAM = 3
+# Largest keyword list that is broadcast (some tens of megabytes).
+MAX_TERMS = 1_000_000
 
 
 class SideInputError(ValueError):
@@ -45,109 +41,47 @@ def max_value(df: DataFrame, column: str) -> Column:
 
 # --- iterables ------------------------------------------------------------------------
 
-def _is_small(side: DataFrame, limit: int) -> bool:
-    return side.limit(limit + 1).count() <= limit
-
-
 def distinct_terms(side: DataFrame, term_col: str = "term") -> DataFrame:
     """The distinct values of a keyword side table, as column ``term``."""
     return side.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull()).distinct()
 
 
-def _grams(lc: Column, n: int) -> Column:
-    """Array of (pos, gram) for every n-character substring of ``lc``."""
-    length = F.char_length(lc)
-    starts = F.when(length >= n, F.sequence(F.lit(1), length - n + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("pos"), F.substring(lc, i, F.lit(n)).alias("gram")))
+def _broadcast_terms(side: DataFrame, term_col: str) -> DataFrame:
+    """The distinct terms, marked for broadcast once their number is known to be bounded."""
+    terms = distinct_terms(side, term_col)
+    if terms.limit(MAX_TERMS + 1).count() > MAX_TERMS:
+        raise SideInputError(f"a keyword list may hold {MAX_TERMS} distinct terms at most; split it and union the results")
+    return F.broadcast(terms)
 
 
-def contains_pairs(df: DataFrame, lc: Column, side: DataFrame, keep: list[str], key: list[str] | None = None,
-                   term_col: str = "term") -> DataFrame:
+def contains_pairs(df: DataFrame, lc: Column, side: DataFrame, keep: list[str], term_col: str = "term") -> DataFrame:
     """One row per row of ``df`` and distinct side term contained in ``lc``: ``keep`` + ``term``.
 
-    ``lc`` is the (already lower-cased) text expression. For a small side this is a
-    broadcast nested-loop join. For a large side, ``key`` must name columns that
-    determine ``lc`` (rows equal in ``key`` have the same text): texts are cut into
-    n-grams, equi-joined with the terms' leading n-grams, verified, and the matches are
-    joined back to every row of ``df`` with that key.
+    ``lc`` is the (already lower-cased) text expression. Works for batches and streams alike.
     """
-    terms = distinct_terms(side, term_col)
     base = df.select(*keep, lc.alias("_lc")).where(F.col("_lc").isNotNull())
-    if _is_small(terms, BROADCAST_TERMS):
-        return base.join(F.broadcast(terms), F.col("_lc").contains(F.col("term")), "inner").select(*keep, "term")
-    if not key:
-        raise SideInputError("a large keyword side needs key columns that identify each text")
-    by_key = base.select(*key, "_lc").dropDuplicates(key)
-    matches = _gram_matches(by_key, key, terms)
-    return base.join(matches, key, "inner").select(*keep, "term")
-
-
-def _gram_matches(texts: DataFrame, key: list[str], terms: DataFrame) -> DataFrame:
-    """Exact (key, term) pairs where the text contains the term, by n-gram equi-joins."""
-    n_len = F.char_length("term")
-    parts = []
-    # Terms of at least GRAM characters: join on the n-gram at each position, then verify.
-    long_terms = terms.where(n_len >= GRAM).select("term", F.substring("term", 1, GRAM).alias("gram"))
-    grams = texts.select(*key, "_lc", F.explode(_grams(F.col("_lc"), GRAM)).alias("g")).select(
-        *key, "_lc", F.col("g.pos").alias("pos"), F.col("g.gram").alias("gram"))
-    parts.append(grams.join(long_terms, "gram")
-                 .where(F.substring("_lc", F.col("pos"), F.char_length("term")) == F.col("term"))
-                 .select(*key, "term"))
-    # Shorter terms: join on every substring of exactly their length.
-    for n in range(1, GRAM):
-        short = terms.where(n_len == n).select("term")
-        subs = texts.select(*key, F.explode(_grams(F.col("_lc"), n)).alias("g")).select(
-            *key, F.col("g.gram").alias("term"))
-        parts.append(subs.join(short, "term").select(*key, "term"))
-    # The empty term is contained in every text.
-    if terms.where(n_len == 0).limit(1).count():
-        parts.append(texts.select(*key, F.lit("").alias("term")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-def contains_semi_join(df: DataFrame, text_col: str, side: DataFrame, key: list[str] | None = None,
-                       term_col: str = "term") -> DataFrame:
+    return base.join(_broadcast_terms(side, term_col), F.col("_lc").contains(F.col("term")), "inner").select(*keep, "term")
+
+
+def contains_semi_join(df: DataFrame, text_col: str, side: DataFrame, term_col: str = "term") -> DataFrame:
     """Rows of ``df`` whose lower-cased text contains any side term, each kept once.
 
     Side terms are used as stored: one with a capital never matches, spaces count, and
-    the empty term matches every non-null text.
+    the empty term matches every non-null text. Works for batches and streams alike.
     """
-    terms = distinct_terms(side, term_col)
-    lc = F.lower(F.col(text_col))
-    if _is_small(terms, BROADCAST_TERMS):
-        with_lc = df.withColumn("_lc", lc)
-        return (with_lc.join(F.broadcast(terms), F.col("_lc").contains(F.col("term")), "left_semi")
-                .drop("_lc"))
-    if not key:
-        raise SideInputError("a large keyword side needs key columns that identify each text")
-    texts = df.select(*key, lc.alias("_lc")).where(F.col("_lc").isNotNull()).dropDuplicates(key)
-    hits = _gram_matches(texts, key, terms).select(*key).distinct()
-    return df.join(hits, key, "left_semi")
-
-
-def contained_terms(df: DataFrame, text_col: str, side: DataFrame, out: str = "terms",
-                    key: list[str] | None = None, term_col: str = "term") -> DataFrame:
+    with_lc = df.withColumn("_lc", F.lower(F.col(text_col)))
+    return with_lc.join(_broadcast_terms(side, term_col), F.col("_lc").contains(F.col("term")), "left_semi").drop("_lc")
+
+
+def contained_terms(df: DataFrame, text_col: str, side: DataFrame, out: str = "terms", term_col: str = "term") -> DataFrame:
     """Add an array of the distinct side terms that the lower-cased text contains,
     sorted by code point; [] when none matches or the text is null."""
-    terms = distinct_terms(side, term_col)
-    lc = F.lower(F.col(text_col))
-    if _is_small(terms, BROADCAST_TERMS):
-        # at most BROADCAST_TERMS terms, packed into one sorted array evaluated once
-        packed = terms.agg(F.sort_array(F.collect_list("term"))).scalar()
-        return (df.withColumn("_lc", lc).withColumn("_terms", packed)
-                .withColumn(out, F.when(F.col("_lc").isNull(), F.array().cast("array<string>"))
-                            .otherwise(F.filter(F.col("_terms"), lambda t: F.col("_lc").contains(t))))
-                .drop("_lc", "_terms"))
-    if not key:
-        raise SideInputError("a large keyword side needs key columns that identify each text")
-    texts = df.select(*key, lc.alias("_lc")).where(F.col("_lc").isNotNull()).dropDuplicates(key)
-    found = (_gram_matches(texts, key, terms).groupBy(*key)
-             .agg(F.sort_array(F.collect_list("term")).alias(out)))
-    return (df.join(found, key, "left")
-            .withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))))
+    # packed into one sorted array that is evaluated once
+    packed = _broadcast_terms(side, term_col).agg(F.sort_array(F.collect_list("term"))).scalar()
+    return (df.withColumn("_lc", F.lower(F.col(text_col))).withColumn("_terms", packed)
+            .withColumn(out, F.when(F.col("_lc").isNull(), F.array().cast("array<string>"))
+                        .otherwise(F.filter(F.col("_terms"), lambda t: F.col("_lc").contains(t))))
+            .drop("_lc", "_terms"))
 
 
 # --- dictionaries ---------------------------------------------------------------------

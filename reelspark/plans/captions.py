@@ -28,8 +28,7 @@ from reelspark.operators.python_ops import CombineFn, combine_custom as run_comb
 from reelspark.session import new_run_dir
 from reelspark.sources import io
 from reelspark.sources.files import explode_lines
-from reelspark.sources.tables import (CAPTION_COLUMNS, captions, read_table, spread_for_cpu, watch_list,
-                                      with_delivery)
+from reelspark.sources.tables import CAPTION_COLUMNS, captions, read_table, watch_list
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -184,7 +183,7 @@ def regex_find_kv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The pattern runs once over each text; the two groups are then read from each short match.
     """
-    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
+    cl = captions(spark, data_dir).select("line_id", "text")
     found = E.explode_positions(cl, R.find_all("text", CONTRACTION, 0), "match", ["line_id"])
     return found.select("line_id", "position", R.full_match_group("match", CONTRACTION, 1).alias("key"),
                         R.full_match_group("match", CONTRACTION, 2).alias("value"))
@@ -192,13 +191,13 @@ def regex_find_kv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regex_replace_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the first run of two or more whitespace characters collapsed to one space."""
-    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
+    cl = captions(spark, data_dir).select("line_id", "text")
     return cl.select("line_id", R.replace_first("text", WHITESPACE_RUN, " ").alias("text"))
 
 
 def to_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """(speaker, duration) as ``a,b`` text (nulls as ``null``) and the word list as ``w1|w2``."""
-    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "speaker_id", "duration_ms", "text"))
+    cl = captions(spark, data_dir).select("line_id", "speaker_id", "duration_ms", "text")
     pair = T.to_text("speaker_id", "duration_ms", delimiter=",", null_text="null")
     words = T.list_to_text(T.split_literal(F.col("text"), " "), "|")
     return cl.select("line_id", pair.alias("pair_text"), words.alias("words_text"))
@@ -246,7 +245,7 @@ class WordStats(CombineFn):
 
 def combine_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per episode, through a user-defined mergeable aggregate: distinct words and top word."""
-    cl = spread_for_cpu(captions(spark, data_dir).select("episode_id", "text"))
+    cl = captions(spark, data_dir).select("episode_id", "text")
     return run_combine(cl, "episode_id", "text", WordStats(),
                        "episode_id bigint, distinct_words bigint, top_word string, top_count bigint")
 
@@ -268,33 +267,44 @@ def top_global(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return ranked.select("episode_id", F.col("rank").cast("int"), "line_id", "duration_ms")
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered row as (episode_id, line_id, copy): copies of a line are equal, so a number tells them apart."""
+    lines = captions(spark, data_dir).groupBy("line_id").agg(F.min("episode_id").alias("episode_id"),
+                                                             F.count(F.lit(1)).alias("n"))
+    return lines.select("episode_id", "line_id", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy"))
+
+
+def _with_text(spark: SparkSession, data_dir: str, picked: DataFrame) -> DataFrame:
+    """Add the text of the picked lines only."""
+    lines = captions(spark, data_dir).select("line_id", "text").join(picked.select("line_id"), "line_id", "left_semi")
+    return picked.join(lines.dropDuplicates(["line_id"]), "line_id").select("episode_id", "line_id", "text")
+
+
 def sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly min(n, rows) caption rows per episode, repeatable for a seed.
+    """Exactly min(n, rows) caption rows per episode, repeatable for a seed however the table is stored.
 
-    Each delivered row draws on its own (line id, file, position), so a re-delivered copy is
-    an independent candidate and every n-subset of an episode's rows is equally likely.
+    A re-delivered copy is a candidate of its own, so every n-subset of an episode's rows is
+    equally likely.
     """
-    cl = with_delivery(captions(spark, data_dir)).select("episode_id", "line_id", "text", "_file", "_row")
-    return A.sample_per_key(cl, "episode_id", n, seed, ["line_id", "_file", "_row"]).select(
-        "episode_id", "line_id", "text")
+    picked = A.sample_per_key(_deliveries(spark, data_dir), "episode_id", n, seed, ["line_id", "copy"])
+    return _with_text(spark, data_dir, picked)
 
 
 def sample_global(spark: SparkSession, data_dir: str, n: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly min(n, rows) caption rows of the whole feed, repeatable for a seed."""
-    cl = with_delivery(captions(spark, data_dir)).select("episode_id", "line_id", "text", "_file", "_row")
-    return A.sample_global(cl, n, seed, ["line_id", "_file", "_row"]).select("episode_id", "line_id", "text")
+    """Exactly min(n, rows) caption rows of the whole feed, repeatable for a seed however the table is stored."""
+    return _with_text(spark, data_dir, A.sample_global(_deliveries(spark, data_dir), n, seed, ["line_id", "copy"]))
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent ASCII words of the feed (ties to the smaller word)."""
-    counts = A.word_count(spread_for_cpu(captions(spark, data_dir).select("text")), "text")
+    counts = A.word_count(captions(spark, data_dir).select("text"), "text")
     ranked = A.top_global(counts, [F.col("count").desc(), F.col("word").asc()], n)
     return ranked.select(F.col("rank").cast("int"), "word", "count")
 
 
 def episode_top_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` most frequent lower-cased words of each episode."""
-    cl = spread_for_cpu(captions(spark, data_dir).select("episode_id", "text"))
+    cl = captions(spark, data_dir).select("episode_id", "text")
     counts = A.word_count(cl, "text", keys=["episode_id"], lower=True)
     ranked = A.top_per_key(counts, "episode_id", [F.col("count").desc(), F.col("word").asc()], n)
     return ranked.select("episode_id", F.col("rank").cast("int"), "word", "count")
@@ -306,7 +316,7 @@ def show_top_words(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     Words are counted per episode first, so only one row per episode and word meets the
     episode table; the counts are then added up per show and ranked.
     """
-    cl = spread_for_cpu(captions(spark, data_dir).select("episode_id", "text"))
+    cl = captions(spark, data_dir).select("episode_id", "text")
     per_episode = A.word_count(cl, "text", keys=["episode_id"], lower=True)
     episodes = read_table(spark, data_dir, "episodes").select("episode_id", "show_id")
     per_show = (per_episode.join(episodes, "episode_id")
@@ -373,16 +383,9 @@ def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_contains_any(spark: SparkSession, data_dir: str, list_name: str = "mixed") -> DataFrame:
-    """Lines whose lower-cased text contains any term of a keyword list, passed as a list.
-
-    A list longer than the broadcast limit goes through the exact n-gram join instead.
-    """
-    cl = captions(spark, data_dir)
+    """Lines whose lower-cased text contains any term of a keyword list."""
     terms = watch_list(spark, data_dir, list_name)
-    rows = terms.select("term").limit(side_inputs.BROADCAST_TERMS + 1).collect()
-    if len(rows) <= side_inputs.BROADCAST_TERMS:
-        return E.filter_contains_any(cl, "text", [r.term for r in rows if r.term is not None]).select(*CAPTION_COLUMNS)
-    return side_inputs.contains_semi_join(cl, "text", terms, key=["line_id"]).select(*CAPTION_COLUMNS)
+    return side_inputs.contains_semi_join(captions(spark, data_dir), "text", terms).select(*CAPTION_COLUMNS)
 
 
 def filter_compare(spark: SparkSession, data_dir: str, op: str = ">", bound: int = 4000) -> DataFrame:
@@ -415,8 +418,8 @@ def map_side_singleton(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_side_iter(spark: SparkSession, data_dir: str, list_name: str = "cast") -> DataFrame:
     """For each line, the sorted distinct cast names it mentions."""
-    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
-    out = side_inputs.contained_terms(cl, "text", watch_list(spark, data_dir, list_name), "terms", key=["line_id"])
+    cl = captions(spark, data_dir).select("line_id", "text")
+    out = side_inputs.contained_terms(cl, "text", watch_list(spark, data_dir, list_name), "terms")
     return out.select("line_id", "terms")
 
 
@@ -437,14 +440,14 @@ def flat_map_side_singleton(spark: SparkSession, data_dir: str, list_name: str =
 
 def flat_map_side_iter(spark: SparkSession, data_dir: str, list_name: str = "cast") -> DataFrame:
     """(line, cast name) for every distinct cast name a line mentions; copies repeat."""
-    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
+    cl = captions(spark, data_dir).select("line_id", "text")
     return side_inputs.contains_pairs(cl, F.lower("text"), watch_list(spark, data_dir, list_name),
-                                      keep=["line_id"], key=["line_id"])
+                                      keep=["line_id"])
 
 
 def flat_map_side_dict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each line tagged from the lexicon, one row per word found."""
-    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text"))
+    cl = captions(spark, data_dir).select("line_id", "text")
     words = E.explode_positions(cl, T.unicode_words("text"), "word", ["line_id"]).withColumn("word", F.lower("word"))
     lexicon = read_table(spark, data_dir, "lexicon")
     return side_inputs.flat_lookup(words, "word", lexicon, "word", "tag").select("line_id", "position", "word", "tag")
@@ -469,6 +472,12 @@ def map_args(spark: SparkSession, data_dir: str, chars: str = TRIM_CHARS) -> Dat
     return E.map_args(captions(spark, data_dir), "text", chars, out="trimmed").select("line_id", "trimmed")
 
 
+def kv_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The (speaker, duration) pairs with key and value exchanged."""
+    pairs = captions(spark, data_dir).select(F.col("speaker_id").alias("key"), F.col("duration_ms").alias("value"))
+    return E.kv_swap(pairs)
+
+
 def values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each (speaker, duration) pair."""
     pairs = captions(spark, data_dir).select(F.col("speaker_id").alias("key"), F.col("duration_ms").alias("value"))
@@ -545,7 +554,7 @@ def reify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's event time in several forms, its window and a text report."""
-    cl = spread_for_cpu(captions(spark, data_dir).select("line_id", "text", "spoken_at"))
+    cl = captions(spark, data_dir).select("line_id", "text", "spoken_at")
     w = windows.window_report(windows.fixed_windows(cl, "spoken_at", WINDOW_SECONDS), "text", "spoken_at")
     return w.select("line_id", "event_micros", "event_text", "window_start", "window_end", "window_max", "report")
 

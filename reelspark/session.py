@@ -14,11 +14,6 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All jobs read and print times in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def _configured_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     value = sc.getConf().get("spark.checkpoint.dir", None)

@@ -7,6 +7,8 @@ our control. Decoding and line splitting are Spark expressions, not Python.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,35 +30,28 @@ def read_files(spark: SparkSession, root: str, glob: str) -> DataFrame:
     content (exact bytes) and modification_time. A glob that matches no file raises an
     error instead of giving an empty table.
 
-    Spark's file scan skips zero-length files, so those are taken from the reader's own
-    file listing (paths only, as Spark lists them anyway) and added with empty content.
+    Spark's file scan skips zero-length files, so those are taken from one listing of the
+    file system and added with empty content.
     """
     depth = _glob_depth(glob)
-    reader = _binary_files(spark, root, glob)
-    read = reader.select(_relative(F.col("path"), depth).alias("path"), "length", "content",
-                         F.col("modificationTime").alias("modification_time"))
-    listed = spark.createDataFrame([(p,) for p in reader.inputFiles()], "uri string")
-    missing = (listed.select(_relative(F.col("uri"), depth).alias("path"), "uri")
-               .join(read.select("path"), "path", "left_anti").collect())
-    if not missing:
-        return read
-    empty = spark.createDataFrame([(r.path, 0, bytearray(), _modification_time(spark, r.uri)) for r in missing],
-                                  read.schema)
-    return read.unionByName(empty)
+    read = _binary_files(spark, root, glob).select(
+        _relative(F.col("path"), depth).alias("path"), "length", "content",
+        F.col("modificationTime").alias("modification_time"))
+    empty = [("/".join(path.split("/")[-depth:]), 0, bytearray(), time) for path, time in _empty_files(spark, root, glob)]
+    return read.unionByName(spark.createDataFrame(empty, read.schema)) if empty else read
 
 
 def _relative(path: Column, depth: int) -> Column:
     return F.array_join(F.slice(F.split(path, "/"), -depth, depth), "/")
 
 
-def _modification_time(spark: SparkSession, uri: str):
-    """Modification time of one file from the Hadoop file system that holds it."""
-    from datetime import datetime, timezone
-
+def _empty_files(spark: SparkSession, root: str, glob: str) -> list[tuple[str, datetime]]:
+    """Path and modification time of the matching files without content, from one listing."""
     sc = spark.sparkContext
-    path = sc._jvm.org.apache.hadoop.fs.Path(uri)
-    status = path.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(path)
-    return datetime.fromtimestamp(status.getModificationTime() / 1000, tz=timezone.utc)
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{glob.lstrip('/')}")
+    listed = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [(f.getPath().toString(), datetime.fromtimestamp(f.getModificationTime() / 1000, tz=timezone.utc))
+            for f in listed if f.getLen() == 0 and f.isFile()]
 
 
 def decode_utf8(content: str | Column) -> Column:

@@ -61,8 +61,3 @@ def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, par
 def generate_sequence(spark: SparkSession, start: int, stop: int, partitions: int | None = None) -> DataFrame:
     """The integers in [start, stop) as column ``value``, generated in parallel."""
     return spark.range(start, stop, 1, partitions).select(F.col("id").alias("value"))
-
-
-def generate_sequence_stream(spark: SparkSession, rows_per_second: int = 1) -> DataFrame:
-    """An unbounded stream of increasing integers (``value``) with a ``timestamp``."""
-    return spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()

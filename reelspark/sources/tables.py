@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 # Columns of the caption feed, in table order.
 CAPTION_COLUMNS = ["line_id", "episode_id", "line_no", "speaker_id", "text", "cue", "spoken_at",
                    "received_at", "duration_ms", "lang"]
@@ -24,29 +23,3 @@ def captions(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
     """The terms of one keyword list of ``watch_terms`` as stored (term_id, term)."""
     return read_table(spark, data_dir, "watch_terms").where(F.col("list_name") == list_name).select("term_id", "term")
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over every core before CPU-heavy per-row work (regexes,
-    tokenizers, Python).
-
-    A small file with one row group is scanned by one task; hashing its rows over one
-    partition per core lets all cores share the work (hashing, unlike round-robin, needs
-    no sort to place rows the same way on a retry). An input that already has a partition
-    per core, as any large one does, is returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *df.columns)
-
-
-def with_delivery(df: DataFrame) -> DataFrame:
-    """Add the identity of each delivered row: its file name (``_file``) and its position
-    in that file (``_row``), from the Parquet reader's metadata.
-
-    Exact re-deliveries are equal in every data column; this pair still tells them apart,
-    does not depend on how the scan is split, and costs no shuffle. ``df`` must be a file
-    scan (before any projection).
-    """
-    return df.withColumn("_file", F.col("_metadata.file_name")).withColumn("_row", F.col("_metadata.row_index"))

@@ -1,25 +1,21 @@
 """Structured Streaming jobs over the live caption feed.
 
-The feed arrives as Parquet files in a folder, in delivery (``received_at``) order.
-Every job keeps its progress and state in a checkpoint folder, so a stopped job resumes
-where it left off, and writes through an exactly-once sink:
-
-- jobs that only add rows use the file sink, whose commit log skips a replayed batch;
-- jobs that keep a running aggregate use update mode and write each micro-batch's
-  changed rows to its own ``log/batch=<id>`` folder, replaced if the batch is replayed,
-  with a snapshot of the whole table every few batches. The current table is the newest
-  version of each key (``read_latest``), read from the newest snapshot and the batches
-  after it.
-
-State is bounded by watermarks: deduplication remembers a line id until delivery time
-has moved ``DEDUP_DELAY`` past it (a later copy is dropped either way), and window
-counts keep a window open for ``LATE_DELAY`` of event time, which covers captions that
-arrive up to three days after they were spoken.
+The feed arrives as Parquet files in a folder, in any order: a row may come days after it was
+spoken, and a copy of a line weeks after the first. No row is dropped for being late. Every job
+keeps its progress in a checkpoint folder, so a stopped job resumes where it left off, and a
+replayed micro-batch replaces what it wrote before:
+
+- counts are additive, so each micro-batch writes its own counts to ``batch=<id>`` and reading
+  the table adds them up (``read_totals``); no state is kept;
+- lines are written by the day they were received and by batch. Copies of a line are equal in
+  every column, so a new batch is compared only with lines written for the days it holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,16 +28,18 @@ from reelspark.session import new_run_dir
 from reelspark.sources.tables import CAPTION_COLUMNS, captions, watch_list
 
 WINDOW_SECONDS = 30
-DEDUP_DELAY = "10 minutes"
-LATE_DELAY = "3 days 1 hour"
+#: Bytes of files a run over a data folder takes at once.
+BATCH_BYTES = 1 << 30
 
 
-def caption_stream(spark: SparkSession, source_dir: str, schema: StructType, file_glob: str = "*.parquet",
+def caption_stream(spark: SparkSession, source_dir: str, schema: StructType,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The caption files of a folder as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(source_dir)
 
 
@@ -52,131 +50,97 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-# --- exactly-once changelog for running aggregates ----------------------------------------
-# Layout under a table folder: ``log/batch=<id>`` holds the rows each micro-batch changed;
-# every ``SNAPSHOT_EVERY`` batches ``snapshots/at=<id>`` holds the whole table as of that
-# batch, so a reader needs the newest snapshot and only the batches after it.
-
-SNAPSHOT_EVERY = 20
+# --- tables written batch by batch ---------------------------------------------------------
 
+def write_counts(counts: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's counts to its own folder, replacing it if the batch is replayed."""
+    counts.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-def changelog_writer(path: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY):
-    """A foreachBatch function for update-mode aggregates.
 
-    Each micro-batch's changed rows go to ``log/batch=<id>``, replacing that folder if the
-    batch is replayed; every ``snapshot_every`` batches the table as of this batch is also
-    written to ``snapshots/at=<id>`` (a replayed batch rewrites it too).
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/log/batch={batch_id}")
-        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
-            table = read_latest(batch.sparkSession, path, keys, through=batch_id)
-            table.write.mode("overwrite").parquet(f"{path}/snapshots/at={batch_id}")
-    return write
+def read_totals(spark: SparkSession, path: str, keys: list[str], count: str) -> DataFrame:
+    """The counts of all micro-batches, added up per key."""
+    return spark.read.parquet(path).groupBy(*keys).agg(F.sum(count).alias(count))
 
 
-def _optional_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException:  # nothing is written yet
+        return spark.createDataFrame([], schema)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], through: int | None = None) -> DataFrame:
-    """The newest version of every key in a changelog table (up to batch ``through``).
+def write_new_lines(batch: DataFrame, path: str, batch_id: int, columns: list[str]) -> DataFrame:
+    """Write the batch's lines that no other batch has written, one row each, and return them.
 
-    A snapshot is used only when a later batch exists (or when reading up to a later
-    batch): micro-batches run one after another, so a later batch proves the snapshot
-    written before it is complete.
+    ``path`` is partitioned by day of receipt and batch, so only the days of this batch are
+    read, and a replay leaves out and replaces its own rows.
     """
-    log = spark.read.parquet(f"{path}/log")
-    if through is None:
-        through = log.agg(F.max("batch")).first()[0]
-    log = log.where(F.col("batch") <= through)
-    snapshots = _optional_parquet(spark, f"{path}/snapshots")
-    base_at = None
-    if snapshots is not None:
-        base_at = snapshots.where(F.col("at") < through).agg(F.max("at")).first()[0]
-    if base_at is not None:
-        base = snapshots.where(F.col("at") == base_at).withColumnRenamed("at", "batch")
-        rows = base.unionByName(log.where(F.col("batch") > base_at))
-    else:
-        rows = log
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return rows.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch")
+    spark = batch.sparkSession
+    rows = batch.withColumn("day", F.to_date("received_at")).withColumn("batch", F.lit(batch_id).cast("long"))
+    rows = rows.select(*dict.fromkeys([*columns, "line_id", "day", "batch"])).dropDuplicates(["line_id"])
+    days = [r["day"] for r in batch.select(F.to_date("received_at").alias("day")).distinct().collect()]
+    known = _written(spark, path, rows.schema).where(F.col("day").isin(days) & (F.col("batch") != batch_id))
+    (rows.join(known.select("line_id"), "line_id", "left_anti").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
+    return _written(spark, path, rows.schema).where((F.col("batch") == batch_id) & F.col("day").isin(days))
+
+
+def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str) -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True).start())
 
 
 # --- jobs -----------------------------------------------------------------------------------
 
-def dedup_lines(stream: DataFrame) -> DataFrame:
-    """Drop re-delivered lines: the first delivery of each line id passes, copies do not."""
-    return stream.withWatermark("received_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["line_id"])
+def caption_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Write each line id once to a Parquet folder, however late its copies come."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_new_lines(batch, out_dir, batch_id, CAPTION_COLUMNS)
 
+    return _start(stream, write, checkpoint_dir)
 
-def caption_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Write each line id once to a Parquet folder."""
-    return (dedup_lines(stream).select(*CAPTION_COLUMNS).writeStream.format("parquet")
-            .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-            .outputMode("append").trigger(availableNow=True).start())
-
-
-def window_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str,
-                  snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-    """Running count of lines per 30-second event-time window (late rows included)."""
-    counts = (stream.where(F.col("spoken_at").isNotNull())
-              .withWatermark("spoken_at", LATE_DELAY)
-              .groupBy(times.fixed_window("spoken_at", WINDOW_SECONDS).alias("w"))
-              .agg(F.count(F.lit(1)).alias("lines"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines"))
-    writer = changelog_writer(out_dir, ["window_start"], snapshot_every)
-    return (counts.writeStream.outputMode("update").foreachBatch(writer)
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-
-
-def keyword_filter(stream: DataFrame, terms: DataFrame) -> DataFrame:
-    """Rows whose lower-cased text contains any term of a (small) keyword side table."""
-    side = side_inputs.distinct_terms(terms)
-    if side.limit(side_inputs.BROADCAST_TERMS + 1).count() > side_inputs.BROADCAST_TERMS:
-        raise side_inputs.SideInputError("a streaming keyword list must be small enough to broadcast")
-    return (stream.withColumn("_lc", F.lower("text"))
-            .join(F.broadcast(side), F.col("_lc").contains(F.col("term")), "left_semi").drop("_lc"))
+
+def window_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Count of lines per 30-second event-time window (late rows and copies included)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = (batch.where(F.col("spoken_at").isNotNull())
+                  .groupBy(times.fixed_window("spoken_at", WINDOW_SECONDS).alias("w")).agg(F.count(F.lit(1)).alias("lines")))
+        write_counts(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines"),
+                     out_dir, batch_id)
+
+    return _start(stream, write, checkpoint_dir)
 
 
 def keyword_lines(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Append every row mentioning a keyword (copies included) to a Parquet folder."""
-    kept = keyword_filter(stream, terms).select("line_id", "episode_id", "spoken_at", "text")
+    kept = side_inputs.contains_semi_join(stream, "text", terms).select("line_id", "episode_id", "spoken_at", "text")
     return (kept.writeStream.format("parquet").option("path", out_dir)
             .option("checkpointLocation", checkpoint_dir).outputMode("append")
             .trigger(availableNow=True).start())
 
 
-def keyword_word_counts(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str,
-                        snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-    """Running word counts over the distinct lines mentioning a keyword."""
-    lines = dedup_lines(keyword_filter(stream, terms))
-    counts = (lines.select(F.explode(T.ascii_words("text")).alias("word"))
-              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    writer = changelog_writer(out_dir, ["word"], snapshot_every)
-    return (counts.writeStream.outputMode("update").foreachBatch(writer)
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-
-
-def term_mentions(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str,
-                  snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
-    """Per 30-second window and term, the number of distinct lines mentioning the term."""
-    side = side_inputs.distinct_terms(terms)
-    if side.limit(side_inputs.BROADCAST_TERMS + 1).count() > side_inputs.BROADCAST_TERMS:
-        raise side_inputs.SideInputError("a streaming keyword list must be small enough to broadcast")
-    lines = (stream.where(F.col("text").isNotNull() & F.col("spoken_at").isNotNull())
-             .withWatermark("spoken_at", LATE_DELAY).dropDuplicatesWithinWatermark(["line_id"]))
-    mentions = (lines.withColumn("_lc", F.lower("text"))
-                .join(F.broadcast(side), F.col("_lc").contains(F.col("term")), "inner")
-                .groupBy(times.fixed_window("spoken_at", WINDOW_SECONDS).alias("w"), "term")
-                .agg(F.count(F.lit(1)).alias("lines"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "term", "lines"))
-    writer = changelog_writer(out_dir, ["window_start", "term"], snapshot_every)
-    return (mentions.writeStream.outputMode("update").foreachBatch(writer)
-            .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+def keyword_word_counts(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Word counts over the distinct lines mentioning a keyword, in ``<out_dir>/counts``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = write_new_lines(batch, f"{out_dir}/lines", batch_id, ["text"])
+        counts = lines.select(F.explode(T.ascii_words("text")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        write_counts(counts, f"{out_dir}/counts", batch_id)
+
+    return _start(side_inputs.contains_semi_join(stream, "text", terms), write, checkpoint_dir)
+
+
+def term_mentions(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Per 30-second window and term, the number of distinct lines mentioning the term, in ``<out_dir>/counts``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = write_new_lines(batch, f"{out_dir}/lines", batch_id, ["spoken_at", "text"])
+        mentions = side_inputs.contains_pairs(lines, F.lower("text"), terms, ["spoken_at"])
+        counts = (mentions.groupBy(times.fixed_window("spoken_at", WINDOW_SECONDS).alias("w"), "term")
+                  .agg(F.count(F.lit(1)).alias("lines")))
+        write_counts(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "term", "lines"),
+                     f"{out_dir}/counts", batch_id)
+
+    timed = stream.where(F.col("spoken_at").isNotNull())
+    return _start(side_inputs.contains_semi_join(timed, "text", terms), write, checkpoint_dir)
 
 
 # --- runs over a data folder ------------------------------------------------------------------
@@ -184,8 +148,8 @@ def term_mentions(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_
 # checkpoint folders under the shared folder, then returns the output table it built.
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = captions(spark, data_dir).schema
-    return caption_stream(spark, data_dir, schema, file_glob="caption_lines.parquet")
+    # the braces make it a pattern, which a stream accepts for a single file and for a folder of part files
+    return caption_stream(spark, f"{data_dir.rstrip('/')}/{{caption_lines.parquet}}", captions(spark, data_dir).schema)
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -196,16 +160,15 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def run_caption_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, writing each line id once; return the written table."""
     out, cp = _dirs(spark, "stream_dedup")
-    feed = _feed(spark, data_dir)
-    run_to_end(caption_dedup(feed, out, cp))
-    return spark.read.schema(feed.select(*CAPTION_COLUMNS).schema).parquet(out)
+    run_to_end(caption_dedup(_feed(spark, data_dir), out, cp))
+    return spark.read.parquet(out).select(*CAPTION_COLUMNS)
 
 
 def run_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed counting lines per 30-second window; return the final counts."""
     out, cp = _dirs(spark, "stream_windows")
     run_to_end(window_counts(_feed(spark, data_dir), out, cp))
-    return read_latest(spark, out, ["window_start"]).select("window_start", "window_end", "lines")
+    return read_totals(spark, out, ["window_start", "window_end"], "lines")
 
 
 def run_keyword_lines(spark: SparkSession, data_dir: str, list_name: str = "leads") -> DataFrame:
@@ -219,11 +182,11 @@ def run_keyword_word_counts(spark: SparkSession, data_dir: str, list_name: str =
     """Stream running word counts over distinct lines mentioning a lead; return the table."""
     out, cp = _dirs(spark, "stream_keyword_words")
     run_to_end(keyword_word_counts(_feed(spark, data_dir), watch_list(spark, data_dir, list_name), out, cp))
-    return read_latest(spark, out, ["word"]).select("word", "count")
+    return read_totals(spark, f"{out}/counts", ["word"], "count")
 
 
 def run_term_mentions(spark: SparkSession, data_dir: str, list_name: str = "cast") -> DataFrame:
     """Stream per-window mention counts of the cast names; return the final table."""
     out, cp = _dirs(spark, "stream_term_mentions")
     run_to_end(term_mentions(_feed(spark, data_dir), watch_list(spark, data_dir, list_name), out, cp))
-    return read_latest(spark, out, ["window_start", "term"]).select("window_start", "window_end", "term", "lines")
+    return read_totals(spark, f"{out}/counts", ["window_start", "window_end", "term"], "lines")

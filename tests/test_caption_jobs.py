@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from compare import spark_rows
 from reelspark.plans import captions as C
 
 FOLDERS = ["sf0.001", "odd"]
@@ -143,3 +144,14 @@ def test_three_keyword_filters_agree(spark, data):
         captions(spark, data_dir), "text", watch_list(spark, data_dir, "leads")).collect())
     assert fixed == listed == joined
     assert sorted(leads) == sorted(C.LEAD_NAMES)
+
+
+@pytest.mark.parametrize("job", [C.sample, C.sample_global])
+def test_samples_do_not_depend_on_the_file_layout(spark, data_root, scratch, job):
+    single = os.path.join(data_root, "odd")
+    table = spark.read.parquet(f"{single}/caption_lines.parquet")
+    table.repartition(5).write.parquet(f"{scratch}/caption_lines.parquet")
+    rows = spark_rows(job(spark, single))
+    assert rows == spark_rows(job(spark, scratch))
+    assert rows != spark_rows(job(spark, single, seed=99))
+    assert job is C.sample or sum(rows.values()) == 100

@@ -72,3 +72,13 @@ def test_sharded_text_round_trip(spark, scratch):
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 3
     assert sorted(r.value for r in io_files.read_text(spark, out).collect()) == sorted(f"w{i}: {i}" for i in range(50))
+
+
+def test_awkward_and_empty_file_names_are_read(spark, scratch):
+    names = {"ep 1.txt": b"a\n", "100%.txt": b"", "caf\u00e9 2.txt": b"", "x%20y.txt": b"b"}
+    os.makedirs(f"{scratch}/show")
+    for name, content in names.items():
+        with open(f"{scratch}/show/{name}", "wb") as f:
+            f.write(content)
+    got = {r["path"]: bytes(r["content"]) for r in io_files.read_files(spark, scratch, "*/*.txt").collect()}
+    assert got == {f"show/{name}": content for name, content in names.items()}

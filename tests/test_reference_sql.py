@@ -81,26 +81,10 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     assert got == want, diff(got, want)
 
 
-@pytest.mark.parametrize("job,sql", [(C.map_side_iter, Q.CAST_TERMS_PER_LINE), (C.flat_map_side_iter, Q.LINE_CAST_PAIRS)],
-                         ids=["map_side_iter", "flat_map_side_iter"])
-def test_large_keyword_path_matches_reference_sql(spark, data_root, monkeypatch, job, sql):
-    """The exact n-gram join used for long keyword lists gives the broadcast path's rows."""
-    from reelspark.operators import side_inputs
-
-    monkeypatch.setattr(side_inputs, "BROADCAST_TERMS", 1)
-    data_dir = os.path.join(data_root, "odd")
-    got = spark_rows(job(spark, data_dir))
-    want = duck_rows(duck(data_dir), sql)
-    assert got == want, diff(got, want)
-
-
-def test_large_keyword_list_filter(spark, data_root, monkeypatch):
+def test_keyword_list_filter(spark, data_root):
     import pyarrow.parquet as pq
     from collections import Counter
 
-    from reelspark.operators import side_inputs
-
-    monkeypatch.setattr(side_inputs, "BROADCAST_TERMS", 1)
     data_dir = os.path.join(data_root, "odd")
     rows = pq.read_table(os.path.join(data_dir, "caption_lines.parquet")).to_pylist()
     mixed = [t["term"] for t in pq.read_table(os.path.join(data_dir, "watch_terms.parquet")).to_pylist()

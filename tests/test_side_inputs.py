@@ -31,27 +31,29 @@ def test_singleton_needs_exactly_one_row(spark):
         SI.singleton(one.unionAll(one), "term")
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_keyword_joins_small_and_large_sides_agree(spark, texts, monkeypatch, small):
-    if not small:
-        monkeypatch.setattr(SI, "BROADCAST_TERMS", 2)
-    side = spark.createDataFrame([(t,) for t in TERMS], "term string")
-    pairs = SI.contains_pairs(texts, F.lower("text"), side, keep=["id"], key=["id"])
+@pytest.mark.parametrize("more", [0, 300])
+def test_keyword_joins_find_every_term(spark, texts, more):
+    side = spark.createDataFrame([(t,) for t in TERMS] + [(f"unused {i}",) for i in range(more)], "term string")
+    pairs = SI.contains_pairs(texts, F.lower("text"), side, keep=["id"])
     assert sorted(tuple(r) for r in pairs.collect()) == sorted(
         (i, t) for i, text in TEXTS if text is not None for t in set(TERMS) if t in text.lower())
-    kept = SI.contains_semi_join(texts, "text", side, key=["id"])
+    kept = SI.contains_semi_join(texts, "text", side)
     assert sorted(r.id for r in kept.collect()) == sorted({i for i, _ in brute_pairs(TERMS)})
-    arrays = {r.id: r.terms for r in SI.contained_terms(texts, "text", side, key=["id"]).collect()}
+    arrays = {r.id: r.terms for r in SI.contained_terms(texts, "text", side).collect()}
     for i, text in TEXTS:
         want = sorted({t for t in TERMS if text is not None and t in text.lower()})
         assert arrays[i] == want
 
 
-def test_empty_term_matches_every_text(spark, texts, monkeypatch):
+def test_empty_term_matches_every_text(spark, texts):
     side = spark.createDataFrame([("",), ("zzz",)], "term string")
     assert SI.contains_semi_join(texts, "text", side).count() == 7
-    monkeypatch.setattr(SI, "BROADCAST_TERMS", 1)
-    assert SI.contains_semi_join(texts, "text", side, key=["id"]).count() == 7
+
+def test_a_list_beyond_the_bound_is_an_error(spark, texts, monkeypatch):
+    monkeypatch.setattr(SI, "MAX_TERMS", 1)
+    side = spark.createDataFrame([("a",), ("b",)], "term string")
+    with pytest.raises(SI.SideInputError):
+        SI.contains_semi_join(texts, "text", side)
 
 
 def test_dictionary_lookup_default_and_repeated_key(spark):

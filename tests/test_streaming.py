@@ -34,11 +34,12 @@ def arrive(staged: list[str], folder: str) -> None:
         time.sleep(0.05)
 
 
-@pytest.fixture
-def feed(spark, data_root, scratch):
-    data_dir = os.path.join(data_root, "sf0.001")
+@pytest.fixture(params=["sf0.001", "odd"])
+def feed(request, spark, data_root, scratch):
+    """The feed in stored order, which is not the order of receipt: first deliveries come days late."""
+    data_dir = os.path.join(data_root, request.param)
     folder = os.path.join(scratch, "feed")
-    staged = write_feed_files(data_dir, folder, 4)
+    staged = write_feed_files(data_dir, folder, 6)
     schema = spark.read.parquet(os.path.join(data_dir, "caption_lines.parquet")).schema
     batch = spark.read.parquet(os.path.join(data_dir, "caption_lines.parquet"))
     return folder, staged, schema, batch
@@ -55,32 +56,29 @@ def run_twice(spark, feed, scratch, start_job):
     return out
 
 
-@pytest.mark.parametrize("snapshot_every", [0, 1, 2])
-def test_window_counts_resume(spark, feed, scratch, snapshot_every):
-    out = run_twice(spark, feed, scratch, lambda s, o, c: S.window_counts(s, o, c, snapshot_every=snapshot_every))
-    if snapshot_every:
-        assert os.path.isdir(os.path.join(out, "snapshots"))
+def test_window_counts_resume(spark, feed, scratch):
+    out = run_twice(spark, feed, scratch, S.window_counts)
     batch = feed[3]
     want = (batch.where(F.col("spoken_at").isNotNull())
             .groupBy(F.window("spoken_at", "30 seconds").alias("w")).count()
             .select("w.start", "w.end", "count"))
-    assert spark_rows(S.read_latest(spark, out, ["window_start"])) == spark_rows(want)
+    assert spark_rows(S.read_totals(spark, out, ["window_start", "window_end"], "lines")) == spark_rows(want)
 
 
 def test_dedup_resume_writes_each_line_once(spark, feed, scratch):
     out = run_twice(spark, feed, scratch, S.caption_dedup)
-    got = spark.read.parquet(out)
+    got = spark.read.parquet(out).select(*S.CAPTION_COLUMNS)
     assert spark_rows(got) == spark_rows(feed[3].select(*S.CAPTION_COLUMNS).distinct())
 
 
 def test_keyword_word_counts_resume(spark, feed, scratch):
     terms = spark.createDataFrame([("jockkyndskok",), ("grimnund",)], "term string")
-    out = run_twice(spark, feed, scratch, lambda s, o, c: S.keyword_word_counts(s, terms, o, c, snapshot_every=1))
+    out = run_twice(spark, feed, scratch, lambda s, o, c: S.keyword_word_counts(s, terms, o, c))
     batch = feed[3]
     lines = batch.where(F.lower("text").contains("jockkyndskok") | F.lower("text").contains("grimnund")).select(
         "line_id", "text").distinct()
     want = lines.select(F.explode(T.ascii_words("text")).alias("word")).groupBy("word").count()
-    assert spark_rows(S.read_latest(spark, out, ["word"])) == spark_rows(want)
+    assert spark_rows(S.read_totals(spark, f"{out}/counts", ["word"], "count")) == spark_rows(want)
 
 
 def test_term_mentions_resume(spark, feed, scratch):
@@ -91,7 +89,7 @@ def test_term_mentions_resume(spark, feed, scratch):
     want = (batch.crossJoin(terms).where(F.lower("text").contains(F.col("term")))
             .groupBy(F.window("spoken_at", "30 seconds").alias("w"), "term").count()
             .select("w.start", "w.end", "term", "count"))
-    assert spark_rows(S.read_latest(spark, out, ["window_start", "term"])) == spark_rows(want)
+    assert spark_rows(S.read_totals(spark, f"{out}/counts", ["window_start", "window_end", "term"], "lines")) == spark_rows(want)
 
 
 def test_keyword_lines_resume_appends_each_row_once(spark, feed, scratch):
@@ -101,8 +99,8 @@ def test_keyword_lines_resume_appends_each_row_once(spark, feed, scratch):
     assert spark_rows(spark.read.parquet(out)) == spark_rows(batch.select("line_id", "episode_id", "spoken_at", "text"))
 
 
-def test_copy_arriving_after_state_expiry_is_not_written_twice(spark, scratch):
-    """A copy delivered long after its original is dropped as late, never written again."""
+def test_late_lines_are_kept_and_late_copies_are_not(spark, scratch):
+    """A first delivery that comes days late is written; a copy is not, however late."""
     import datetime as dt
 
     folder = os.path.join(scratch, "late-feed")
@@ -118,26 +116,19 @@ def test_copy_arriving_after_state_expiry_is_not_written_twice(spark, scratch):
     spark.createDataFrame([original, later], schema).coalesce(1).write.parquet(os.path.join(folder, "a"))
     stream = S.caption_stream(spark, os.path.join(folder, "*"), df_schema)
     S.run_to_end(S.caption_dedup(stream, out, cp))
-    fresh = (3, 7, 3, 5, "a third made-up line", "00:00:03,000", t0 + dt.timedelta(hours=3),
-             t0 + dt.timedelta(hours=3), 900, "en")
+    fresh = (3, 7, 3, 5, "a third made-up line", "00:00:03,000", t0 - dt.timedelta(days=9),
+             t0 - dt.timedelta(days=9), 900, "en")
     spark.createDataFrame([original, fresh], schema).coalesce(1).write.parquet(os.path.join(folder, "b"))
     stream = S.caption_stream(spark, os.path.join(folder, "*"), df_schema)
     S.run_to_end(S.caption_dedup(stream, out, cp))
     assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
-def test_dedup_under_the_recommended_state_store(spark, feed, scratch):
-    """The RocksDB state store named by recommended_conf runs the same stream to the same table."""
-    from reelspark.session import recommended_conf
-
-    key = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, recommended_conf(1, 1)[key])
-    try:
-        out = run_twice(spark, feed, scratch, S.caption_dedup)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    assert spark_rows(spark.read.parquet(out)) == spark_rows(feed[3].select(*S.CAPTION_COLUMNS).distinct())
+@pytest.mark.parametrize("job", [S.run_caption_dedup, S.run_keyword_lines, S.run_window_counts,
+                                 S.run_keyword_word_counts, S.run_term_mentions])
+def test_a_table_folder_streams_like_a_single_file(spark, data_root, scratch, job):
+    single = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(f"{single}/caption_lines.parquet").repartition(3).write.parquet(f"{scratch}/caption_lines.parquet")
+    spark.read.parquet(f"{single}/watch_terms.parquet").write.parquet(f"{scratch}/watch_terms.parquet")
+    rows = spark_rows(job(spark, scratch))
+    assert rows and rows == spark_rows(job(spark, single))

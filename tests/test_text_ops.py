@@ -86,10 +86,11 @@ def test_pair_text_keeps_or_drops_commas(lines):
     assert row.b == "Key: Ada, Value: 1"
 
 
-def test_kv_swap_twice_is_identity(spark):
-    df = spark.createDataFrame([(1, "a", 2), (2, None, None)], "id bigint, key string, value bigint")
-    swapped = E.kv_swap(E.kv_swap(df.select("id", "key", F.col("value").cast("string").alias("value"))))
-    assert sorted(swapped.collect()) == sorted(df.select("id", "key", F.col("value").cast("string")).collect())
+def test_kv_swap_exchanges_key_and_value(spark):
+    df = spark.createDataFrame([(1, "a", 2), (2, None, None), (3, "b", None)], "id bigint, key string, value bigint")
+    swapped = E.kv_swap(df)
+    assert [tuple(r) for r in swapped.orderBy("id").collect()] == [(1, 2, "a"), (2, None, None), (3, None, "b")]
+    assert E.kv_swap(swapped).orderBy("id").collect() == df.orderBy("id").collect()
 
 
 @pytest.mark.parametrize("pattern", [r"([A-Z]+): (.*)", r"(?P<who>[A-Z][a-z]+)", r"\s{2,}", r"[0-9]+[a-z]*",
