@@ -27,10 +27,20 @@ WINDOW, GRAM = 100, 16
 #: Bytes of text cut at once, and bytes of input per bucket.
 CHUNK, BUCKET = 4_000_000, 4_000_000
 
-STRETCHES = "bucket int, key binary, doc binary, start binary, windows binary, loops binary, size long, text binary"
+STRETCHES = "bucket int, n long, key binary, doc binary, start binary, windows binary, loops binary, size long, text binary"
 MARKS = "id long, start long, end long"
 
 
+def _packed(values: np.ndarray | bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=6).compress(values, asbytes=True)
+
+
+def _unpacked(packed: pd.Series, counts: pd.Series, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    parts = [pa.decompress(p, decompressed_size=int(n) * size, codec="zstd", asbytes=True) for p, n in zip(packed, counts)]
+    return np.frombuffer(b"".join(parts), dtype=kind)
+
+
 def least_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every window of the data, the least hash of its grams, and whether its first gram has it."""
     words = words_at(data)
@@ -103,12 +113,13 @@ def _cut(buckets: int):
         first = first[np.argsort(home[first], kind="stable")]
         for part in np.split(first, np.flatnonzero(np.diff(home[first])) + 1):
             joined = b"".join([text[a: a + n] for a, n in zip(places[part], windows[part] + WINDOW - 1)])
-            rows.append((home[part[0]], keys[part].tobytes(), docs[part].tobytes(), starts[part].tobytes(),
-                         windows[part].tobytes(), loops[part].tobytes(), len(joined), pa.compress(joined, "zstd", asbytes=True)))
+            # half of the key tells the stretches of a bucket apart; two that agree by chance are compared in vain
+            rows.append((home[part[0]], len(part), _packed((keys[part] >> np.uint64(32)).astype(np.uint32)), _packed(docs[part]),
+                         _packed(starts[part]), _packed(windows[part]), _packed(loops[part]), len(joined), _packed(joined)))
         # repeats found here need no text
         if len(repeats):
-            rows.append((int(home[repeats[0]]), None, docs[repeats].tobytes(), starts[repeats].tobytes(),
-                         windows[repeats].tobytes(), None, 0, None))
+            rows.append((int(home[repeats[0]]), len(repeats), None, _packed(docs[repeats]), _packed(starts[repeats]),
+                         _packed(windows[repeats]), None, 0, None))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in STRETCHES.split(", ")])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,19 +166,19 @@ def repeated_windows(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray,
 
 
 def _compare(bucket: pd.DataFrame) -> pd.DataFrame:
-    folded = bucket[bucket["key"].isna()]
-    out = [_marks(*[np.frombuffer(b"".join(folded[c]), dtype=np.int64) for c in ("doc", "start", "windows")])]
+    def columns(rows: pd.DataFrame) -> list[np.ndarray]:
+        return [_unpacked(rows[c], rows["n"], np.int64) for c in ("doc", "start", "windows")]
+
+    out = [_marks(*columns(bucket[bucket["key"].isna()]))]
     sent = bucket[bucket["key"].notna()]
     if len(sent):
-        keys = np.frombuffer(b"".join(sent["key"]), dtype=np.uint64)
-        docs, starts, windows = [np.frombuffer(b"".join(sent[c]), dtype=np.int64) for c in ("doc", "start", "windows")]
-        text = b"".join(pa.decompress(t, decompressed_size=n, codec="zstd", asbytes=True)
-                        for t, n in zip(sent["text"], sent["size"]))
+        keys, loops = _unpacked(sent["key"], sent["n"], np.uint32), _unpacked(sent["loops"], sent["n"], np.bool_)
+        docs, starts, windows = columns(sent)
+        text = _unpacked(sent["text"], sent["size"], np.uint8).tobytes()
         sizes = windows + WINDOW - 1
         places = np.cumsum(sizes) - sizes
         first, repeats = fold_equal(keys, docs, starts, windows, places, text)
         out.append(_marks(docs[repeats], starts[repeats], windows[repeats]))
-        loops = np.frombuffer(b"".join(sent["loops"]), dtype=bool)
         # a stretch that is alone under its key has no partner to compare with, unless it loops
         names, count = np.unique(keys[first], return_counts=True)
         open_ = first[np.isin(keys[first], names[count > 1]) | loops[first]]
