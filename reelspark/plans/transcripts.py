@@ -55,7 +55,7 @@ def transcript_lines(spark: SparkSession, root: str, glob: str = TRANSCRIPT_GLOB
 
 def keep_lines(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Lines whose lower-cased text contains any term (as stored), each kept once."""
-    return side_inputs.contains_semi_join(lines, "line", terms, key=["path", "line_no"])
+    return side_inputs.contains_semi_join(lines, "line", terms)
 
 
 def kept_lines(spark: SparkSession, root: str, terms: DataFrame, glob: str = TRANSCRIPT_GLOB) -> DataFrame:
