@@ -7,6 +7,7 @@ columns of ``documents``; the last returns the place of every token piece.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelspark.llm.mixing import mix_documents
 from reelspark.llm.near_copies import without_near_copies
@@ -28,8 +29,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in the texts by labels."""
-    return without_personal_data(docs)
+    """Replace personal data in the texts by labels and count the characters again."""
+    return without_personal_data(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
