@@ -47,6 +47,13 @@ def tumbling_window(ts: str | Column, seconds: int) -> Column:
     ))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The date of a timestamp in UTC, whatever the session time zone."""
+    day = 86_400_000_000
+    micros = F.unix_micros(_col(ts))
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / F.lit(day)).cast("int"))
+
+
 def window_max(window: str | Column) -> Column:
     """The greatest timestamp inside a window: its end minus one microsecond."""
     return F.timestamp_micros(F.unix_micros(_col(window).getField("end")) - F.lit(1))

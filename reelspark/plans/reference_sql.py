@@ -329,3 +329,52 @@ SELECT TIMESTAMPTZ 'epoch' + to_microseconds(s) AS window_start,
        TIMESTAMPTZ 'epoch' + to_microseconds(s + 30000000) AS window_end, term, count(*) AS lines
 FROM m GROUP BY s, term
 """
+
+CLEAN_CAPTIONS = """
+WITH lines AS (SELECT DISTINCT line_id, episode_id, line_no, speaker_id, text, cue, spoken_at FROM caption_lines),
+timed AS (SELECT l.*, s.title AS show_title, c.name AS speaker_name,
+       coalesce(l.spoken_at, CASE WHEN regexp_full_match(l.cue, '[0-9]{2}:[0-5][0-9]:[0-5][0-9],[0-9]{3}') THEN
+         e.aired_at + to_milliseconds(
+           TRY_CAST(substr(l.cue, 1, 2) AS BIGINT) * 3600000 + TRY_CAST(substr(l.cue, 4, 2) AS BIGINT) * 60000
+           + TRY_CAST(substr(l.cue, 7, 2) AS BIGINT) * 1000 + TRY_CAST(substr(l.cue, 10, 3) AS BIGINT)) END) AS event_time
+  FROM lines l LEFT JOIN episodes e USING (episode_id) LEFT JOIN shows s ON s.show_id = e.show_id
+  LEFT JOIN characters c ON c.character_id = l.speaker_id)
+SELECT line_id, episode_id, line_no, show_title, speaker_name, event_time,
+       CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, text
+FROM timed WHERE text IS NOT NULL AND event_time IS NOT NULL
+"""
+
+SPEAKER_MENTIONS = """
+SELECT l.speaker_id, c.character_id AS mentioned_id, count(DISTINCT l.line_id) AS lines
+FROM caption_lines l JOIN episodes e USING (episode_id) JOIN characters c ON c.show_id = e.show_id
+WHERE contains(lower(l.text), lower(c.caption_name)) AND l.speaker_id <> c.character_id
+GROUP BY ALL
+"""
+
+SCRIPT_MATCH = """
+WITH said AS (SELECT DISTINCT line_id, episode_id,
+         lower(array_to_string(regexp_extract_all(text, '[A-Za-z'']+'), ' ')) AS said FROM caption_lines),
+raw AS (SELECT episode_id, unnest(string_split(decode(content), chr(10))) AS line FROM aired_scripts),
+written AS (SELECT DISTINCT episode_id, lower(array_to_string(regexp_extract_all(line, '[A-Za-z'']+'), ' ')) AS said FROM raw)
+SELECT s.episode_id, count(*) AS lines, count(w.said) AS matched, count(w.said) / count(*) AS share
+FROM said s LEFT JOIN written w ON w.episode_id = s.episode_id AND w.said = s.said
+WHERE s.said <> '' AND s.episode_id IN (SELECT episode_id FROM aired_scripts)
+GROUP BY s.episode_id
+"""
+
+SPEAKER_TURNS = """
+WITH lines AS (SELECT DISTINCT line_id, episode_id, line_no, speaker_id, text, duration_ms FROM caption_lines),
+placed AS (SELECT *, row_number() OVER (PARTITION BY episode_id ORDER BY line_no, line_id)
+                   - row_number() OVER (PARTITION BY episode_id, speaker_id ORDER BY line_no, line_id) AS island
+           FROM lines),
+turns AS (SELECT episode_id, speaker_id, island, min((line_no, line_id)) AS head, min(line_no) AS first_line_no,
+                 max(line_no) AS last_line_no, count(*) AS lines,
+                 sum(len(regexp_extract_all(coalesce(text, ''), '[A-Za-z'']+')))::BIGINT AS words,
+                 sum(coalesce(duration_ms, 0))::BIGINT AS on_screen_ms
+          FROM placed WHERE speaker_id IS NOT NULL GROUP BY episode_id, speaker_id, island)
+SELECT episode_id, row_number() OVER (PARTITION BY episode_id ORDER BY head) AS turn_no, speaker_id,
+       first_line_no, last_line_no, lines, words, on_screen_ms
+FROM turns
+"""
+
+DISTINCT_REPLAYS = "SELECT DISTINCT * FROM caption_replays"

@@ -1,7 +1,7 @@
 """Jobs over transcript text files read from a file system by glob.
 
-A transcript file holds one line of dialogue per line. Files are read whole (see
-``reelspark.sources.files``): bytes decoded as UTF-8 with bad bytes as U+FFFD, split at
+A transcript file holds one line of dialogue per line. Word counts read files in splits; jobs
+that number lines read them whole (see ``reelspark.sources.files``): bytes decoded as UTF-8 with bad bytes as U+FFFD, split at
 LF, one trailing CR removed per line, line numbers from 1. The keyword jobs first keep
 the lines whose lower-cased text contains any term of a keyword list (a side table),
 each kept line once, and then tokenize, format, window, split or count them.
@@ -27,6 +27,7 @@ from reelspark.operators import aggregate as A
 from reelspark.operators import elementwise as E
 from reelspark.operators import routing, side_inputs, windows
 from reelspark.operators.python_ops import BatchProcessor, process_batches
+from reelspark.session import ensure_checkpoint_dir
 from reelspark.sources import files as io_files
 from reelspark.sources import io
 
@@ -80,7 +81,7 @@ def transcript_word_count(spark: SparkSession, root: str, out_dir: str, shards:
                           glob: str = TRANSCRIPT_GLOB) -> DataFrame:
     """Count every ASCII word of every line and write ``word: count`` lines in ``shards``
     files; the written lines are read back and parsed."""
-    counts = A.word_count(transcript_lines(spark, root, glob), "line")
+    counts = A.word_count(io_files.read_lines_in_splits(spark, root, glob), "line")
     formatted = counts.select(F.concat(F.col("word"), F.lit(": "), F.col("count").cast("string")).alias("text"))
     io_files.write_text_lines(formatted, "text", out_dir, shards)
     back = io_files.read_text(spark, out_dir)
@@ -89,6 +90,34 @@ def transcript_word_count(spark: SparkSession, root: str, out_dir: str, shards:
                        F.regexp_extract("value", line, 2).cast("long").alias("count"))
 
 
+def transcript_word_index(spark: SparkSession, root: str, out_dir: str, glob: str = TRANSCRIPT_GLOB) -> DataFrame:
+    """A search index: for each lower-cased word and file, the numbers of the lines that hold it.
+
+    Written to ``out_dir``, replacing an earlier run, and read back.
+    """
+    words = transcript_lines(spark, root, glob).select(
+        "path", "line_no", F.explode(F.array_distinct(F.transform(T.ascii_words("line"), F.lower))).alias("word"))
+    index = words.groupBy("word", "path").agg(F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+    io.write_parquet(index, out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def transcript_word_weights(spark: SparkSession, root: str, glob: str = TRANSCRIPT_GLOB) -> DataFrame:
+    """How characteristic each lower-cased word is of each file (tf-idf).
+
+    The weight is the word's share of the file's words times ln(files / files with the word).
+    Files without words are left out everywhere.
+    """
+    ensure_checkpoint_dir(spark)
+    words = io_files.read_files(spark, root, glob).select("path", T.ascii_words(io_files.decode_utf8("content")).alias("words"))
+    counts = (words.select("path", F.size("words").alias("total"), F.explode("words").alias("word"))
+              .groupBy("path", "total", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("count")).checkpoint())
+    files = counts.select("path").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("count") / F.col("total") * F.log(F.lit(float(files)) / F.col("files"))
+    return counts.join(spread, "word").select("path", "word", "count", "files", weight.alias("weight"))
+
+
 # --- keyword jobs ---------------------------------------------------------------------
 
 def keyword_lines(spark: SparkSession, root: str, terms: DataFrame, out_dir: str, glob: str = TRANSCRIPT_GLOB) -> DataFrame:
@@ -100,7 +129,7 @@ def keyword_lines(spark: SparkSession, root: str, terms: DataFrame, out_dir: str
 def keyword_word_count(spark: SparkSession, root: str, terms: DataFrame, out_dir: str,
                        glob: str = TRANSCRIPT_GLOB) -> DataFrame:
     """ASCII word counts over the kept lines, written as a Parquet table and read back."""
-    counts = A.word_count(kept_lines(spark, root, terms, glob), "line")
+    counts = A.word_count(keep_lines(io_files.read_lines_in_splits(spark, root, glob), terms), "line")
     io.write_parquet(counts, out_dir)
     return spark.read.parquet(out_dir).select("word", "count")
 

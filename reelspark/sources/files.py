@@ -103,3 +103,12 @@ def write_text_lines(df: DataFrame, text_col: str, path: str, shards: int) -> No
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` (LF-separated), column ``value``."""
     return spark.read.option("lineSep", "\n").text(path)
+
+
+def read_lines_in_splits(spark: SparkSession, root: str, glob: str) -> DataFrame:
+    """The lines of every file matching the glob, column ``line``, without file or number.
+
+    Several tasks share a large file, so its size has no limit.
+    """
+    text = read_text(spark, f"{root.rstrip('/')}/{glob.lstrip('/')}")
+    return text.select(F.make_valid_utf8("value").alias("line")).select(strip_one_trailing_cr("line").alias("line"))

@@ -25,7 +25,7 @@ from reelspark.functions import text as T
 from reelspark.functions import times
 from reelspark.operators import side_inputs
 from reelspark.session import new_run_dir
-from reelspark.sources.tables import CAPTION_COLUMNS, captions, watch_list
+from reelspark.sources.tables import CAPTION_COLUMNS, read_table, watch_list
 
 WINDOW_SECONDS = 30
 #: Bytes of files a run over a data folder takes at once.
@@ -100,6 +100,18 @@ def caption_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Strea
     return _start(stream, write, checkpoint_dir)
 
 
+def caption_dedup_any_age(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Write each line id once, for feeds whose batches hold copies of lines from all days.
+
+    The ids seen so far are kept as the stream's state, without texts or an age limit, so a batch
+    costs no more as the output grows. On large feeds keep the state in RocksDB (see
+    ``reelspark.session.recommended_conf``).
+    """
+    return (stream.select(*CAPTION_COLUMNS).dropDuplicates(["line_id"]).writeStream.format("parquet")
+            .option("path", out_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
+            .trigger(availableNow=True).start())
+
+
 def window_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Count of lines per 30-second event-time window (late rows and copies included)."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -147,9 +159,9 @@ def term_mentions(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_
 # Each run streams ``caption_lines.parquet`` of the folder to the end with fresh output and
 # checkpoint folders under the shared folder, then returns the output table it built.
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feed(spark: SparkSession, data_dir: str, table: str = "caption_lines") -> DataFrame:
     # the braces make it a pattern, which a stream accepts for a single file and for a folder of part files
-    return caption_stream(spark, f"{data_dir.rstrip('/')}/{{caption_lines.parquet}}", captions(spark, data_dir).schema)
+    return caption_stream(spark, f"{data_dir.rstrip('/')}/{{{table}.parquet}}", read_table(spark, data_dir, table).schema)
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -164,6 +176,13 @@ def run_caption_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*CAPTION_COLUMNS)
 
 
+def run_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed that repeats lines after weeks, writing each line id once; return the table."""
+    out, cp = _dirs(spark, "stream_replay_dedup")
+    run_to_end(caption_dedup_any_age(_feed(spark, data_dir, "caption_replays"), out, cp))
+    return spark.read.parquet(out)
+
+
 def run_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed counting lines per 30-second window; return the final counts."""
     out, cp = _dirs(spark, "stream_windows")

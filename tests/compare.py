@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["caption_lines", "episodes", "characters", "watch_terms", "lexicon", "shows", "script_files"]
+TABLES = ["caption_lines", "episodes", "characters", "watch_terms", "lexicon", "shows", "script_files",
+          "caption_replays", "aired_scripts"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

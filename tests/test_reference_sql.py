@@ -8,6 +8,7 @@ import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
 from reelspark.plans import captions as C
+from reelspark.plans import dialogue as D
 from reelspark.plans import reference_sql as Q
 from reelspark.streaming import captions as S
 
@@ -65,6 +66,11 @@ PAIRS = [
     (S.run_keyword_lines, Q.LEAD_LINES_STREAMED),
     (S.run_keyword_word_counts, Q.LEAD_LINE_WORD_COUNTS),
     (S.run_term_mentions, Q.WINDOW_CAST_MENTIONS),
+    (S.run_replay_dedup, Q.DISTINCT_REPLAYS),
+    (D.caption_feed_load, Q.CLEAN_CAPTIONS),
+    (D.speaker_mentions, Q.SPEAKER_MENTIONS),
+    (D.caption_transcript_match, Q.SCRIPT_MATCH),
+    (D.speaker_turns, Q.SPEAKER_TURNS),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

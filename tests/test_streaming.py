@@ -132,3 +132,8 @@ def test_a_table_folder_streams_like_a_single_file(spark, data_root, scratch, jo
     spark.read.parquet(f"{single}/watch_terms.parquet").write.parquet(f"{scratch}/watch_terms.parquet")
     rows = spark_rows(job(spark, scratch))
     assert rows and rows == spark_rows(job(spark, single))
+
+
+def test_copies_of_any_age_are_dropped_after_a_restart(spark, feed, scratch):
+    out = run_twice(spark, feed, scratch, S.caption_dedup_any_age)
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(feed[3].select(*S.CAPTION_COLUMNS).distinct())

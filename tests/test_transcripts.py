@@ -127,3 +127,37 @@ def test_transcripts_to_parquet_replaces_earlier_run(spark, root, scratch):
     first = T.transcripts_to_parquet(spark, root, out).count()
     second = T.transcripts_to_parquet(spark, root, out).count()
     assert first == second == len(LINES_A) + len(LINES_B)
+
+
+def words_by_line():
+    """(path, line number, lower-cased words) of every line of the test's files."""
+    for path, lines in (("transcripts/a/e1.txt", LINES_A), ("transcripts/b/e1.txt", LINES_B)):
+        for number, line in enumerate(lines, 1):
+            yield path, number, [w.lower() for w in re.findall("[A-Za-z']+", line)]
+
+
+def test_word_index_lists_each_line_once(spark, root, scratch):
+    want: dict = {}
+    for path, number, words in words_by_line():
+        for word in set(words):
+            want.setdefault((word, path), []).append(number)
+    got = T.transcript_word_index(spark, root, os.path.join(scratch, "index")).collect()
+    assert len(got) == len(want) and {(r.word, r.path): r.line_nos for r in got} == want
+
+
+def test_word_weights(spark, root):
+    """A word of every file weighs nothing; files without words change no weight."""
+    import math
+
+    for name, content in (("blank.txt", b"\n12 3\n"), ("empty.txt", b"")):
+        with open(os.path.join(root, "transcripts/a", name), "wb") as fh:
+            fh.write(content)
+    counts: dict = {}
+    for path, _, words in words_by_line():
+        counts.setdefault(path, Counter()).update(words)
+    files = Counter(word for c in counts.values() for word in c)
+    want = {(path, word): (n, files[word], n / c.total() * math.log(len(counts) / files[word]))
+            for path, c in counts.items() for word, n in c.items()}
+    got = {(r.path, r.word): (r["count"], r.files, r.weight) for r in T.transcript_word_weights(spark, root).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want) and got["transcripts/a/e1.txt", "bob"][2] == 0
