@@ -121,11 +121,11 @@ def revealing_terms(mentions: DataFrame, texts: DataFrame, disclosed: float = DI
     both = both.join(seen.groupBy("entity").agg(F.sum("n").alias("of_entity")), "entity").checkpoint()
     if both.isEmpty():
         return both.select("entity", "term")
-    wanted = both.select("term").distinct().withColumn("wanted", F.lit(True)).checkpoint()
-    every = texts.select(F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-    used = join_side(every.select(F.explode(_terms(F.col("line"))).alias("term")), wanted, "term", "inner")
-    total = every.count()
-    weighed = both.join(used.groupBy("term").agg(F.count(F.lit(1)).alias("of_term")), "term")
+    lines = texts.select(F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
+    # counted before the join: a join of all words with the terms would grow faster than the texts
+    used = lines.select(F.explode(_terms(F.col("line"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
+    total = lines.count()
+    weighed = both.join(used, "term")
     carried = F.log(F.lit(float(total)) / F.col("of_entity"))
     revealed = F.log(F.col("both") * float(total) / (F.col("of_entity") * F.col("of_term")))
     return weighed.where((carried > 0) & (revealed >= disclosed * carried)).select("entity", "term")
