@@ -28,19 +28,18 @@ def _configured_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir``. When it is unset and Spark runs in local mode, a
-    new temporary folder is created and set; on a cluster an unset folder is an error,
-    because a machine-local folder is not visible to the other executors.
+    Reads ``spark.checkpoint.dir``, or else the checkpoint folder that the application chose.
+    When neither is set and Spark runs in local mode, a new temporary folder becomes the
+    checkpoint folder; on a cluster that is an error, because a machine-local folder is not
+    visible to the other executors.
     """
-    value = _configured_dir(spark)
+    sc = spark.sparkContext
+    value = _configured_dir(spark) or sc.getCheckpointDir()
     if value:
         return value.rstrip("/")
-    sc = spark.sparkContext
     if sc.master.startswith("local"):
-        value = tempfile.mkdtemp(prefix="reelspark-")
-        sc.setCheckpointDir(value)
-        spark.conf.set("spark.checkpoint.dir", value)
-        return value
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelspark-"))
+        return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
