@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +55,17 @@ def band_keys(sig: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["id"], batch["text"]):
-            s = shingle_set(text)
-            digest = hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
-            rows.append((doc_id, len(s), digest, band_keys(signature(s)) if len(s) else None))
-        yield pd.DataFrame(rows, columns=["id", "n_shingles", "digest", "bands"])
+        sizes, digests, bands = [], [], []
+        for text in batch["text"]:
+            s = shingle_set(text.as_py())
+            sizes.append(len(s))
+            digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+            bands.append(band_keys(signature(s)) if len(s) else None)
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            names=["id", "n_shingles", "digest", "bands"])
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,12 +136,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Id, n_shingles, component_id (the smallest id reachable over links) and kept, per document.
 
     A document is kept if it is the smallest of its component. Null, empty and blank texts have
-    no shingles and stand alone. Ids must be whole numbers; rows that repeat an id share its fate.
+    no shingles and stand alone, as do rows without an id, whose component_id is null. Ids must be
+    whole numbers; rows that repeat an id share its fate.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = texts.mapInPandas(_signatures, "id long, n_shingles long, digest binary, bands array<long>").checkpoint()
-    firsts = (signed.where("digest IS NOT NULL").groupBy("digest")
+    signed = texts.mapInArrow(_signatures, "id long, n_shingles long, digest binary, bands array<long>").checkpoint()
+    firsts = (signed.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
               .agg(F.min("id").alias("first"), F.min_by("bands", "id").alias("bands")))
     posts = firsts.select("first", F.explode("bands").alias("band"))
     shared = posts.groupBy("band").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
@@ -158,9 +163,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     joined = components(links)
     copies = (firsts.select("digest", "first").join(joined, F.col("first") == F.col("node"), "left")
               .select("digest", F.coalesce("component", "first").alias("component_id")))
-    out = signed.select("id", "n_shingles", "digest").join(copies, "digest", "left")
+    linked = F.when(F.col("id").isNotNull(), F.col("digest")).alias("digest")
+    out = signed.select("id", "n_shingles", linked).join(copies, "digest", "left")
     return out.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
-                      (F.coalesce("component_id", "id") == F.col("id")).alias("kept"))
+                      F.coalesce("component_id", "id").eqNullSafe(F.col("id")).alias("kept"))
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from reelspark.llm.tokens import token_ids
 from reelspark.session import ensure_checkpoint_dir
 from reelspark.sources.tables import read_table
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 
 def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str, end_id: int = 2) -> DataFrame:
@@ -32,18 +32,20 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str, end_id: int
 
     Only the first piece may be shorter. A null text counts as empty and gives the end id alone.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = np.array([*token_ids(tokenizer_dir, text), end_id], dtype="<u4")
                 first = len(ids) % capacity or capacity
                 ends = [0, *range(first, len(ids) + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes()))
                          for k, (a, b) in enumerate(zip(ends, ends[1:]))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = list(zip(*rows)) or [()] * len(PIECE)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=PIECE)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECE_SCHEMA)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, ", ".join(f"{c} long" for c in PIECE))
+    return pieces.withColumn("piece", F.col("piece").cast("int"))
 
 
 # --- the search over counts -------------------------------------------------------------
@@ -140,7 +142,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to each piece; ``pieces`` is read twice, so pass a checkpoint.
 
     Pieces of one length are numbered in cells of about the square root of their number, so a
-    length that most pieces share is numbered by many tasks.
+    length that most pieces share is numbered by many tasks. Only equal pieces tie in that order,
+    so a task that runs again gives the same places.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -156,11 +159,11 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     plan = spark.createDataFrame(places, "length long, first long, past long, sequence long, offset long")
     cells = spark.createDataFrame([(s, math.ceil(math.sqrt(n))) for s, n in counts.items()], "length long, cells long")
     dealt = (pieces.join(F.broadcast(cells), "length")
-             .withColumn("cell", F.pmod(F.xxhash64("doc_id", "piece"), F.col("cells"))))
+             .withColumn("cell", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.col("cells"))))
     before = Window.partitionBy("length").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy("length", "cell").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"))
-    within = Window.partitionBy("length", "cell").orderBy("doc_id", "piece")
+    within = Window.partitionBy("length", "cell").orderBy("doc_id", "piece", "start", "ids_crc32")
     numbered = (dealt.withColumn("k", F.row_number().over(within) - 1).join(starts, ["length", "cell"])
                 .withColumn("number", F.col("before") + F.col("k")))
     place = F.broadcast(plan.withColumnRenamed("length", "_length"))

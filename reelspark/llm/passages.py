@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +194,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUCKET))
-    sent = texts.where(F.octet_length("text") >= WINDOW).mapInPandas(_cut(buckets), STRETCHES)
+    sent = texts.where(F.col("id").isNotNull() & (F.octet_length("text") >= WINDOW)).mapInPandas(_cut(buckets), STRETCHES)
     return sent.groupBy("bucket").applyInPandas(_compare, MARKS)
 
 
@@ -201,17 +202,18 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Id, n_bytes, n_removed, n_spans and the remaining bytes (``kept``) of every document.
 
     A string counts as repeated if it also starts in a document with a smaller id, or earlier in
-    the same one, in the texts as they came in. Ids must be unique. A null text counts as empty.
+    the same one, in the texts as they came in. Ids must be unique. A null text counts as empty;
+    a row without an id keeps its whole text.
     """
     spans = repeated_spans(docs, id_col, text_col).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("s"))
     spans = spans.select("id", F.col("s.start").alias("starts"), F.col("s.end").alias("ends"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("text"))
 
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, starts, ends in zip(batch["id"], batch["text"], batch["starts"], batch["ends"]):
+            for text, starts, ends in zip(*[batch[c].to_pylist() for c in ("text", "starts", "ends")]):
                 kept, at, spans = [], 0, 0
                 for start, end in zip(*([], []) if starts is None else (starts, ends)):
                     if start > at or not spans:
@@ -219,10 +221,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         spans += 1
                     at = max(at, end)
                 left = b"".join([*kept, text[at:]])
-                rows.append((doc_id, len(text), len(text) - len(left), spans, left))
-            yield pd.DataFrame(rows, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
+                rows.append((len(text), len(text) - len(left), spans, left))
+            *numbers, kept = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([batch["id"], *[pa.array(n, pa.int64()) for n in numbers], pa.array(kept, pa.binary())],
+                                             names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    out = texts.join(spans, "id", "left").mapInPandas(
+    out = texts.join(spans, "id", "left").mapInArrow(
         remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumnRenamed("id", id_col)
 

@@ -118,6 +118,18 @@ def test_near_copies_equal_all_pairs(spark, docs, no_docs):
     assert near_copies.near_copies(no_docs).count() == 0
 
 
+def test_rows_without_an_id_stand_alone_and_leave_large_ids_exact(spark):
+    big, text = 2**60 + 1, prose(9, 60)
+    rows = [(big, text), (None, text), (big + 2, text + " x"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    copies = {(r["doc_id"], r["component_id"], r["kept"]) for r in near_copies.near_copies(table).collect()}
+    assert copies == {(big, big, True), (big + 2, big, False), (None, None, True)}
+    left = Counter((r["doc_id"], r["n_removed"], r["kept"]) for r in passages.without_repeats(table).collect())
+    assert left == Counter([(big, 0, text.encode()), (None, 0, text.encode()), (big + 2, len(text), b" x"), (None, 0, b"")])
+    packed = packing.pack_documents(table, 1024, os.environ["TOKENIZER_DIR"])
+    assert Counter(r["doc_id"] for r in packed.collect()) == Counter([big, None, big + 2, None])
+
+
 def test_cells_of_two_blocks_link_across_them():
     sets = [np.arange(10, dtype=np.uint64) + shift for shift in (0, 1, 50, 51)]
     assert near_copies.cell_links([1, 2, 3, 4], sets, [True, False, True, False], False) == [(1, 2), (3, 4)]
