@@ -83,3 +83,22 @@ def test_neighbours_find_nearly_all(spark):
         hits += len({v for v, _ in near} & set(np.lexsort((np.arange(1500), far))[:10].tolist()))
     assert hits >= 0.9 * 10 * len(by_query)
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+def test_neighbours_are_found_beside_many_copies(spark):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(3000, 24))
+    vectors[::3] = 0.3 * draw.normal(size=24)  # a third of the rows are one vector, amid the others
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table.unionByName(table.limit(40)), F.col("vec_id") % 25 == 0, k=5).collect()
+    by_query = {}
+    for r in sorted(found, key=lambda r: (r["query_id"], r["rank"])):
+        by_query.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert set(by_query) == set(range(0, 3000, 25)) and len(found) == 5 * len(by_query)
+    assert by_query[0] == [3, 6, 9, 12, 15] and by_query[75] == [0, 3, 6, 9, 12]
+    hits = 0
+    for query in (q for q in by_query if q % 3):
+        far = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        far[query] = np.inf
+        hits += len(set(by_query[query]) & set(np.lexsort((np.arange(3000), far))[:5].tolist()))
+    assert hits >= 0.9 * 5 * 80
