@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.llm.joins import join_side
-from reelspark.llm.text import let
+from reelspark.llm.text import let, words
 from reelspark.session import ensure_checkpoint_dir
 from reelspark.sources.tables import read_table
 
@@ -89,20 +89,37 @@ def _term(word: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    """The distinct terms of a text that hold a letter and no digit."""
+    """The distinct terms of a text that hold a letter; mail addresses are entities, not terms."""
     terms = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), _term)
-    return F.array_distinct(F.filter(terms, lambda t: t.rlike(r"^[^\p{N}]*\p{L}[^\p{N}]*\z")))
+    address = r"^[a-z0-9._%+-]++@[a-z0-9-]+(?:\.[a-z0-9-]+)+\z"
+    return F.array_distinct(F.filter(terms, lambda t: t.rlike(r"\p{L}") & ~(F.contains(t, F.lit("@")) & t.rlike(address))))
+
+
+def _gist(text: Column, spans: Column) -> Column:
+    """A hash that near copies of a text mostly share and other texts do not.
+
+    It is the least hash of three words in a row, without the lines that hold an entity: those
+    are alike wherever the entity signs. A text with nothing else is hashed as a whole.
+    """
+    def least(w: Column) -> Column:
+        starts = F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0)))
+        return F.array_min(F.transform(starts, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))))
+
+    other = F.filter(F.split(text, "\n"), lambda line: ~F.exists(spans, lambda s: F.contains(line, s["value"])))
+    return F.coalesce(let(words(F.array_join(other, "\n")), least), F.xxhash64(text))
 
 
 def entity_mentions(found: DataFrame) -> DataFrame:
     """Id, entity, the terms that share a line with it, and its place, for every protected entity.
 
-    The place is a hash of the words next to the entity. ``found`` holds id, text and spans.
+    The place is a hash of the words next to the entity and of what the rest of the text says, so
+    a signature counts in every letter, but not in every copy of one. ``found`` holds id, text and spans.
     """
     before = F.substring_index(F.expr("left(text, s.start)"), "\n", -1)
     after = F.substring_index(F.expr("substring(text, s.end + 1)"), "\n", 1)
-    around = F.xxhash64(F.regexp_extract(before, rf"({WORD})[\x20\t]*\z", 1), F.regexp_extract(after, WORD, 0))
-    return (found.where(F.size("spans") > 0).select("id", "text", F.explode("spans").alias("s"))
+    around = F.xxhash64(F.regexp_extract(before, rf"({WORD})[\x20\t]*\z", 1), F.regexp_extract(after, WORD, 0), "gist")
+    return (found.where(F.size("spans") > 0)
+            .select("id", "text", _gist(F.col("text"), F.col("spans")).alias("gist"), F.explode("spans").alias("s"))
             .select("id", F.lower("s.value").alias("entity"), around.alias("place"),
                     _terms(F.concat(before, F.lit(" "), after)).alias("terms")))
 

@@ -188,6 +188,19 @@ def test_terms_that_reveal_an_entity_are_marked(spark):
     assert texts[10] == "Quxley of the same [EMAIL] of a"
 
 
+def test_names_in_signatures_are_marked_but_not_those_in_near_copies(spark):
+    # made up: names, user names and addresses for the test
+    letters = [(i, f"{prose(50 + i, 60)}\nBest regards,\nZorblat zorb77 z1@q.example") for i in range(5)]
+    words = prose(70, 300).split(" ")
+    copies = [(10 + i, " ".join(words[:40 * i] + ["changed"] + words[40 * i + 1:]) + "\nQuxley y@q.example") for i in range(5)]
+    notes = [(20 + i, f"{prose(90 + i, 3)} Plimsy p@q.example") for i in range(4)]
+    table = spark.createDataFrame(letters + copies + notes, "doc_id long, text string")
+    last = {r["doc_id"]: r["text"].split("\n")[-1] for r in privacy.without_personal_data(table).collect()}
+    assert {last[i] for i in range(5)} == {"[TERM] [TERM] [EMAIL]"}
+    assert {last[10 + i] for i in range(5)} == {"Quxley [EMAIL]"}
+    assert all(last[20 + i].endswith(" [TERM] [EMAIL]") for i in range(4))
+
+
 def test_packing_places_every_piece(spark, docs, no_docs):
     folder = os.environ["TOKENIZER_DIR"]
     table = docs.unionByName(docs)  # repeated rows are packed as often as they come
