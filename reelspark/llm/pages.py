@@ -8,6 +8,7 @@ its host voted for, among those the page has.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -31,10 +32,14 @@ INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img ins kbd label
 #: Tags whose content is never part of the article.
 LEFT_OUT = set("nav header footer aside form script style noscript template iframe button select textarea svg head "
                "title object canvas menu dialog".split())
-#: Words in a class or id that mark menus, adverts, notices and reader comments.
+#: Names of a class, id or role that mark menus, adverts, notices and reader comments.
 MARKED_OUT = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
                  "consent footer header menu nav navbar navigation newsletter notice popup promo related share sharing "
                  "sidebar social sponsor sponsored subscribe disqus".split())
+#: Words that may follow such a name, as in ad-slot, and words before it that say what a page has or lacks.
+PIECES = set("area bar block box button buttons container content group inner item items links list panel posts section "
+             "slot unit widget widgets wrap wrapper".split())
+HAVING = set("has have no non not with without".split())
 #: How many paths of a host are kept, most votes first.
 HOST_PATHS = 8
 
@@ -45,13 +50,35 @@ def container_name(tag: str, attrs: list[tuple[str, str | None]]) -> str:
     return ".".join([tag, *[re.sub(r"\d+", "#", c) for c in classes]])
 
 
+def marked_out(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role names a menu, an advert or the like: as a whole or by its last part."""
+    for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split():
+        parts = re.findall("[a-z]+", name)
+        while len(parts) > 1 and parts[-1] in PIECES:
+            parts.pop()
+        if parts and parts[-1] in MARKED_OUT and HAVING.isdisjoint(parts):
+            return True
+    return False
+
+
+#: What is open before the first container: tag, path, left out, marks, articles.
+OUTSIDE = ("", "", False, (), ())
+
+
 class BlockReader(HTMLParser):
-    """Reads a page into blocks: container path, text, and how much of it stands in links."""
+    """Reads a page into blocks: container path, text, and how much of it stands in links.
+
+    Containers that are marked out by name have a number, and each block the numbers of those
+    around it, as only the whole page tells whether one of them holds the article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, str, int]] = []
-        self.open: list[tuple[str, str, bool]] = []  # tag, path, left out
+        self.marks: list[tuple[int, ...]] = []  # per block
+        self.articles: dict[int, tuple[tuple[int, ...], int]] = {}  # marks around each article or main, and its text
+        self.open: list[tuple[str, str, bool, tuple[int, ...], tuple[int, ...]]] = []  # tag, path, left out, marks, articles
+        self.numbers = itertools.count()
         self.text: list[str] = []
         self.linked = 0
         self.in_link = False
@@ -59,8 +86,14 @@ class BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
-            if text and not (self.open and self.open[-1][2]):
-                self.blocks.append((self.open[-1][1] if self.open else "", text, self.linked))
+            _, path, out, marks, articles = self.open[-1] if self.open else OUTSIDE
+            if text and not out:
+                self.blocks.append((path, text, self.linked))
+                self.marks.append(marks)
+                for number in articles:
+                    around, size = self.articles[number]
+                    if around == marks:
+                        self.articles[number] = around, size + len(text) - self.linked
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -71,11 +104,13 @@ class BlockReader(HTMLParser):
             return
         self.end_block()
         if tag in CONTAINERS or tag in LEFT_OUT:
-            _, above, out = self.open[-1] if self.open else ("", "", False)
-            named = re.findall(r"[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-            out = out or tag in LEFT_OUT or (tag not in ("html", "body", "article", "main")
-                                             and not MARKED_OUT.isdisjoint(named))
-            self.open.append((tag, f"{above}>{container_name(tag, attrs)}", out))
+            _, above, out, marks, articles = self.open[-1] if self.open else OUTSIDE
+            if tag in ("article", "main"):
+                articles = (*articles, next(self.numbers))
+                self.articles[articles[-1]] = marks, 0
+            elif tag not in ("html", "body") and marked_out(attrs):
+                marks = (*marks, next(self.numbers))
+            self.open.append((tag, f"{above}>{container_name(tag, attrs)}", out or tag in LEFT_OUT, marks, articles))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -86,7 +121,7 @@ class BlockReader(HTMLParser):
             self.in_link &= tag != "a"
             return
         self.end_block()
-        if any(t == tag for t, _, _ in self.open):
+        if any(x[0] == tag for x in self.open):
             while self.open.pop()[0] != tag:
                 pass
 
@@ -95,6 +130,16 @@ class BlockReader(HTMLParser):
         if self.in_link:
             self.linked += len(data)
 
+    def article_blocks(self) -> list[tuple[str, str, int]]:
+        """The blocks outside marked containers, except that one around the page's article does not count.
+
+        That is the longest article or main, if the page says less outside marked containers.
+        """
+        around, size = max(self.articles.values(), key=lambda x: x[1], default=((), 0))
+        outside = sum(len(text) - linked for (_, text, linked), marks in zip(self.blocks, self.marks) if not marks)
+        kept = set(around) if size > outside else set()
+        return [block for block, marks in zip(self.blocks, self.marks) if kept.issuperset(marks)]
+
 
 def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
     """The blocks of a page outside menus, adverts and the like, in page order."""
@@ -102,7 +147,7 @@ def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return reader.article_blocks()
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> str | None:

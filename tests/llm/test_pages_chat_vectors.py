@@ -61,6 +61,15 @@ def test_page_text_follows_the_host(spark):
     assert pages.extract_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("around", ["content no-sidebar", "has-header", "with-left-nav", "social-science", "site-header", "menu"])
+def test_names_around_an_article_do_not_drop_it(around):
+    body = "<p>What the article says, at some length.</p><div class='ad-slot'>Buy</div><div id='related-posts'>More</div>"
+    page = f"<body><div class='{around}'><article>{body}</article><div class=comments><article>Nice</article></div></div><p>(c)</p>"
+    assert pages.container_text(pages.read_blocks(page), []) == "What the article says, at some length."
+    if around not in ("site-header", "menu"):
+        assert pages.container_text(pages.read_blocks(f"<div class='{around}'>{body}</div>"), []) == "What the article says, at some length."
+
+
 def test_neighbours_find_nearly_all(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(8, 16))
