@@ -3,7 +3,7 @@
 Every page scores its containers by the text that stands in them outside links, and names the
 best one by its path of tags and classes, with numbers generalised. Spark counts these votes
 per host. Each page is then read again and gives the text of the container that most pages of
-its host voted for, among those the page has.
+its host voted for, among those the page has, and the article text that stands around it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,15 @@ def marked_out(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+class Block(NamedTuple):
+    """A paragraph, heading, list item or the like."""
+
+    path: str
+    text: str
+    linked: int  # characters in links
+    title: bool  # in an h1
+
+
 #: What is open before the first container: tag, path, left out, marks, articles.
 OUTSIDE = ("", "", False, (), ())
 
@@ -74,21 +84,21 @@ class BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, int]] = []
+        self.blocks: list[Block] = []
         self.marks: list[tuple[int, ...]] = []  # per block
         self.articles: dict[int, tuple[tuple[int, ...], int]] = {}  # marks around each article or main, and its text
         self.open: list[tuple[str, str, bool, tuple[int, ...], tuple[int, ...]]] = []  # tag, path, left out, marks, articles
         self.numbers = itertools.count()
         self.text: list[str] = []
         self.linked = 0
-        self.in_link = False
+        self.in_link = self.in_title = False
 
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             _, path, out, marks, articles = self.open[-1] if self.open else OUTSIDE
             if text and not out:
-                self.blocks.append((path, text, self.linked))
+                self.blocks.append(Block(path, text, self.linked, self.in_title))
                 self.marks.append(marks)
                 for number in articles:
                     around, size = self.articles[number]
@@ -103,6 +113,7 @@ class BlockReader(HTMLParser):
                 self.text.append(" ")
             return
         self.end_block()
+        self.in_title = tag == "h1"
         if tag in CONTAINERS or tag in LEFT_OUT:
             _, above, out, marks, articles = self.open[-1] if self.open else OUTSIDE
             if tag in ("article", "main"):
@@ -121,6 +132,7 @@ class BlockReader(HTMLParser):
             self.in_link &= tag != "a"
             return
         self.end_block()
+        self.in_title = False
         if any(x[0] == tag for x in self.open):
             while self.open.pop()[0] != tag:
                 pass
@@ -130,18 +142,18 @@ class BlockReader(HTMLParser):
         if self.in_link:
             self.linked += len(data)
 
-    def article_blocks(self) -> list[tuple[str, str, int]]:
+    def article_blocks(self) -> list[Block]:
         """The blocks outside marked containers, except that one around the page's article does not count.
 
         That is the longest article or main, if the page says less outside marked containers.
         """
         around, size = max(self.articles.values(), key=lambda x: x[1], default=((), 0))
-        outside = sum(len(text) - linked for (_, text, linked), marks in zip(self.blocks, self.marks) if not marks)
+        outside = sum(len(b.text) - b.linked for b, marks in zip(self.blocks, self.marks) if not marks)
         kept = set(around) if size > outside else set()
         return [block for block, marks in zip(self.blocks, self.marks) if kept.issuperset(marks)]
 
 
-def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
+def read_blocks(html: str | None) -> list[Block]:
     """The blocks of a page outside menus, adverts and the like, in page order."""
     reader = BlockReader()
     reader.feed(html or "")
@@ -150,14 +162,14 @@ def read_blocks(html: str | None) -> list[tuple[str, str, int]]:
     return reader.article_blocks()
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
+def best_container(blocks: list[Block]) -> str | None:
     """The path of the container with the highest score: text outside links less text in links.
 
     A block counts in full for its container and by half for each one further out, so the
     closest container of the article wins. ``article`` and ``main`` count double.
     """
     scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         value = len(text) - 2.0 * linked
         while path:
             scores[path] += value * (2 if path.rpartition(">")[2].split(".")[0] in ("article", "main") else 1)
@@ -165,12 +177,34 @@ def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
     return max(sorted(scores), key=scores.__getitem__, default=None)
 
 
-def container_text(blocks: list[tuple[str, str, int]], paths: list[str]) -> str:
-    """The blocks under the first of ``paths`` that the page has, one per line; else under its own best one."""
+def within(block: Block, path: str) -> bool:
+    return block.path == path or block.path.startswith(path + ">")
+
+
+def whole_article(blocks: list[Block], path: str) -> str:
+    """The container of the whole article of which ``path`` holds the largest part.
+
+    That is the outermost ``article`` around it, else the outermost ``main``, else itself; if no
+    h1 is in there, the next container further out that has one, short of the whole page.
+    """
+    steps = path.split(">")
+    around = [(steps[n - 1].split(".")[0], ">".join(steps[:n])) for n in range(2, len(steps) + 1)]
+    top = next((p for kind in ("article", "main") for tag, p in around if tag == kind), path)
+    titled = (p for tag, p in reversed(around) if tag not in ("html", "body") and len(p) <= len(top)
+              and any(b.title and within(b, p) for b in blocks))
+    return next(titled, top)
+
+
+def container_text(blocks: list[Block], paths: list[str]) -> str:
+    """The article at the first of ``paths`` that the page has, one block per line; else at its own best one.
+
+    Blocks elsewhere in the article belong to it unless most of their text is in links.
+    """
     for path in [*paths, best_container(blocks)]:
-        inside = [text for at, text, _ in blocks if path and (at == path or at.startswith(path + ">"))]
-        if inside:
-            return "\n".join(inside)
+        if path and any(within(b, path) for b in blocks):
+            top = whole_article(blocks, path)
+            return "\n".join(b.text for b in blocks if within(b, path)
+                             or within(b, top) and (b.title or 2 * b.linked < len(b.text)))
     return ""
 
 

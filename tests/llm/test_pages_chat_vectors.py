@@ -70,6 +70,24 @@ def test_names_around_an_article_do_not_drop_it(around):
         assert pages.container_text(pages.read_blocks(f"<div class='{around}'>{body}</div>"), []) == "What the article says, at some length."
 
 
+LONG = "A sentence that makes this part of the article much longer than the others. " * 5
+
+
+@pytest.mark.parametrize("inner", [
+    "<div><div class=intro><p>Intro</p></div><div class=text><p>{0}</p><p>{0}</p></div></div><ul><li><a href=/b>Read this too</a></li></ul>",
+    "<section><p>Intro</p><section><p>{0}</p><section><p>{0}</p></section></section></section>",
+    "<p>Intro</p><ul><li>{0}</li><li>{0}</li></ul>",
+    "<p>Intro</p><table><tr><td>{0}</td></tr><tr><td>{0}</td></tr></table>",
+    "<p>Intro</p><blockquote><p>{0}</p><p>{0}</p></blockquote>"])
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_nested_articles_are_whole(outer, inner):
+    article = "<h1><a href=/>Title</a></h1>" + inner.format(LONG) + "<p>End</p>"
+    page = f"<body><div><{outer} class=post>{article}</{outer}><div>By the side</div></div><p>Below</p></body>"
+    blocks = pages.read_blocks(page)
+    for paths in ([], [pages.best_container(blocks)]):
+        assert pages.container_text(blocks, paths).split("\n") == ["Title", "Intro", LONG.strip(), LONG.strip(), "End"]
+
+
 def test_neighbours_find_nearly_all(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(8, 16))
