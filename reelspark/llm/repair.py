@@ -185,8 +185,8 @@ def turn_codes(turns: DataFrame) -> DataFrame:
     A turn is blank, or says what an earlier turn of the same role says, or does not end in ``.``, ``!`` or ``?``.
     """
     said = F.sha2(F.concat("role", F.lit("\n"), "text"), 256)
-    rows = turns.select("conv_id", "at", said.alias("said"), F.expr("coalesce(nullif(locate(left(role, 1), 'sua'), 0), 4) - 1").alias("kind"),
-                        (~F.col("text").rlike(r"[^\x20\x09-\x0D]")).alias("blank"),
+    kind = F.expr("coalesce(nullif(locate(nullif(left(role, 1), ''), 'sua'), 0), 4) - 1")
+    rows = turns.select("conv_id", "at", said.alias("said"), kind.alias("kind"), (~F.col("text").rlike(r"[^\x20\x09-\x0D]")).alias("blank"),
                         F.col("text").rlike(r"[.!?][\x20\x09-\x0D]*\z").alias("ended"))
     # found by a count, so that a text which very many turns share is not gathered
     firsts = rows.groupBy("conv_id", "said").agg(F.min("at").alias("at")).select("conv_id", "at", F.lit(True).alias("first"))
@@ -202,7 +202,7 @@ class _Conversation:
         self.first_turn = self.last_turn = None
         self.turns = self.illegal = self.cost = self.written = self.at = 0
         self.before, self.role = None, ""
-        self.audit, self.audits, self.codes = "", [], b""
+        self.audit, self.audits, self.codes, self.row = "", [], b"", 0
 
     def segment(self, audit: str, codes: bytes) -> None:
         self.finish()
@@ -210,14 +210,18 @@ class _Conversation:
         self.audits.append(audit)
 
     def write(self, role: str, text: str) -> None:
-        self.digest.update(f"{chr(10) if self.written else ''}{role}:{text}".encode("utf-8", "surrogatepass"))
+        self.digest.update(("\n" * bool(self.written) + f"{role}:{text}").encode())
         self.written += 1
         self.role = role
 
+    def due(self) -> str:
+        """The role that may follow what is written."""
+        return "assistant" if self.role[:1] == "u" else "user"
+
     def finish(self) -> None:
         """Write the turns that are inserted before the next one."""
         while self.audit[self.at: self.at + 1] == "I":
-            self.write("assistant" if self.role[:1] == "u" else "user", "")
+            self.write(self.due(), "")
             self.cost += INSERT
             self.at += 1
 
@@ -238,7 +242,7 @@ class _Conversation:
             self.cost += DELETE
             return
         self.cost += (REROLE if edit == "R" else 0) + (CUT_SHORT if fault == TRUNCATED else 0)
-        self.write(role if edit == "K" else "assistant" if self.role[:1] == "u" else "user", text)
+        self.write(role if edit == "K" else self.due(), text)
 
     def report(self) -> tuple:
         self.finish()
@@ -284,8 +288,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     filled = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
     rows = numbered(turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), *filled), "conv_id", ["turn", "role", "text"])
     size = max(SEGMENT, math.isqrt(rows.count()))
-    codes = F.unhex(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "code"))), lambda s: F.lpad(F.hex(s["code"]), 2, "0")), ""))
-    segments = (turn_codes(rows).groupBy("conv_id", F.expr(f"at DIV {size}").alias("segment")).agg(codes.alias("codes")).checkpoint())
+    ordered = F.sort_array(F.collect_list(F.struct("at", "code")))
+    codes = F.unhex(F.array_join(F.transform(ordered, lambda s: F.lpad(F.hex(s["code"]), 2, "0")), ""))
+    segments = turn_codes(rows).groupBy("conv_id", F.expr(f"at DIV {size}").alias("segment")).agg(codes.alias("codes")).checkpoint()
     edits = segment_audits(segments).select("conv_id", (F.col("segment") * size).alias("at"), "audit", "codes")
     both = rows.unionByName(edits, allowMissingColumns=True)
     return (both.repartition("conv_id").sortWithinPartitions("conv_id", "at", F.col("audit").isNull())
