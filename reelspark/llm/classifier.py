@@ -68,12 +68,11 @@ class Model:
         return 0.999 * np.interp(raw, self.raw, self.calibrated) + 0.001 * (raw + 1) / 3
 
 
-def document_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The columns of ``docs`` but the text, and ``statistics``, an array; a null text counts as empty."""
-    kept = [c for c in docs.columns if c != text_col]
-    different = F.size(F.array_distinct(words(F.lower(text_col)))).alias("n_different")
-    counted = text_statistics(docs.select(F.struct(*kept).alias("_row"), F.col(text_col), different), text_col)
-    return counted.select("_row.*", F.array(*[F.expr(f"CAST({s} AS DOUBLE)") for s in STATISTICS.values()]).alias("statistics"))
+def document_statistics(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The id and ``statistics``, an array, of every document; a null text counts as empty."""
+    different = F.size(F.array_distinct(words(F.lower("text")))).alias("n_different")
+    counted = text_statistics(docs.select(id_col, "text", different))
+    return counted.select(id_col, F.array(*[F.expr(f"CAST({s} AS DOUBLE)") for s in STATISTICS.values()]).alias("statistics"))
 
 
 def _stacked(column: pd.Series) -> np.ndarray:
@@ -127,25 +126,23 @@ def fit(labelled: DataFrame, seed: int = 11) -> Model | None:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, learn: Column | None = None, id_col: str = "doc_id") -> DataFrame:
-    """Add ``score``, the probability that a document is good, and ``predicted`` (1 from 0.7 on).
+    """Id, ``score``, the probability that the document is good, and ``predicted`` (1 from 0.7 on), per document.
 
-    ``labels`` holds the id and ``quality`` (1 good, 0 bad, null unknown); only labelled documents for which ``learn`` holds
-    are learned from. The model sees statistics of the text alone. Null and empty texts are scored
-    like any other; repeated rows get equal scores. Without usable labels every score is 0.5.
+    ``labels`` holds the id and ``quality`` (1 good, 0 bad, null unknown); only those for which ``learn``
+    holds are learned from. The model sees statistics of the text alone, which are taken once and
+    checkpointed, so no text is shuffled. Null and empty texts are scored like any other; repeated
+    rows get equal scores. Without usable labels every score is 0.5.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    measured = document_statistics(docs, id_col).checkpoint()
     known = labels.where(F.col("quality").isNotNull() & (F.lit(True) if learn is None else learn))
-    texts = docs.select(id_col, "text").join(known.select(id_col, F.col("quality").cast("double").alias("good")), id_col)
-    model = fit(document_statistics(texts).select("statistics", "good").checkpoint())
-    others = [c for c in docs.columns if c not in ("score", "predicted")]
-    measured = document_statistics(docs.select(F.struct(*others).alias("_docs"), "text"))
+    model = fit(measured.join(known.select(id_col, F.col("quality").cast("double").alias("good")), id_col).drop(id_col).checkpoint())
     score = F.lit(0.5) if model is None else F.pandas_udf(lambda s: pd.Series(model.scores(_stacked(s))), "double")("statistics")
-    return measured.select("_docs.*", score.alias("score")).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+    return measured.select(id_col, score.alias("score")).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned without the quarter of the labels that is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_documents(docs, read_table(spark, data_dir, "labels"), ~held_out)
+    scored = score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

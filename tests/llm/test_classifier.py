@@ -22,7 +22,7 @@ def test_unseen_documents_are_told_apart(spark):
     docs = spark.createDataFrame([(i, made_up(i, i % 4 > 0), "mine", 1, 2) for i in range(800)], DOCS)
     labels = docs.select("doc_id", F.when(F.col("doc_id") % 4 > 0, 1).otherwise(0).alias("quality"))
     scored = classifier.score_documents(docs, labels, F.col("doc_id") < 600)
-    assert scored.columns == ["doc_id", "text", "statistics", "good", "score", "predicted"]
+    assert scored.columns == ["doc_id", "score", "predicted"]
     unseen = scored.where("doc_id >= 600").collect()
     assert len(unseen) == 200
     assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.7) for r in unseen)
