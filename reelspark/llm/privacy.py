@@ -21,7 +21,7 @@ from reelspark.session import ensure_checkpoint_dir
 from reelspark.sources.tables import read_table
 
 #: A match may start where a run of its first characters starts or where the last match ended.
-EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
@@ -91,7 +91,7 @@ def _term(word: Column) -> Column:
 def _terms(text: Column) -> Column:
     """The distinct terms of a text that hold a letter; mail addresses are entities, not terms."""
     terms = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), _term)
-    address = r"^[a-z0-9._%+-]++@[a-z0-9-]+(?:\.[a-z0-9-]+)+\z"
+    address = r"^[a-z0-9._%+-]++@[a-z0-9-]++(?:\.[a-z0-9-]++)++\z"
     return F.array_distinct(F.filter(terms, lambda t: t.rlike(r"\p{L}") & ~(F.contains(t, F.lit("@")) & t.rlike(address))))
 
 
@@ -187,9 +187,13 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with personal data in their texts replaced by labels; a null text stays null."""
-    found = personal_data(docs, id_col, text_col)
-    return found.withColumn(text_col, redacted(F.col(text_col), F.col("spans"))).select(*docs.columns)
+    """The documents with personal data in their texts replaced by labels; a null text stays null.
+
+    All other columns stay as they are, whatever their names.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
+    hidden = redacted(F.col("text"), F.col("spans"))
+    return personal_data(rows, "id", "text").select(*[hidden.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def _written(spans: Column) -> Column:

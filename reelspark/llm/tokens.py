@@ -30,4 +30,11 @@ def encoding(folder: str):
 
 def token_ids(folder: str, text: str | None) -> list[int]:
     """The ids of one text, without added tokens; none for a null text."""
-    return encoding(folder).encode(text, allowed_special={END_OF_TEXT}) if text else []
+    if not text:
+        return []
+    try:
+        return encoding(folder).encode(text, allowed_special={END_OF_TEXT})
+    except ValueError:  # the fast encoder gives up on very long runs of white space
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids

@@ -201,6 +201,25 @@ def test_names_in_signatures_are_marked_but_not_those_in_near_copies(spark):
     assert all(last[20 + i].endswith(" [TERM] [EMAIL]") for i in range(4))
 
 
+def test_hiding_personal_data_leaves_other_columns_alone(spark):
+    schema = "spans string, doc_id long, text string, id int, row string, _terms string"
+    # made up: an address that many documents hold
+    table = spark.createDataFrame([("kept", 1, "to a@b.example", 7, "r", "t"), (None, 2, None, None, None, None)], schema)
+    assert [tuple(r) for r in sorted(privacy.without_personal_data(table).collect(), key=lambda r: r["doc_id"])] == [
+        ("kept", 1, "to [EMAIL]", 7, "r", "t"), (None, 2, None, None, None, None)]
+
+
+def test_endless_addresses_and_runs_of_white_space(spark):
+    # made up: an address of 200,000 parts, and texts of spaces and line breaks only
+    parts = [("a@b", ".c", 200_000), ("x", " ", 1_000_000), ("", "\n", 1_000_000)]
+    table = (spark.createDataFrame([(i, *p) for i, p in enumerate(parts)], "doc_id long, start string, part string, n int")
+             .select("doc_id", F.expr("concat(start, repeat(part, n))").alias("text")))
+    spans = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"]] for r in privacy.personal_data(table).collect()}
+    assert spans[0] == [(0, 400_003)] and not spans[1] and not spans[2]
+    packed = packing.pack_documents(table.where("doc_id in (1, 2)"), 1024, os.environ["TOKENIZER_DIR"])
+    assert {r[0] for r in packed.select("doc_id").distinct().collect()} == {1, 2}
+
+
 def test_packing_places_every_piece(spark, docs, no_docs):
     folder = os.environ["TOKENIZER_DIR"]
     table = docs.unionByName(docs)  # repeated rows are packed as often as they come
