@@ -2,8 +2,8 @@
 
 - Singleton: at most two rows are fetched to prove the side holds exactly one; the value
   then enters the plan as a literal.
-- Iterable: the side stays a DataFrame. Its number of values is checked, then it is broadcast
-  and tested against every row (a nested-loop join whose cost is rows x values).
+- Iterable: a list of keywords. A short one is broadcast and tested term by term, which Spark compiles;
+  a long one becomes an automaton that finds all terms in one pass (see ``keywords``).
 - Dictionary: a DataFrame checked for repeated keys inside the plan (a repeated key fails
   the job rather than multiplying rows), joined on the key. Spark picks a broadcast hash
   join when the dictionary is below ``spark.sql.autoBroadcastJoinThreshold`` and a
@@ -15,8 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest keyword list that is broadcast (some tens of megabytes).
-MAX_TERMS = 1_000_000
+from reelspark.operators import keywords
+
+# Up to so many terms it is faster to test them one by one than to hand texts to Python.
+FEW_TERMS = 64
 
 
 class SideInputError(ValueError):
@@ -46,12 +48,8 @@ def distinct_terms(side: DataFrame, term_col: str = "term") -> DataFrame:
     return side.select(F.col(term_col).alias("term")).where(F.col("term").isNotNull()).distinct()
 
 
-def _broadcast_terms(side: DataFrame, term_col: str) -> DataFrame:
-    """The distinct terms, marked for broadcast once their number is known to be bounded."""
-    terms = distinct_terms(side, term_col)
-    if terms.limit(MAX_TERMS + 1).count() > MAX_TERMS:
-        raise SideInputError(f"a keyword list may hold {MAX_TERMS} distinct terms at most; split it and union the results")
-    return F.broadcast(terms)
+def _is_short(terms: DataFrame) -> bool:
+    return terms.limit(FEW_TERMS + 1).count() <= FEW_TERMS
 
 
 def contains_pairs(df: DataFrame, lc: Column, side: DataFrame, keep: list[str], term_col: str = "term") -> DataFrame:
@@ -59,8 +57,11 @@ def contains_pairs(df: DataFrame, lc: Column, side: DataFrame, keep: list[str],
 
     ``lc`` is the (already lower-cased) text expression. Works for batches and streams alike.
     """
+    terms = distinct_terms(side, term_col)
     base = df.select(*keep, lc.alias("_lc")).where(F.col("_lc").isNotNull())
-    return base.join(_broadcast_terms(side, term_col), F.col("_lc").contains(F.col("term")), "inner").select(*keep, "term")
+    if _is_short(terms):
+        return base.join(F.broadcast(terms), F.col("_lc").contains(F.col("term")), "inner").select(*keep, "term")
+    return base.select(*keep, F.explode(keywords.terms_in(F.col("_lc"), terms)).alias("term"))
 
 
 def contains_semi_join(df: DataFrame, text_col: str, side: DataFrame, term_col: str = "term") -> DataFrame:
@@ -69,17 +70,23 @@ def contains_semi_join(df: DataFrame, text_col: str, side: DataFrame, term_col:
     Side terms are used as stored: one with a capital never matches, spaces count, and
     the empty term matches every non-null text. Works for batches and streams alike.
     """
+    terms = distinct_terms(side, term_col)
+    if not _is_short(terms):
+        return df.where(keywords.has_term(F.lower(F.col(text_col)), terms))
     with_lc = df.withColumn("_lc", F.lower(F.col(text_col)))
-    return with_lc.join(_broadcast_terms(side, term_col), F.col("_lc").contains(F.col("term")), "left_semi").drop("_lc")
+    return with_lc.join(F.broadcast(terms), F.col("_lc").contains(F.col("term")), "left_semi").drop("_lc")
 
 
 def contained_terms(df: DataFrame, text_col: str, side: DataFrame, out: str = "terms", term_col: str = "term") -> DataFrame:
     """Add an array of the distinct side terms that the lower-cased text contains,
     sorted by code point; [] when none matches or the text is null."""
+    terms, none = distinct_terms(side, term_col), F.array().cast("array<string>")
+    if not _is_short(terms):
+        return df.withColumn(out, F.coalesce(keywords.terms_in(F.lower(F.col(text_col)), terms), none))
     # packed into one sorted array that is evaluated once
-    packed = _broadcast_terms(side, term_col).agg(F.sort_array(F.collect_list("term"))).scalar()
+    packed = terms.agg(F.sort_array(F.collect_list("term"))).scalar()
     return (df.withColumn("_lc", F.lower(F.col(text_col))).withColumn("_terms", packed)
-            .withColumn(out, F.when(F.col("_lc").isNull(), F.array().cast("array<string>"))
+            .withColumn(out, F.when(F.col("_lc").isNull(), none)
                         .otherwise(F.filter(F.col("_terms"), lambda t: F.col("_lc").contains(t))))
             .drop("_lc", "_terms"))
 

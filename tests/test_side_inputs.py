@@ -49,11 +49,20 @@ def test_empty_term_matches_every_text(spark, texts):
     side = spark.createDataFrame([("",), ("zzz",)], "term string")
     assert SI.contains_semi_join(texts, "text", side).count() == 7
 
-def test_a_list_beyond_the_bound_is_an_error(spark, texts, monkeypatch):
-    monkeypatch.setattr(SI, "MAX_TERMS", 1)
-    side = spark.createDataFrame([("a",), ("b",)], "term string")
-    with pytest.raises(SI.SideInputError):
-        SI.contains_semi_join(texts, "text", side)
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_a_long_list_in_several_passes_gives_the_rows_of_a_short_one(spark, texts, monkeypatch, empty):
+    side = spark.createDataFrame([(t,) for t in TERMS + ["zo", "o", "oë"] + [""] * empty], "term string")
+
+    def found():
+        pairs = SI.contains_pairs(texts, F.lower("text"), side, keep=["id"])
+        listed = SI.contained_terms(texts, "text", side)
+        return [sorted(map(str, t.collect())) for t in (pairs, SI.contains_semi_join(texts, "text", side), listed)]
+
+    short = found()
+    monkeypatch.setattr(SI, "FEW_TERMS", 1)
+    monkeypatch.setattr(SI.keywords, "TERMS_AT_ONCE", 4)
+    assert found() == short
 
 
 def test_dictionary_lookup_default_and_repeated_key(spark):
