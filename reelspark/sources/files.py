@@ -2,17 +2,23 @@
 
 Files are read with Spark's ``binaryFile`` source: one row per file with its exact
 bytes, so line numbers within a file, byte-order marks and carriage returns are under
-our control. Decoding and line splitting are Spark expressions, not Python.
+our control. Large files are read in splits, so that several tasks share one, and their
+lines are numbered by counting those of each split. Decoding and line splitting are Spark
+expressions, not Python.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import strip_one_trailing_cr
+from reelspark.session import new_run_dir
+
+#: Files of more bytes are read in splits when their lines are numbered.
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
 def _glob_depth(glob: str) -> int:
@@ -45,13 +51,18 @@ def _relative(path: Column, depth: int) -> Column:
     return F.array_join(F.slice(F.split(path, "/"), -depth, depth), "/")
 
 
-def _empty_files(spark: SparkSession, root: str, glob: str) -> list[tuple[str, datetime]]:
-    """Path and modification time of the matching files without content, from one listing."""
+def _listed(spark: SparkSession, root: str, glob: str) -> list:
+    """The file system's entries for the matching files, from one listing."""
     sc = spark.sparkContext
     pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{glob.lstrip('/')}")
     listed = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return [f for f in listed if f.isFile()]
+
+
+def _empty_files(spark: SparkSession, root: str, glob: str) -> list[tuple[str, datetime]]:
+    """Path and modification time of the matching files without content."""
     return [(f.getPath().toString(), datetime.fromtimestamp(f.getModificationTime() / 1000, tz=timezone.utc))
-            for f in listed if f.getLen() == 0 and f.isFile()]
+            for f in _listed(spark, root, glob) if f.getLen() == 0]
 
 
 def decode_utf8(content: str | Column) -> Column:
@@ -85,11 +96,41 @@ def explode_lines(files: DataFrame, content_col: str = "content", keep: tuple[st
                            strip_one_trailing_cr("_raw").alias("line"))
 
 
-def read_text_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    """Lines of every file matching the glob: path, line_no, line. Empty files have none."""
-    files = _binary_files(spark, root, glob).select(
-        _relative(F.col("path"), _glob_depth(glob)).alias("path"), "content")
-    return explode_lines(files)
+def read_text_lines(spark: SparkSession, root: str, glob: str, whole: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Lines of every file matching the glob: path, line_no, line. Empty files have none.
+
+    Files of more than ``whole`` bytes are read in splits by several tasks; their lines are stored
+    once in the shared folder, so that a count and its use cannot see different splits.
+    """
+    depth = _glob_depth(glob)
+    files = _binary_files(spark, root, glob)
+    if not any(f.getLen() > whole for f in _listed(spark, root, glob)):
+        return explode_lines(files.select(_relative(F.col("path"), depth).alias("path"), "content"))
+    small = explode_lines(files.where(F.col("length") <= whole).select(_relative(F.col("path"), depth).alias("path"), "content"))
+    return small.unionByName(_lines_of_large_files(spark, root, glob, whole))
+
+
+def _lines_of_large_files(spark: SparkSession, root: str, glob: str, whole: int) -> DataFrame:
+    file = F.col("_metadata")
+    # the path is written as a URL, in which a plus sign stands for itself
+    path = F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B")))
+    stored = new_run_dir(spark, "numbered-lines")
+    (read_text(spark, f"{root.rstrip('/')}/{glob.lstrip('/')}").where(file["file_size"] > whole)
+     .select(_relative(path, _glob_depth(glob)).alias("path"), file["file_size"].alias("size"), file["file_block_start"].alias("split"),
+             F.monotonically_increasing_id().alias("row"), F.octet_length("value").alias("bytes"), F.col("value").cast("binary").alias("value"))
+     .write.parquet(stored))
+    lines = spark.read.parquet(stored)
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy("path", "size", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"),
+                                                         F.sum(F.col("bytes") + 1).alias("read"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+              # Spark leaves out a byte-order mark: the file then has three bytes more than its lines and their breaks
+              .withColumn("marked", F.col("size") - F.sum("read").over(Window.partitionBy("path")) >= 2))
+    # one row for each split of a large file, so there are fewer than bytes of text over ``whole``, twice
+    numbered = lines.join(F.broadcast(splits.select("path", "split", "first", "before", "marked")), ["path", "split"])
+    numbered = numbered.withColumn("line_no", F.col("row") - F.col("first") + F.col("before") + 1)
+    text = F.when(F.col("marked") & (F.col("line_no") == 1), F.concat(F.lit("\ufeff"), decode_utf8("value"))).otherwise(decode_utf8("value"))
+    return numbered.select("path", "line_no", text.alias("line")).select("path", "line_no", strip_one_trailing_cr("line").alias("line"))
 
 
 def write_text_lines(df: DataFrame, text_col: str, path: str, shards: int) -> None:

@@ -82,3 +82,23 @@ def test_awkward_and_empty_file_names_are_read(spark, scratch):
             f.write(content)
     got = {r["path"]: bytes(r["content"]) for r in io_files.read_files(spark, scratch, "*/*.txt").collect()}
     assert got == {f"show/{name}": content for name, content in names.items()}
+
+
+def test_large_files_read_in_splits_keep_their_line_numbers(spark, root):
+    folder = os.path.join(root, "transcripts/a b+c%20d")
+    os.makedirs(folder)
+    texts = {"long.txt": b"\n".join(b"line %d caf\xe9\r" % i if i % 7 else b"" for i in range(5000)) + b"\n",
+             "marked.txt": b"\xef\xbb\xbf" + b"x\n" * 900, "open.txt": b"\xef\xbb\xbf" + b"y\n" * 900 + b"last"}
+    for name, content in texts.items():
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(content)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = [io_files.read_text_lines(spark, root, "transcripts/*/*.txt", whole).collect() for whole in (10, 1 << 30)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(got[0]) == sorted(got[1])
+    for name, content in texts.items():
+        lines = sorted((r.line_no, r.line) for r in got[0] if r.path == f"transcripts/a b+c%20d/{name}")
+        assert lines == list(enumerate(python_lines(content), 1))
