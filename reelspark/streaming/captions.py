@@ -5,18 +5,19 @@ spoken, and a copy of a line weeks after the first. No row is dropped for being
 keeps its progress in a checkpoint folder, so a stopped job resumes where it left off, and a
 replayed micro-batch replaces what it wrote before:
 
-- counts are additive, so each micro-batch writes its own counts to ``batch=<id>`` and reading
-  the table adds them up (``read_totals``); no state is kept;
-- lines are written by the day they were received and by batch. Copies of a line are equal in
-  every column, so a new batch is compared only with lines written for the days it holds.
+- the ids of lines seen so far are the stream's state, so a copy is known however late it comes;
+- counts are additive: each micro-batch writes its own to ``batch=<id>``, every twentieth also
+  merges what came before into ``upto=<id>``, and reading the table adds up what is left.
+
+On large feeds keep the state in RocksDB (see ``reelspark.session.recommended_conf``).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -30,6 +31,8 @@ from reelspark.sources.tables import CAPTION_COLUMNS, read_table, watch_list
 WINDOW_SECONDS = 30
 #: Bytes of files a run over a data folder takes at once.
 BATCH_BYTES = 1 << 30
+#: After how many micro-batches their counts are merged.
+MERGE_EVERY = 20
 
 
 def caption_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -52,37 +55,38 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # --- tables written batch by batch ---------------------------------------------------------
 
-def write_counts(counts: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's counts to its own folder, replacing it if the batch is replayed."""
-    counts.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
+def _complete_parts(spark: SparkSession, path: str, last: float) -> list[str]:
+    """The folders that hold all counts up to batch ``last``: the newest merged one and the batches after it.
 
-def read_totals(spark: SparkSession, path: str, keys: list[str], count: str) -> DataFrame:
-    """The counts of all micro-batches, added up per key."""
-    return spark.read.parquet(path).groupBy(*keys).agg(F.sum(count).alias(count))
+    A folder counts only once Spark has marked it as complete.
+    """
+    jvm, configuration = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    marks = jvm.org.apache.hadoop.fs.Path(f"{path}/*=*/_SUCCESS")
+    names = [f.getPath().getParent().getName() for f in marks.getFileSystem(configuration).globStatus(marks) or []]
+    found = {kind: sorted(int(n.split("=")[1]) for n in names if n.startswith(kind)) for kind in ("upto", "batch")}
+    merged = max((n for n in found["upto"] if n <= last), default=-1)
+    return ([f"{path}/upto={merged}"] if merged >= 0 else []) + [f"{path}/batch={n}" for n in found["batch"] if merged < n <= last]
 
 
-def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # nothing is written yet
-        return spark.createDataFrame([], schema)
+def write_counts(counts: DataFrame, path: str, batch_id: int, count: str) -> None:
+    """Write one micro-batch's counts to its own folder, replacing it if the batch is replayed.
 
+    Every ``MERGE_EVERY`` batches, all counts so far are also added up in one folder. It replaces the older
+    ones for readers only when it is complete, so a stop at any point neither loses nor doubles a count. Folders of batches
+    before the newest ``upto`` are no longer read and may be deleted.
+    """
+    counts.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    if (batch_id + 1) % MERGE_EVERY == 0:
+        spark, keys = counts.sparkSession, [c for c in counts.columns if c != count]
+        parts = [*_complete_parts(spark, path, batch_id - 1), f"{path}/batch={batch_id}"]
+        totals = spark.read.parquet(*parts).groupBy(*keys).agg(F.sum(count).alias(count))
+        totals.write.mode("overwrite").parquet(f"{path}/upto={batch_id}")
 
-def write_new_lines(batch: DataFrame, path: str, batch_id: int, columns: list[str]) -> DataFrame:
-    """Write the batch's lines that no other batch has written, one row each, and return them.
 
-    ``path`` is partitioned by day of receipt and batch, so only the days of this batch are
-    read, and a replay leaves out and replaces its own rows.
-    """
-    spark = batch.sparkSession
-    rows = batch.withColumn("day", F.to_date("received_at")).withColumn("batch", F.lit(batch_id).cast("long"))
-    rows = rows.select(*dict.fromkeys([*columns, "line_id", "day", "batch"])).dropDuplicates(["line_id"])
-    days = [r["day"] for r in batch.select(F.to_date("received_at").alias("day")).distinct().collect()]
-    known = _written(spark, path, rows.schema).where(F.col("day").isin(days) & (F.col("batch") != batch_id))
-    (rows.join(known.select("line_id"), "line_id", "left_anti").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
-    return _written(spark, path, rows.schema).where((F.col("batch") == batch_id) & F.col("day").isin(days))
+def read_totals(spark: SparkSession, path: str, keys: list[str], count: str) -> DataFrame:
+    """The counts of all micro-batches, added up per key."""
+    parts = _complete_parts(spark, path, math.inf) or [path]
+    return spark.read.parquet(*parts).groupBy(*keys).agg(F.sum(count).alias(count))
 
 
 def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str) -> StreamingQuery:
@@ -94,19 +98,6 @@ def _start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoin
 
 def caption_dedup(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Write each line id once to a Parquet folder, however late its copies come."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_new_lines(batch, out_dir, batch_id, CAPTION_COLUMNS)
-
-    return _start(stream, write, checkpoint_dir)
-
-
-def caption_dedup_any_age(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Write each line id once, for feeds whose batches hold copies of lines from all days.
-
-    The ids seen so far are kept as the stream's state, without texts or an age limit, so a batch
-    costs no more as the output grows. On large feeds keep the state in RocksDB (see
-    ``reelspark.session.recommended_conf``).
-    """
     return (stream.select(*CAPTION_COLUMNS).dropDuplicates(["line_id"]).writeStream.format("parquet")
             .option("path", out_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
             .trigger(availableNow=True).start())
@@ -118,7 +109,7 @@ def window_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> Strea
         counts = (batch.where(F.col("spoken_at").isNotNull())
                   .groupBy(times.fixed_window("spoken_at", WINDOW_SECONDS).alias("w")).agg(F.count(F.lit(1)).alias("lines")))
         write_counts(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines"),
-                     out_dir, batch_id)
+                     out_dir, batch_id, "lines")
 
     return _start(stream, write, checkpoint_dir)
 
@@ -132,27 +123,26 @@ def keyword_lines(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_
 
 
 def keyword_word_counts(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Word counts over the distinct lines mentioning a keyword, in ``<out_dir>/counts``."""
+    """Word counts over the distinct lines mentioning a keyword, added up by ``read_totals``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = write_new_lines(batch, f"{out_dir}/lines", batch_id, ["text"])
-        counts = lines.select(F.explode(T.ascii_words("text")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        write_counts(counts, f"{out_dir}/counts", batch_id)
+        counts = batch.select(F.explode(T.ascii_words("text")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        write_counts(counts, out_dir, batch_id, "count")
 
-    return _start(side_inputs.contains_semi_join(stream, "text", terms), write, checkpoint_dir)
+    lines = side_inputs.contains_semi_join(stream.select("line_id", "text"), "text", terms)
+    return _start(lines.dropDuplicates(["line_id"]), write, checkpoint_dir)
 
 
 def term_mentions(stream: DataFrame, terms: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Per 30-second window and term, the number of distinct lines mentioning the term, in ``<out_dir>/counts``."""
+    """Per 30-second window and term, the number of distinct lines mentioning the term, added up by ``read_totals``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = write_new_lines(batch, f"{out_dir}/lines", batch_id, ["spoken_at", "text"])
-        mentions = side_inputs.contains_pairs(lines, F.lower("text"), terms, ["spoken_at"])
+        mentions = side_inputs.contains_pairs(batch, F.lower("text"), terms, ["spoken_at"])
         counts = (mentions.groupBy(times.fixed_window("spoken_at", WINDOW_SECONDS).alias("w"), "term")
                   .agg(F.count(F.lit(1)).alias("lines")))
         write_counts(counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "term", "lines"),
-                     f"{out_dir}/counts", batch_id)
+                     out_dir, batch_id, "lines")
 
-    timed = stream.where(F.col("spoken_at").isNotNull())
-    return _start(side_inputs.contains_semi_join(timed, "text", terms), write, checkpoint_dir)
+    timed = stream.where(F.col("spoken_at").isNotNull()).select("line_id", "spoken_at", "text")
+    return _start(side_inputs.contains_semi_join(timed, "text", terms).dropDuplicates(["line_id"]), write, checkpoint_dir)
 
 
 # --- runs over a data folder ------------------------------------------------------------------
@@ -179,7 +169,7 @@ def run_caption_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed that repeats lines after weeks, writing each line id once; return the table."""
     out, cp = _dirs(spark, "stream_replay_dedup")
-    run_to_end(caption_dedup_any_age(_feed(spark, data_dir, "caption_replays"), out, cp))
+    run_to_end(caption_dedup(_feed(spark, data_dir, "caption_replays"), out, cp))
     return spark.read.parquet(out)
 
 
@@ -201,11 +191,11 @@ def run_keyword_word_counts(spark: SparkSession, data_dir: str, list_name: str =
     """Stream running word counts over distinct lines mentioning a lead; return the table."""
     out, cp = _dirs(spark, "stream_keyword_words")
     run_to_end(keyword_word_counts(_feed(spark, data_dir), watch_list(spark, data_dir, list_name), out, cp))
-    return read_totals(spark, f"{out}/counts", ["word"], "count")
+    return read_totals(spark, out, ["word"], "count")
 
 
 def run_term_mentions(spark: SparkSession, data_dir: str, list_name: str = "cast") -> DataFrame:
     """Stream per-window mention counts of the cast names; return the final table."""
     out, cp = _dirs(spark, "stream_term_mentions")
     run_to_end(term_mentions(_feed(spark, data_dir), watch_list(spark, data_dir, list_name), out, cp))
-    return read_totals(spark, f"{out}/counts", ["window_start", "window_end", "term"], "lines")
+    return read_totals(spark, out, ["window_start", "window_end", "term"], "lines")

@@ -78,7 +78,7 @@ def test_keyword_word_counts_resume(spark, feed, scratch):
     lines = batch.where(F.lower("text").contains("jockkyndskok") | F.lower("text").contains("grimnund")).select(
         "line_id", "text").distinct()
     want = lines.select(F.explode(T.ascii_words("text")).alias("word")).groupBy("word").count()
-    assert spark_rows(S.read_totals(spark, f"{out}/counts", ["word"], "count")) == spark_rows(want)
+    assert spark_rows(S.read_totals(spark, out, ["word"], "count")) == spark_rows(want)
 
 
 def test_term_mentions_resume(spark, feed, scratch):
@@ -89,7 +89,7 @@ def test_term_mentions_resume(spark, feed, scratch):
     want = (batch.crossJoin(terms).where(F.lower("text").contains(F.col("term")))
             .groupBy(F.window("spoken_at", "30 seconds").alias("w"), "term").count()
             .select("w.start", "w.end", "term", "count"))
-    assert spark_rows(S.read_totals(spark, f"{out}/counts", ["window_start", "window_end", "term"], "lines")) == spark_rows(want)
+    assert spark_rows(S.read_totals(spark, out, ["window_start", "window_end", "term"], "lines")) == spark_rows(want)
 
 
 def test_keyword_lines_resume_appends_each_row_once(spark, feed, scratch):
@@ -134,6 +134,27 @@ def test_a_table_folder_streams_like_a_single_file(spark, data_root, scratch, jo
     assert rows and rows == spark_rows(job(spark, single))
 
 
-def test_copies_of_any_age_are_dropped_after_a_restart(spark, feed, scratch):
-    out = run_twice(spark, feed, scratch, S.caption_dedup_any_age)
-    assert spark_rows(spark.read.parquet(out)) == spark_rows(feed[3].select(*S.CAPTION_COLUMNS).distinct())
+@pytest.fixture(autouse=True)
+def frequent_merges(monkeypatch):
+    """Counts are merged after every second batch, so that short streams merge too."""
+    monkeypatch.setattr(S, "MERGE_EVERY", 2)
+
+
+def test_merged_counts_survive_replays_and_stops(spark, scratch):
+    path = os.path.join(scratch, "totals")
+
+    def write(batch_id):
+        S.write_counts(spark.createDataFrame([("all", 1), (f"b{batch_id}", 5)], "word string, count long"), path, batch_id, "count")
+
+    def totals():
+        return {r["word"]: r["count"] for r in S.read_totals(spark, path, ["word"], "count").collect()}
+
+    for batch_id in [0, 1, 1, 2, 3, 3, 4]:  # a repeated number is a batch that was replayed
+        write(batch_id)
+    want = {"all": 5, **{f"b{n}": 5 for n in range(5)}}
+    assert totals() == want
+    assert len(S._complete_parts(spark, path, 4)) == 2
+    os.remove(os.path.join(path, "upto=3", "_SUCCESS"))  # as if the job had stopped while merging
+    assert totals() == want
+    write(3)
+    assert totals() == want
