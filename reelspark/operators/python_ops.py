@@ -65,6 +65,22 @@ def flat_map_python(df: DataFrame, fn: Callable, column: str, out: str, element_
     return df.select(*(keep or []), F.explode(listed).alias(out))
 
 
+def process_elements(df: DataFrame, make_element: Callable[[], Callable], columns: list[str], schema: StructType | str) -> DataFrame:
+    """Every row of ``df`` joined with the rows that a user object yields for it.
+
+    The object is made once per task and called with the values of ``columns``; it yields tuples of
+    ``schema`` and may keep what it needs between the parts of one element. An element without rows is dropped.
+    """
+    class Table:
+        def __init__(self) -> None:
+            self.element = make_element()
+
+        def eval(self, *values):
+            yield from self.element(*values)
+
+    return df.lateralJoin(F.udtf(Table, returnType=schema)(*[F.col(c).outer() for c in columns]))
+
+
 # --- batch processors -----------------------------------------------------------------
 
 class BatchProcessor:

@@ -1,5 +1,5 @@
-"""Jobs that tell how people speak in the caption feed: a clean table by day, turns, mentions
-and how far captions follow the aired script.
+"""Jobs that tell how people speak in the caption feed: a clean table by day, turns, mentions,
+words of the week, how late captions come and how far they follow the aired script.
 
 A line that the feed delivered more than once counts as one line in all of them; its copies are
 equal in every column.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelspark.functions import text as T
 from reelspark.functions import times
 from reelspark.operators import side_inputs, windows
+from reelspark.operators.aggregate import top_per_key
 from reelspark.session import new_run_dir
 from reelspark.sources.files import decode_utf8
 from reelspark.sources.tables import captions, read_table
@@ -101,3 +102,44 @@ def speaker_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return (numbered.where(F.col("speaker_id").isNotNull()).groupBy("episode_id", "turn_no", "speaker_id")
             .agg(F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"),
                  F.count(F.lit(1)).alias("lines"), F.sum("words").alias("words"), F.sum("duration_ms").alias("on_screen_ms")))
+
+
+def caption_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per show and UTC day, how long after being spoken the captions arrived: median, 95th percentile and worst.
+
+    Both percentiles are delays of real lines: the least one that half, or 95 %, of the lines do not
+    exceed. They are read off a count per delay, so a busy day is sorted, not held in memory.
+    """
+    lines = captions(spark, data_dir).where(F.col("spoken_at").isNotNull()).select("line_id", "episode_id", "spoken_at", "received_at")
+    micros = F.unix_micros("received_at") - F.unix_micros("spoken_at")
+    episodes = read_table(spark, data_dir, "episodes").select("episode_id", "show_id")
+    counts = (lines.distinct().select("episode_id", times.utc_date("spoken_at").alias("day"), F.floor(micros / 1000).alias("ms"))
+              .join(episodes, "episode_id", "left").groupBy("show_id", "day", "ms").agg(F.count(F.lit(1)).alias("n")))
+    group = Window.partitionBy("show_id", "day")
+    reached = counts.withColumns({"upto": F.sum("n").over(group.orderBy("ms")), "all": F.sum("n").over(group)})
+    return reached.groupBy("show_id", "day").agg(
+        F.sum("n").alias("lines"), F.min(F.when(F.col("upto") * 100 >= F.col("all") * 50, F.col("ms"))).alias("median_ms"),
+        F.min(F.when(F.col("upto") * 100 >= F.col("all") * 95, F.col("ms"))).alias("p95_ms"), F.max("ms").alias("max_ms"))
+
+
+def trending_words(spark: SparkSession, data_dir: str, most: int = 20) -> DataFrame:
+    """Per week, the words that far more lines contain than in all weeks before.
+
+    The score is a log-likelihood ratio: how unlikely the counts of the week and of the time before
+    would be if the word were equally common in both. Weeks start on Monday, UTC; the first has nothing to compare with.
+    """
+    lines = (captions(spark, data_dir).where(F.col("text").isNotNull() & F.col("spoken_at").isNotNull())
+             .select("line_id", F.trunc(times.utc_date("spoken_at"), "week").alias("week"), "text").distinct())
+    words = F.array_distinct(F.transform(T.ascii_words("text"), F.lower))
+    used = lines.select("week", F.explode(words).alias("word")).groupBy("week", "word").agg(F.count(F.lit(1)).alias("lines"))
+    # one row per week, so the window over all of them is small
+    earlier = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = lines.groupBy("week").agg(F.count(F.lit(1)).alias("all")).withColumn("all_before", F.sum("all").over(earlier))
+    before = Window.partitionBy("word").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    rated = (used.withColumn("lines_before", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+             .join(weeks.where("all_before > 0"), "week").where("lines / all > lines_before / all_before"))
+    expected = "(lines + lines_before) / (all + all_before)"
+    score = F.expr(f"2 * (lines * ln(lines / (all * {expected})) + if(lines_before = 0, 0.0D,"
+                   f" lines_before * ln(lines_before / (all_before * {expected}))))")
+    top = top_per_key(rated.withColumn("score", score), "week", [F.col("score").desc(), F.col("word")], most)
+    return top.select("week", "rank", "word", "lines", "lines_before", "score")

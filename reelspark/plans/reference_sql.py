@@ -378,3 +378,26 @@ FROM turns
 """
 
 DISTINCT_REPLAYS = "SELECT DISTINCT * FROM caption_replays"
+
+CAPTION_DELAYS = """
+WITH lines AS (SELECT DISTINCT line_id, episode_id, CAST(spoken_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         CAST(floor((epoch_us(received_at) - epoch_us(spoken_at)) / 1000) AS BIGINT) AS ms
+       FROM caption_lines WHERE spoken_at IS NOT NULL)
+SELECT show_id, day, count(*) AS lines, quantile_disc(ms, 0.5) AS median_ms, quantile_disc(ms, 0.95) AS p95_ms, max(ms) AS max_ms
+FROM lines LEFT JOIN episodes USING (episode_id) GROUP BY show_id, day
+"""
+
+WORDS_OF_THE_WEEK = """
+WITH lines AS (SELECT DISTINCT line_id, CAST(date_trunc('week', spoken_at AT TIME ZONE 'UTC') AS DATE) AS week, text
+               FROM caption_lines WHERE text IS NOT NULL AND spoken_at IS NOT NULL),
+used AS (SELECT DISTINCT line_id, week, lower(unnest(regexp_extract_all(text, '[A-Za-z'']+'))) AS word FROM lines),
+a AS (SELECT week, word, count(*) AS a FROM used GROUP BY ALL),
+c AS (SELECT week, count(*) AS c FROM lines GROUP BY week),
+t AS (SELECT a.week, a.word, a.a, c.c, coalesce((SELECT sum(x.c) FROM c x WHERE x.week < a.week), 0)::BIGINT AS d,
+             coalesce(sum(a.a) OVER (PARTITION BY a.word ORDER BY a.week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS b
+      FROM a JOIN c USING (week)),
+s AS (SELECT *, (a + b) / (c + d) AS e FROM t WHERE d > 0 AND a / c > b / d),
+r AS (SELECT *, 2 * (a * ln(a / (c * e)) + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (d * e)) END) AS score FROM s)
+SELECT week, row_number() OVER (PARTITION BY week ORDER BY round(score, 9) DESC, word) AS rank, word, a AS lines, b AS lines_before, score
+FROM r QUALIFY rank <= 20
+"""

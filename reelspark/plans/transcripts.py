@@ -13,6 +13,8 @@ return what they read back from it.
 from __future__ import annotations
 
 import sys
+import unicodedata
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -26,7 +28,7 @@ from reelspark.functions import text as T
 from reelspark.operators import aggregate as A
 from reelspark.operators import elementwise as E
 from reelspark.operators import routing, side_inputs, windows
-from reelspark.operators.python_ops import BatchProcessor, process_batches
+from reelspark.operators.python_ops import BatchProcessor, process_batches, process_elements
 from reelspark.session import ensure_checkpoint_dir
 from reelspark.sources import files as io_files
 from reelspark.sources import io
@@ -118,6 +120,39 @@ def transcript_word_weights(spark: SparkSession, root: str, glob: str = TRANSCRI
     return counts.join(spread, "word").select("path", "word", "count", "files", weight.alias("weight"))
 
 
+class SceneReader:
+    """Reads a script from top to bottom and knows the scene and stage direction at each line.
+
+    A blank line ends a scene. A line in square brackets is a direction and holds until the next one or the
+    end of the scene. All other lines are dialogue, with the speaker in capitals before ``: ``.
+    """
+
+    SCHEMA = "line_no bigint, scene_no bigint, direction string, speaker string, text string"
+    #: Unicode's white space; ``str.strip()`` alone would also take the separators U+001C to U+001F.
+    SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+    def __call__(self, script: str) -> Iterator[tuple]:
+        scene, inside, direction = 0, False, None
+        for number, line in enumerate(script.removeprefix("\ufeff").split("\n"), start=1):
+            line = line.strip(self.SPACE)
+            if not line:
+                inside, direction = False, None
+                continue
+            scene, inside = scene + (not inside), True
+            if line[0] == "[" and line[-1] == "]":
+                direction = line[1:-1]
+                continue
+            label, colon, rest = line.partition(": ")
+            named = colon and label and all(unicodedata.category(c) == "Lu" for c in label)
+            yield number, scene, direction, label if named else None, rest if named else line
+
+
+def transcript_scenes(spark: SparkSession, root: str, glob: str = TRANSCRIPT_GLOB) -> DataFrame:
+    """Every line of dialogue with its scene, the latest stage direction there and the speaker's label."""
+    scripts = io_files.read_files(spark, root, glob).select("path", io_files.decode_utf8("content").alias("script"))
+    return process_elements(scripts, SceneReader, ["script"], SceneReader.SCHEMA).drop("script")
+
+
 # --- keyword jobs ---------------------------------------------------------------------
 
 def keyword_lines(spark: SparkSession, root: str, terms: DataFrame, out_dir: str, glob: str = TRANSCRIPT_GLOB) -> DataFrame:

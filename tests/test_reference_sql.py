@@ -71,6 +71,8 @@ PAIRS = [
     (D.speaker_mentions, Q.SPEAKER_MENTIONS),
     (D.caption_transcript_match, Q.SCRIPT_MATCH),
     (D.speaker_turns, Q.SPEAKER_TURNS),
+    (D.caption_delay_report, Q.CAPTION_DELAYS),
+    (D.trending_words, Q.WORDS_OF_THE_WEEK),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

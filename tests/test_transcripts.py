@@ -161,3 +161,15 @@ def test_word_weights(spark, root):
     got = {(r.path, r.word): (r["count"], r.files, r.weight) for r in T.transcript_word_weights(spark, root).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(want[k]) for k in want) and got["transcripts/a/e1.txt", "bob"][2] == 0
+
+
+def test_scenes_carry_the_latest_direction(spark, scratch):
+    # made up: a script with a byte-order mark, directions within and between scenes, and odd labels
+    script = "\ufeff[rain]\nANN: Hi: you\r\n  [a [b]]  \nÉLODIE: \nBo: no\n \u00a0\n\nANN:x\n[]\nANN BO: y\n[\nfoo]\x1c"
+    os.makedirs(f"{scratch}/transcripts/a")
+    with open(f"{scratch}/transcripts/a/1.txt", "wb") as out:
+        out.write(script.encode())
+    open(f"{scratch}/transcripts/a/2.txt", "wb").close()
+    got = sorted(tuple(r)[1:] for r in T.transcript_scenes(spark, scratch).collect())
+    assert got == [(2, 1, "rain", "ANN", "Hi: you"), (4, 1, "a [b]", None, "ÉLODIE:"), (5, 1, "a [b]", None, "Bo: no"),
+                   (8, 2, None, None, "ANN:x"), (10, 2, "", None, "ANN BO: y"), (11, 2, "", None, "["), (12, 2, "", None, "foo]\x1c")]
