@@ -8,9 +8,9 @@ its host voted for, among those the page has, and the article text that stands a
 
 from __future__ import annotations
 
-import itertools
+import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from reelspark.llm.joins import join_side
 from reelspark.llm.urls import with_host_and_path
-from reelspark.operators.aggregate import top_per_key
 from reelspark.session import ensure_checkpoint_dir
 from reelspark.sources.tables import read_table
 
@@ -31,7 +30,7 @@ CONTAINERS = set("html body main article section div td table tr tbody ul ol dl
 INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 #: Tags whose content is never part of the article.
-LEFT_OUT = set("nav header footer aside form script style noscript template iframe button select textarea svg head "
+LEFT_OUT = set("nav header footer aside script style noscript template iframe button select textarea svg head "
                "title object canvas menu dialog".split())
 #: Names of a class, id or role that mark menus, adverts, notices and reader comments.
 MARKED_OUT = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
@@ -41,8 +40,15 @@ MARKED_OUT = set("ad ads advert adverts advertisement banner breadcrumb breadcru
 PIECES = set("area bar block box button buttons container content group inner item items links list panel posts section "
              "slot unit widget widgets wrap wrapper".split())
 HAVING = set("has have no non not with without".split())
-#: How many paths of a host are kept, most votes first.
-HOST_PATHS = 8
+#: Words that say where on a page such a thing stands, as in site-header.
+PLACES = set("article bottom global left main page post primary reader right secondary site social story top user".split())
+
+#: Tags that may stand in a head; any other tag ends it.
+HEAD_TAGS = set("head title meta link base script style noscript template".split())
+#: Tags that end an open one of the same kind, up to the nearest of the tags given, as their end may be left out.
+ENDS_ITSELF = {"li": {"ul", "ol"}, "td": {"table"}, "tr": {"table"}, "tbody": {"table"}}
+#: How many containers around a block its text counts for; it is halved each time.
+REACH = 40
 
 
 def container_name(tag: str, attrs: list[tuple[str, str | None]]) -> str:
@@ -51,44 +57,84 @@ def container_name(tag: str, attrs: list[tuple[str, str | None]]) -> str:
     return ".".join([tag, *[re.sub(r"\d+", "#", c) for c in classes]])
 
 
-def marked_out(attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether a class, id or role names a menu, an advert or the like: as a whole or by its last part."""
+def doubt(tag: str, attrs: list[tuple[str, str | None]]) -> str:
+    """Whether a container is a ``form``, is ``named`` like a menu, an advert or the like, or only ``ends`` like one.
+
+    A name such as market-share ends like a list of buttons, but may be anything.
+    """
+    found = "form" if tag == "form" else ""
+    if tag in ("html", "body", "article", "main"):
+        return found
     for name in " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower().split():
         parts = re.findall("[a-z]+", name)
         while len(parts) > 1 and parts[-1] in PIECES:
             parts.pop()
         if parts and parts[-1] in MARKED_OUT and HAVING.isdisjoint(parts):
-            return True
-    return False
+            if all(p in MARKED_OUT or p in PIECES or p in PLACES for p in parts):
+                return "named"
+            found = found or "ends"
+    return found
+
+
+class Container(NamedTuple):
+    """A part of a page that holds blocks. ``path`` is a number for all tags and classes down to it."""
+
+    tag: str
+    path: int
+    above: int  # the container around it, -1 for none
+    left_out: bool
+    doubt: str
 
 
 class Block(NamedTuple):
     """A paragraph, heading, list item or the like."""
 
-    path: str
+    container: int
     text: str
     linked: int  # characters in links
     title: bool  # in an h1
 
 
-#: What is open before the first container: tag, path, left out, marks, articles.
-OUTSIDE = ("", "", False, (), ())
+class Page(NamedTuple):
+    """The containers of a page, each after the one around it, and its blocks in order."""
 
+    containers: list[Container]
+    blocks: list[Block]
 
-class BlockReader(HTMLParser):
-    """Reads a page into blocks: container path, text, and how much of it stands in links.
+    def around(self, container: int) -> Iterator[int]:
+        """A container and all those around it, from the inside out."""
+        while container >= 0:
+            yield container
+            container = self.containers[container].above
+
+    def below(self, wanted: list[bool]) -> list[bool]:
+        """For each container, whether it or one around it is wanted."""
+        out: list[bool] = []
+        for own, container in zip(wanted, self.containers):
+            out.append(own or container.above >= 0 and out[container.above])
+        return out
+
+    def sums(self, values: list[int]) -> list[int]:
+        """The sum of the blocks' values in each container."""
+        out = [0] * len(self.containers)
+        for block, value in zip(self.blocks, values):
+            if block.container >= 0:
+                out[block.container] += value
+        for number in reversed(range(len(out))):
+            if self.containers[number].above >= 0:
+                out[self.containers[number].above] += out[number]
+        return out
 
-    Containers that are marked out by name have a number, and each block the numbers of those
-    around it, as only the whole page tells whether one of them holds the article.
-    """
+
+class PageReader(HTMLParser):
+    """Reads a page into containers and blocks; ends of tags that HTML lets out are added."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self.marks: list[tuple[int, ...]] = []  # per block
-        self.articles: dict[int, tuple[tuple[int, ...], int]] = {}  # marks around each article or main, and its text
-        self.open: list[tuple[str, str, bool, tuple[int, ...], tuple[int, ...]]] = []  # tag, path, left out, marks, articles
-        self.numbers = itertools.count()
+        self.page = Page([], [])
+        self.open: list[int] = []
+        self.tags: Counter[str] = Counter()  # open containers by tag
+        self.names: dict[tuple, tuple[int, str]] = {}  # path and doubt of containers like one seen before
         self.text: list[str] = []
         self.linked = 0
         self.in_link = self.in_title = False
@@ -96,17 +142,27 @@ class BlockReader(HTMLParser):
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
-            _, path, out, marks, articles = self.open[-1] if self.open else OUTSIDE
-            if text and not out:
-                self.blocks.append(Block(path, text, self.linked, self.in_title))
-                self.marks.append(marks)
-                for number in articles:
-                    around, size = self.articles[number]
-                    if around == marks:
-                        self.articles[number] = around, size + len(text) - self.linked
+            at = self.open[-1] if self.open else -1
+            if text and not (at >= 0 and self.page.containers[at].left_out):
+                self.page.blocks.append(Block(at, text, self.linked, self.in_title))
         self.text, self.linked = [], 0
 
+    def close_to(self, tag: str, within: set[str] = frozenset()) -> None:
+        """End the innermost open ``tag`` and all in it, unless one of ``within`` is open inside it."""
+        if not self.tags[tag]:
+            return
+        for depth in range(len(self.open) - 1, -1, -1):
+            name = self.page.containers[self.open[depth]].tag
+            if name in within:
+                return
+            if name == tag:
+                self.tags.subtract(self.page.containers[c].tag for c in self.open[depth:])
+                del self.open[depth:]
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.close_to("head")
         if tag in INLINE:
             self.in_link |= tag == "a"
             if tag == "br":
@@ -114,18 +170,28 @@ class BlockReader(HTMLParser):
             return
         self.end_block()
         self.in_title = tag == "h1"
+        if tag in ENDS_ITSELF:
+            self.close_to(tag, ENDS_ITSELF[tag])
+        if tag == "form" and self.tags["form"]:  # forms do not nest
+            return
         if tag in CONTAINERS or tag in LEFT_OUT:
-            _, above, out, marks, articles = self.open[-1] if self.open else OUTSIDE
-            if tag in ("article", "main"):
-                articles = (*articles, next(self.numbers))
-                self.articles[articles[-1]] = marks, 0
-            elif tag not in ("html", "body") and marked_out(attrs):
-                marks = (*marks, next(self.numbers))
-            self.open.append((tag, f"{above}>{container_name(tag, attrs)}", out or tag in LEFT_OUT, marks, articles))
+            above = self.open[-1] if self.open else -1
+            outer = self.page.containers[above] if self.open else Container("", 0, -1, False, "")
+            known = (outer.path, tag, *attrs)
+            if known not in self.names:
+                name = f"{outer.path}>{container_name(tag, attrs)}".encode()
+                path = int.from_bytes(hashlib.blake2b(name, digest_size=8).digest(), "big", signed=True)
+                self.names[known] = path, doubt(tag, attrs)
+            path, doubtful = self.names[known]
+            self.open.append(len(self.page.containers))
+            self.tags[tag] += 1
+            self.page.containers.append(Container(tag, path, above, outer.left_out or tag in LEFT_OUT, doubtful))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.text.append(" ")
+        elif tag not in INLINE:
+            self.end_block()
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -133,79 +199,89 @@ class BlockReader(HTMLParser):
             return
         self.end_block()
         self.in_title = False
-        if any(x[0] == tag for x in self.open):
-            while self.open.pop()[0] != tag:
-                pass
+        self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
         if self.in_link:
             self.linked += len(data)
 
-    def article_blocks(self) -> list[Block]:
-        """The blocks outside marked containers, except that one around the page's article does not count.
 
-        That is the longest article or main, if the page says less outside marked containers.
-        """
-        around, size = max(self.articles.values(), key=lambda x: x[1], default=((), 0))
-        outside = sum(len(b.text) - b.linked for b, marks in zip(self.blocks, self.marks) if not marks)
-        kept = set(around) if size > outside else set()
-        return [block for block, marks in zip(self.blocks, self.marks) if kept.issuperset(marks)]
+def article_blocks(page: Page) -> Page:
+    """The page without the blocks in doubtful containers, unless one of those holds the article.
 
-
-def read_blocks(html: str | None) -> list[Block]:
-    """The blocks of a page outside menus, adverts and the like, in page order."""
-    reader = BlockReader()
+    It does if its longest article or main, or the form itself, says more than all text outside doubtful
+    containers. A name that only ends like that of a menu counts if most of the text there is in links.
+    """
+    plain = page.sums([len(b.text) - b.linked for b in page.blocks])
+    linked = page.sums([b.linked for b in page.blocks])
+    doubtful = [bool(c.doubt) and (c.doubt != "ends" or linked[n] > plain[n]) for n, c in enumerate(page.containers)]
+    inside = page.below(doubtful)
+    outside = sum(len(b.text) - b.linked for b in page.blocks if b.container < 0 or not inside[b.container])
+    for tags in (("article", "main"), ("form",)):
+        longest = max((n for n, c in enumerate(page.containers) if c.tag in tags), key=plain.__getitem__, default=-1)
+        if longest >= 0 and plain[longest] > outside:
+            for number in page.around(longest):
+                doubtful[number] = False
+    gone = page.below(doubtful)
+    return Page(page.containers, [b for b in page.blocks if b.container < 0 or not gone[b.container]])
+
+
+def read_page(html: str | None) -> Page:
+    """The containers of a page and its blocks outside menus, adverts and the like."""
+    reader = PageReader()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    return reader.article_blocks()
+    return article_blocks(reader.page)
 
 
-def best_container(blocks: list[Block]) -> str | None:
+def best_container(page: Page) -> int | None:
     """The path of the container with the highest score: text outside links less text in links.
 
     A block counts in full for its container and by half for each one further out, so the
-    closest container of the article wins. ``article`` and ``main`` count double.
+    closest container of the article wins. ``article`` and ``main`` count double; the outer one wins a tie.
     """
-    scores: dict[str, float] = defaultdict(float)
-    for path, text, linked, _ in blocks:
-        value = len(text) - 2.0 * linked
-        while path:
-            scores[path] += value * (2 if path.rpartition(">")[2].split(".")[0] in ("article", "main") else 1)
-            path, value = path.rpartition(">")[0], value / 2
-    return max(sorted(scores), key=scores.__getitem__, default=None)
-
-
-def within(block: Block, path: str) -> bool:
-    return block.path == path or block.path.startswith(path + ">")
+    scores: dict[int, float] = defaultdict(float)
+    depths: dict[int, int] = {}
+    for block in page.blocks:
+        value = len(block.text) - 2.0 * block.linked
+        for number, _ in zip(page.around(block.container), range(REACH)):
+            tag, path = page.containers[number][:2]
+            scores[path] += value * (2 if tag in ("article", "main") else 1)
+            depths.setdefault(path, number)
+            value /= 2
+    return max(scores, key=lambda path: (scores[path], -depths[path]), default=None)
 
 
-def whole_article(blocks: list[Block], path: str) -> str:
-    """The container of the whole article of which ``path`` holds the largest part.
+def whole_article(page: Page, path: int) -> list[bool]:
+    """For each container, whether it belongs to the whole article of which ``path`` holds the largest part.
 
     That is the outermost ``article`` around it, else the outermost ``main``, else itself; if no
     h1 is in there, the next container further out that has one, short of the whole page.
     """
-    steps = path.split(">")
-    around = [(steps[n - 1].split(".")[0], ">".join(steps[:n])) for n in range(2, len(steps) + 1)]
-    top = next((p for kind in ("article", "main") for tag, p in around if tag == kind), path)
-    titled = (p for tag, p in reversed(around) if tag not in ("html", "body") and len(p) <= len(top)
-              and any(b.title and within(b, p) for b in blocks))
-    return next(titled, top)
+    around = list(page.around(next(n for n, c in enumerate(page.containers) if c.path == path)))
+    top = next((n for kind in ("article", "main") for n in reversed(around) if page.containers[n].tag == kind), around[0])
+    titles = page.sums([b.title for b in page.blocks])
+    titled = (n for n in around[around.index(top):] if page.containers[n].tag not in ("html", "body") and titles[n])
+    found = page.containers[next(titled, top)].path
+    return page.below([c.path == found for c in page.containers])
 
 
-def container_text(blocks: list[Block], paths: list[str]) -> str:
+def container_text(page: Page, paths: list[int]) -> str:
     """The article at the first of ``paths`` that the page has, one block per line; else at its own best one.
 
-    Blocks elsewhere in the article belong to it unless most of their text is in links.
+    Elsewhere in the article, lists and tables that are mostly links are left out.
     """
-    for path in [*paths, best_container(blocks)]:
-        if path and any(within(b, path) for b in blocks):
-            top = whole_article(blocks, path)
-            return "\n".join(b.text for b in blocks if within(b, path)
-                             or within(b, top) and (b.title or 2 * b.linked < len(b.text)))
-    return ""
+    own = {page.containers[n].path for n, size in enumerate(page.sums([1] * len(page.blocks))) if size}
+    path = next((p for p in paths if p in own), None)
+    path = best_container(page) if path is None else path
+    if path is None:
+        return "\n".join(b.text for b in page.blocks)
+    core, article = page.below([c.path == path for c in page.containers]), whole_article(page, path)
+    listed = page.below([c.tag in ("ul", "ol", "dl", "table") for c in page.containers])
+    return "\n".join(b.text for b in page.blocks if b.container >= 0 and (
+        core[b.container] or article[b.container] and not (listed[b.container] and 2 * b.linked >= len(b.text))))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
@@ -218,13 +294,13 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            paths = [best_container(read_blocks(h)) for h in batch["html"]]
+            paths = pd.Series([best_container(read_page(h)) for h in batch["html"]], index=batch.index, dtype="Int64")
             yield pd.DataFrame({"host": batch["host"], "path": paths}).dropna(subset=["path"])
 
-    votes = (pages.select("host", F.col(html_col).alias("html")).mapInPandas(vote, "host string, path string")
-             .groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes")))
-    ranked = top_per_key(votes, "host", [F.col("votes").desc(), F.col("path")], HOST_PATHS)
-    winners = ranked.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("rank", "path"))).alias("w")).select(
+    votes = (pages.select("host", F.col(html_col).alias("html")).mapInPandas(vote, "host string, path long")
+             .groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes")).where("votes > 1"))
+    # a page's own vote is its own best path, so only paths that pages agree on are kept: a few per template
+    winners = votes.groupBy("host").agg(F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("order"), "path"))).alias("w")).select(
         "host", F.col("w.path").alias("_paths")).checkpoint()
 
     kept = [c for c in pages.columns if c not in (html_col, "text")]
@@ -232,7 +308,7 @@ def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [container_text(read_blocks(h), [] if p is None else list(p))
+            texts = [container_text(read_page(h), [] if p is None else list(p))
                      for h, p in zip(batch[html_col], batch["_paths"])]
             yield batch[kept].assign(text=texts)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -65,9 +66,9 @@ def test_page_text_follows_the_host(spark):
 def test_names_around_an_article_do_not_drop_it(around):
     body = "<p>What the article says, at some length.</p><div class='ad-slot'>Buy</div><div id='related-posts'>More</div>"
     page = f"<body><div class='{around}'><article>{body}</article><div class=comments><article>Nice</article></div></div><p>(c)</p>"
-    assert pages.container_text(pages.read_blocks(page), []) == "What the article says, at some length."
+    assert pages.container_text(pages.read_page(page), []) == "What the article says, at some length."
     if around not in ("site-header", "menu"):
-        assert pages.container_text(pages.read_blocks(f"<div class='{around}'>{body}</div>"), []) == "What the article says, at some length."
+        assert pages.container_text(pages.read_page(f"<div class='{around}'>{body}</div>"), []) == "What the article says, at some length."
 
 
 LONG = "A sentence that makes this part of the article much longer than the others. " * 5
@@ -83,11 +84,44 @@ LONG = "A sentence that makes this part of the article much longer than the othe
 def test_nested_articles_are_whole(outer, inner):
     article = "<h1><a href=/>Title</a></h1>" + inner.format(LONG) + "<p>End</p>"
     page = f"<body><div><{outer} class=post>{article}</{outer}><div>By the side</div></div><p>Below</p></body>"
-    blocks = pages.read_blocks(page)
+    blocks = pages.read_page(page)
     for paths in ([], [pages.best_container(blocks)]):
         assert pages.container_text(blocks, paths).split("\n") == ["Title", "Intro", LONG.strip(), LONG.strip(), "End"]
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<html><head><title>T</title><body><p>No end of the head.</p></body></html>", "No end of the head."),
+    ("<title>T</title><meta name=x><p>Neither start nor end.</p>", "Neither start nor end."),
+    ("<body><form action=/x><div>All of the page.<br>In a form.</div></form></body>", "All of the page. In a form."),
+    ("<body><article><p>One thing.</p><form>Your name <input></form></article></body>", "One thing."),
+    ("<article><p>First.</p><p><a href=/x>A paragraph that is one link.</a></p><p>Last.</p></article>",
+     "First.\nA paragraph that is one link.\nLast."),
+    ("<article><p>First.</p><section class='market-share'><p>Up.</p></section>"
+     "<div class='acme-share'><a href=/t>Tell a friend</a></div></article>", "First.\nUp."),
+    ("<div>one<hr/>two<p/>three<br/>four<script src=x/></script></div>", "one\ntwo\nthree four"),
+    ("<main><ul><li>a<li>b<ul><li>c</ul><li>d</ul><table><tr><td>e<td>f<tr><td>g</table></main>", "a\nb\nc\nd\ne\nf\ng"),
+    ("only text", "only text")])
+def test_valid_pages_of_every_kind_keep_their_text(page, text):
+    assert pages.container_text(pages.read_page(page), []) == text
+
+
+@pytest.mark.parametrize("tag", ["li", "td", "tr", "div", "form", "p"])
+def test_tags_without_end_cost_no_more_for_being_many(tag):
+    page = f"<article>{'<' + tag + '>some text '}</article>".replace("some text ", f"text <{tag}>" * 50_000)
+    start = time.perf_counter()
+    assert pages.container_text(pages.read_page(page), []).count("text") == 50_000
+    assert time.perf_counter() - start < 4
+
+
+def test_every_template_of_a_host_has_its_say(spark):
+    side = "<div class=aside><p>" + "The same long text beside every article of this site. " * 3 + "</p></div>"
+    rows = [(10 * t + k, "h", f"<body>{side if k == 2 else ''}<div class=kind{chr(97 + t)}><p>Article {t} {k}.</p></div></body>")
+            for t in range(20) for k in range(3)]
+    table = spark.createDataFrame(rows, "page_id long, host string, html string")
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(table).collect() if r["page_id"] % 10 < 2}
+    assert got == {10 * t + k: f"Article {t} {k}." for t in range(20) for k in range(2)}
+
+
 def test_neighbours_find_nearly_all(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(8, 16))
