@@ -24,6 +24,11 @@ DIGEST_SCHEMA = ("conv_id long, n_turns long, turns_sha256 string, loss_chars lo
                  "formatted_chars long")
 
 
+def unescaped(text: str) -> str:
+    """A text without the backslash that was put before each control string."""
+    return CONTROL.sub(lambda m: m[0][1:], text)
+
+
 def parse_turns(text: str) -> list[tuple[str, str, int, int]]:
     """The turns of a formatted text: role, text, and where the (escaped) text starts and ends.
 
@@ -41,7 +46,7 @@ def parse_turns(text: str) -> list[tuple[str, str, int, int]]:
         if any(not slashes for slashes, _ in CONTROL.findall(body)):
             raise ValueError(f"an unescaped control string in the turn at {at}")
         role = text[at + len(START): line_end].encode("latin-1", "backslashreplace").decode("unicode_escape")
-        turns.append((role, CONTROL.sub(lambda m: m[0][1:], body), line_end + 1, end))
+        turns.append((role, unescaped(body), line_end + 1, end))
         at = end + len(END)
     return turns
 
@@ -94,7 +99,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """One row per conversation, from parsing its formatted text and the spans under the loss mask.
 
     turns_sha256 digests role, line break, text, line break per turn; loss_sha256 digests the
-    unescaped text under the mask, loss_chars counts it; formatted_chars is the length of the
+    unescaped text between ``loss_start`` and ``loss_end``, loss_chars counts it; formatted_chars is the length of the
     text. ``formatted`` must come straight from ``format_conversations``, whose order it relies on.
     """
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,7 +111,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
         for batch in batches:
             done = []
-            for conv_id, written, masked in zip(batch["conv_id"], batch["formatted"], batch["loss_start"].notna()):
+            for conv_id, written, start, end in zip(*[batch[c] for c in ("conv_id", "formatted", "loss_start", "loss_end")]):
                 if conv_id != conv:
                     if conv is not None:
                         done.append(row())
@@ -114,9 +119,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 for role, text, _, _ in parse_turns(written):
                     turns.update(f"{role}\n{text}\n".encode())
                     counts[0] += 1
-                    if masked:
-                        loss.update(text.encode())
-                        counts[1] += len(text)
+                if pd.notna(start):
+                    masked = unescaped(written[int(start) - counts[2]: int(end) - counts[2]])
+                    loss.update(masked.encode())
+                    counts[1] += len(masked)
                 counts[2] += len(written)
             yield pd.DataFrame(done, columns=columns)
         if conv is not None:

@@ -2,8 +2,10 @@
 
 Each source gets a target number of words. Its documents are taken in whole copies as often
 as the target allows for all of them; the rest of the target is filled by a fixed-size sample.
-For that sample the documents are ranked by their random odds divided by their inclusion odds,
-and the first ones are taken until the words reach the rest of the target.
+The chance of a document to be in it grows with the square root of its length, as longer ones
+teach more context; where that reaches one, the document is certain. The documents are ranked by
+their random odds divided by their inclusion odds, and the first ones are taken until the words
+reach the rest of the target.
 
 No source is gathered: the rank is cut into about as many intervals as the square root of the
 source's documents, only the sums per interval are ordered, and only the interval in which the
@@ -58,8 +60,12 @@ def _draw(id_col: str, seed: int) -> Column:
 
 
 def _rank(id_col: str, seed: int) -> Column:
-    """Random odds over inclusion odds, mapped to 0..1 without changing the order."""
-    u, p = _draw(id_col, seed), F.col("part")
+    """Random odds over inclusion odds, mapped to 0..1 without changing the order; certain documents have 0.
+
+    ``part`` is the share of the source's words to sample, ``root`` the mean root of a document's length,
+    by words, so that the expected sample has the right size.
+    """
+    u, p = _draw(id_col, seed), F.least(F.lit(1.0), F.col("part") * F.sqrt("size") / F.col("root"))
     return u * (1 - p) / (u * (1 - p) + p * (1 - u))
 
 
@@ -70,7 +76,9 @@ def mixing_plan(sized: DataFrame, weights: DataFrame | None = None, id_col: str
     ``sized`` holds id, ``source`` and ``size`` and is read three times, so pass a checkpointed
     table. ``weights`` (source, weight) defaults to 1, 2, 3 repeating; sources it lacks get none.
     """
-    sizes = sized.groupBy("source").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("size").alias("source_size"))
+    sizes = sized.groupBy("source").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("size").alias("source_size"),
+                                         F.greatest(F.sum(F.pow("size", F.lit(1.5))) / F.greatest(F.sum("size"), F.lit(1)), F.lit(1.0))
+                                         .alias("root"))
     if weights is None:
         sizes = cyclic_weights(sizes)
     else:
@@ -82,7 +90,7 @@ def mixing_plan(sized: DataFrame, weights: DataFrame | None = None, id_col: str
             .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
             .withColumn("cells", F.ceil(F.sqrt("n_docs"))).checkpoint())
     cell = F.least(F.floor(F.col("rank") * F.col("cells")), F.col("cells") - 1)
-    ranked = (join_side(sized, plan.where("part > 0").select("source", "part", "rest", "cells"), "source", "inner")
+    ranked = (join_side(sized, plan.where("part > 0").select("source", "part", "root", "rest", "cells"), "source", "inner")
               .withColumn("rank", _rank(id_col, seed)).withColumn("cell", cell))
     through = Window.partitionBy("source").orderBy("cell")
     cells = (ranked.groupBy("source", "cell", "rest").agg(F.sum("size").alias("words"))
@@ -97,7 +105,7 @@ def mixing_plan(sized: DataFrame, weights: DataFrame | None = None, id_col: str
             .agg(F.max(F.struct("rank", F.col(id_col).alias("id"))).alias("last")))
     start = cells.join(plan.select(F.col("source").alias("_s"), "cells"), F.col("source").eqNullSafe(F.col("_s")))
     floor = start.select("source", (F.col("last_cell") / F.col("cells")).alias("floor"))
-    out = plan.select("source", "source_size", "target", "whole", "part")
+    out = plan.select("source", "source_size", "target", "whole", "part", "root")
     for extra in (floor, last):
         named = extra.withColumnRenamed("source", "_s")
         out = out.join(named, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
@@ -105,7 +113,7 @@ def mixing_plan(sized: DataFrame, weights: DataFrame | None = None, id_col: str
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", seed: int = 17) -> DataFrame:
-    """Add ``copies`` (how often the mix takes the document), ``source_size`` and ``target``.
+    """Add ``copies`` (how often the mix takes the document), ``source_size`` and ``target`` to rows with ``size``.
 
     Reruns agree, as the draw depends on the id and the seed only. Repeated rows share one fate.
     """
@@ -114,7 +122,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", seed:
                     ).otherwise(rank < F.coalesce("floor", F.lit(1.0)))
     extra = F.when((F.col("part") > 0) & inside, 1).otherwise(0)
     return (join_side(docs, plan, "source").withColumn("copies", (F.col("whole") + extra).cast("long"))
-            .drop("whole", "part", "floor", "last"))
+            .drop("whole", "part", "root", "floor", "last"))
 
 
 def sized_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -130,7 +138,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None, id_col: str
     """
     plan = mixing_plan(sized_documents(docs, id_col), weights, id_col, seed)
     row = F.struct(*docs.columns)
-    repeated = with_copies(docs.select(F.col(id_col), "source", row.alias("_row")), plan, id_col, seed)
+    repeated = with_copies(docs.select(F.col(id_col), "source", word_total(F.col("text")).alias("size"), row.alias("_row")), plan, id_col, seed)
     return repeated.where("copies > 0").select(F.explode(F.expr("array_repeat(_row, CAST(copies AS INT))")).alias("r")).select("r.*")
 
 

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,9 +116,9 @@ def _cut(buckets: int):
             # half of the key tells the stretches of a bucket apart; two that agree by chance are compared in vain
             rows.append((home[part[0]], len(part), _packed((keys[part] >> np.uint64(32)).astype(np.uint32)), _packed(docs[part]),
                          _packed(starts[part]), _packed(windows[part]), _packed(loops[part]), len(joined), _packed(joined)))
-        # repeats found here need no text
+        # repeats found here need no text, and any bucket can pass them on
         if len(repeats):
-            rows.append((int(home[repeats[0]]), len(repeats), None, _packed(docs[repeats]), _packed(starts[repeats]),
+            rows.append((int(docs[repeats[0]] % buckets), len(repeats), None, _packed(docs[repeats]), _packed(starts[repeats]),
                          _packed(windows[repeats]), None, 0, None))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in STRETCHES.split(", ")])
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.text import SPACE, let, words
+from reelspark.llm.text import let, words
 from reelspark.session import ensure_checkpoint_dir
 from reelspark.sources.tables import read_table
 
@@ -230,7 +230,7 @@ def labelled_features(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     Documents that already fail the fixed rule are left out: the learned list only judges the rest.
     """
     total = max(1, labels.count())
-    part = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_rows / total))
+    part = F.pmod(F.xxhash64(id_col), F.lit(1 << 60)) < int((1 << 60) * min(1.0, max_rows / total))
     picked = labels.where(part).select(id_col, "quality")
     # bounded by max_rows, a few hundred kilobytes, so it is sent to every task
     rows = docs.select(id_col, "text").join(F.broadcast(picked), id_col)

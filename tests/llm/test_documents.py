@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,10 +86,33 @@ def test_mix_meets_targets_and_reruns_agree(spark, docs, no_docs):
     for source, words in taken.items():
         assert target[source] <= 3 * total[source] + 1e-6
         assert abs(words - target[source]) <= 45, source
+    weights = {s: k % 3 + 1 for k, s in enumerate(sorted(total, key=lambda s: (s is None, s or "")))}
+    level = max(target[s] / weights[s] for s in total)  # of the sources that are not at their limit
+    assert all(target[s] == pytest.approx(min(3 * total[s], level * weights[s])) for s in total)
+    kept = Counter(r["doc_id"] for r in mixing.mix_documents(table).collect())
+    assert kept == {r["doc_id"]: r["copies"] for r in mixed if r["copies"]}
     assert mixing.mix_documents(docs).columns == docs.columns
     assert mixing.mix_documents(no_docs).count() == 0
 
 
+def test_longer_documents_are_likelier_to_be_sampled(spark):
+    # 300 documents each of 4 and of 100 words: a chance of 0.06 and one of 0.3
+    rows = [(i, "a " * (100 if i % 2 else 4), "x" if i < 600 else "y") for i in range(1200)]
+    weights = spark.createDataFrame([("x", 3), ("y", 17)], "source string, weight int")
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights)
+    taken = Counter(r["doc_id"] % 2 for r in mixed.where("source = 'x'").collect())
+    assert 70 < taken[1] < 110 and 5 < taken[0] < 35
+
+
+def test_repeats_that_every_chunk_holds_go_to_all_buckets():
+    texts = pd.DataFrame({"id": range(120), "text": [(prose(7, 40) + prose(1000 + i // 2, 10)).encode() for i in range(120)]})
+    homes = Counter()
+    for at in range(0, 120, 3):
+        for part in passages._cut(200)(iter([texts[at: at + 3]])):
+            homes.update(part["bucket"][part["key"].isna()])
+    assert sum(homes.values()) == 40 and max(homes.values()) == 1
+
+
 def near_groups(rows):
     sets = {}
     for i, text in rows:

@@ -31,6 +31,8 @@ def test_conversations_read_back(spark):
         assert (got[conv]["n_turns"], got[conv]["turns_sha256"]) == (len(want), digest)
         assert (got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
         assert got[conv]["formatted_chars"] == len(whole[conv])
+        moved = formatted.withColumns({c: F.col(c) + 1 for c in ("loss_start", "loss_end")})
+        assert all(r["loss_sha256"] != got[r["conv_id"]]["loss_sha256"] for r in chat.read_back(moved).collect())
     assert chat.format_turn("user", "plain") == "### user\nplain\n</turn>\n"
     assert chat.read_back(chat.format_conversations(table.limit(0))).count() == 0
 
