@@ -7,8 +7,10 @@ import glob
 import itertools
 import os
 import random
+import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from reelspark.plans import subtitles as S
@@ -47,6 +49,37 @@ def test_subtitle_files(spark, scratch):
     assert sorted(r.line_id for r in spark.read.parquet(f"{scratch}/out/set_aside").collect()) == [4, 5, 6, 7]
 
 
+def clock(ms):
+    return f"{ms // 3_600_000:02}:{ms // 60_000 % 60:02}:{ms // 1000 % 60:02},{ms % 1000:03}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_subtitle_files_of_whole_tables(spark, data_root, scratch, folder):
+    data_dir = os.path.join(data_root, folder)
+    aired = {r["episode_id"]: r["aired_at"] for r in pq.read_table(f"{data_dir}/episodes.parquet").to_pylist()}
+    files, aside = {}, set()
+    for r in {r["line_id"]: r for r in pq.read_table(f"{data_dir}/caption_lines.parquet").to_pylist()}.values():
+        text, start = " ".join((r["text"] or "").split()), None
+        if re.fullmatch("[0-9]{2}:[0-5][0-9]:[0-5][0-9],[0-9]{3}", r["cue"] or ""):
+            hours, minutes, seconds, ms = map(int, re.split("[:,]", r["cue"]))
+            start = ((hours * 60 + minutes) * 60 + seconds) * 1000 + ms
+        elif r["spoken_at"] and r["episode_id"] in aired:
+            start = (r["spoken_at"] - aired[r["episode_id"]]) // dt.timedelta(milliseconds=1)
+        if text and start is not None and start >= 0:
+            files.setdefault((r["episode_id"], r["lang"]), []).append((start, r["line_no"], r["line_id"], r["duration_ms"], text))
+        else:
+            aside.add(r["line_id"])
+    want = {}
+    for key, lines in files.items():
+        lines.sort(key=lambda x: x[:3])
+        ends = [x[0] + x[3] if x[3] is not None and x[3] >= 0 else after[0] for x, after in zip(lines, lines[1:] + lines[-1:])]
+        want[key] = (len(lines), "".join(f"{n}\n{clock(x[0])} --> {clock(end)}\n{x[4]}\n\n"
+                                         for n, (x, end) in enumerate(zip(lines, ends), 1)))
+    got = {(r.episode_id, r.lang): (r.subtitles, r.content) for r in S.caption_subtitle_files(spark, data_dir, scratch).collect()}
+    assert got == want
+    assert {r.line_id for r in spark.read.parquet(f"{scratch}/set_aside").collect()} == aside
+
+
 def best_alignment(a, b):
     """All alignments, one by one: most pairs, then the earliest places; -1 counts as last."""
     options = [[j for j, y in enumerate(b) if x == y] + [-1] for x in a]
