@@ -109,13 +109,35 @@ def test_script_lines_take_their_captions_times(spark, scratch):
     assert [t is None for *_, t in got] == [False, False, True, True, True]
 
 
+def plain_alignment(a, b):
+    """The same alignment by the textbook table of longest common subsequences."""
+    most = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i in range(len(a) - 1, -1, -1):
+        for j in range(len(b) - 1, -1, -1):
+            most[i][j] = most[i + 1][j + 1] + 1 if a[i] == b[j] else max(most[i + 1][j], most[i][j + 1])
+    places, start = [], 0
+    for i, x in enumerate(a):
+        fits = (j for j in range(start, len(b)) if b[j] == x and most[i + 1][j + 1] + 1 == most[i][start])
+        places.append(next(fits, -1))
+        start = max(start, places[-1] + 1)
+    return places
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_times_of_whole_tables_never_cross(spark, data_root, folder):
+def test_script_times_of_whole_tables(spark, data_root, folder):
+    def words(text):
+        return " ".join(re.findall("[A-Za-z']+", text or "")).lower()
+
     data_dir = os.path.join(data_root, folder)
-    rows = S.script_line_times(spark, data_dir).collect()
-    numbers = {r.line_id: (r.line_no, r.line_id) for r in spark.read.parquet(f"{data_dir}/caption_lines.parquet").collect()}
-    by_path = {}
-    for r in sorted(rows, key=lambda r: (r.path, r.line_no)):
-        if r.line_id is not None:
-            by_path.setdefault(r.path, []).append(numbers[r.line_id])
-    assert by_path and all(x < y for places in by_path.values() for x, y in zip(places, places[1:]))
+    captions = {}
+    for r in {r["line_id"]: r for r in pq.read_table(f"{data_dir}/caption_lines.parquet").to_pylist()}.values():
+        if words(r["text"]):
+            captions.setdefault(r["episode_id"], []).append((r["line_no"], r["line_id"], words(r["text"]), r["spoken_at"]))
+    want = {}
+    for r in pq.read_table(f"{data_dir}/aired_scripts.parquet").to_pylist():
+        script = [(n, words(x)) for n, x in enumerate(r["content"].decode("utf-8", "replace").split("\n"), 1) if words(x)]
+        said = sorted(captions.get(r["episode_id"], []), key=lambda c: c[:2])
+        for (n, _), place in zip(script, plain_alignment([x for _, x in script], [c[2] for c in said])):
+            want[r["path"], n] = (said[place][1], said[place][3] and said[place][3].timestamp()) if place >= 0 else (None, None)
+    got = {(r.path, r.line_no): (r.line_id, r.spoken_at and r.spoken_at.timestamp()) for r in S.script_line_times(spark, data_dir).collect()}
+    assert any(line for line, _ in want.values()) and got == want
