@@ -14,7 +14,7 @@ from reelspark.functions import text as T
 from reelspark.functions import times
 from reelspark.plans.dialogue import normal_form
 from reelspark.session import ensure_checkpoint_dir, new_run_dir
-from reelspark.sources.files import decode_utf8
+from reelspark.sources.files import decode_utf8, write_file_per_row
 from reelspark.sources.tables import captions, read_table
 
 
@@ -22,7 +22,9 @@ def clock_text(millis: str | Column) -> Column:
     """Milliseconds as ``HH:MM:SS,mmm``, with more hour digits from 100 hours."""
     ms = F.col(millis) if isinstance(millis, str) else millis
     seconds = F.floor(ms / 1000)
-    return F.format_string("%02d:%02d:%02d,%03d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, ms % 1000)
+    hours, minutes = F.floor(seconds / 3600), F.floor(seconds / 60) % 60
+    return F.concat(F.when(hours < 10, "0").otherwise(""), hours.cast("string"), F.lit(":"), F.lpad(minutes.cast("string"), 2, "0"), F.lit(":"),
+                    F.lpad((seconds % 60).cast("string"), 2, "0"), F.lit(","), F.lpad((ms % 1000).cast("string"), 3, "0"))
 
 
 def caption_subtitle_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,23 +42,25 @@ def caption_subtitle_files(spark: SparkSession, data_dir: str, out_dir: str | No
     lines = captions(spark, data_dir).select("line_id", "episode_id", "lang", "line_no", "text", "cue", "spoken_at", "duration_ms")
     episodes = read_table(spark, data_dir, "episodes").select("episode_id", "aired_at")
     spoken = F.floor((F.unix_micros("spoken_at") - F.unix_micros("aired_at")) / 1000)
-    timed = (lines.distinct().join(episodes, "episode_id", "left")
-             .select("line_id", "episode_id", "lang", "line_no", F.array_join(T.whitespace_tokens("text"), " ").alias("text"),
-                     F.coalesce(times.cue_offset_millis("cue"), spoken).alias("start"), "duration_ms"))
-    usable = F.coalesce((F.col("text") != "") & (F.col("start") >= 0), F.lit(False))
-    timed.where(~usable).write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    start = F.coalesce(times.cue_offset_millis("cue"), spoken)
+    usable = F.coalesce(F.col("text").rlike(T.WHITESPACE_TOKEN) & (start >= 0), F.lit(False))
+    timed = ["line_id", "episode_id", "lang", "line_no", F.array_join(T.whitespace_tokens("text"), " ").alias("text"),
+             start.alias("start"), "duration_ms"]
+    # few lines are set aside: copies are sought among those alone
+    (lines.join(episodes, "episode_id", "left").where(~usable).distinct().select(*timed)
+     .write.mode("overwrite").parquet(f"{out_dir}/set_aside"))
 
     order = Window.partitionBy("episode_id", "lang").orderBy("start", "line_no", "line_id")
     end = (F.when(F.col("duration_ms") >= 0, F.col("start") + F.col("duration_ms"))
            .otherwise(F.coalesce(F.lead("start").over(order), "start")))
-    numbered = timed.where(usable).withColumns({"number": F.row_number().over(order), "end": end})
+    # copies, air times and files all need the lines of an episode together: one shuffle serves them
+    numbered = (lines.repartition("episode_id").distinct().join(episodes, "episode_id", "left").where(usable).select(*timed)
+                .withColumns({"number": F.row_number().over(order), "end": end}))
     block = F.concat_ws("\n", "number", F.concat(clock_text("start"), F.lit(" --> "), clock_text("end")), "text", F.lit("\n"))
-    files = (numbered.groupBy("episode_id", "lang")
-             .agg(F.count(F.lit(1)).alias("subtitles"), F.array_sort(F.collect_list(F.struct("number", block.alias("block")))).alias("blocks"))
+    files = (numbered.select("episode_id", "lang", F.struct("number", block.alias("block")).alias("numbered")).groupBy("episode_id", "lang")
+             .agg(F.count(F.lit(1)).alias("subtitles"), F.sort_array(F.collect_list("numbered")).alias("blocks"))
              .select("episode_id", "lang", "subtitles", F.array_join("blocks.block", "").alias("content")).checkpoint())
-    # the writer ends each row with a line feed itself
-    (files.select("episode_id", "lang", F.expr("left(content, char_length(content) - 1)").alias("value"))
-     .write.mode("overwrite").partitionBy("episode_id", "lang").option("lineSep", "\n").text(f"{out_dir}/files"))
+    write_file_per_row(files, ["episode_id", "lang"], "content", f"{out_dir}/files")
     return files
 
 

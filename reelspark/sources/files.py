@@ -9,6 +9,9 @@ expressions, not Python.
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -141,6 +144,45 @@ def write_text_lines(df: DataFrame, text_col: str, path: str, shards: int) -> No
        .write.mode("overwrite").option("lineSep", "\n").text(path))
 
 
+def write_file_per_row(df: DataFrame, keys: list[str], text_col: str, path: str) -> None:
+    """Write the text of each row, which ends in LF, as the one file in its folder ``<key>=<value>/...``, replacing ``path``.
+
+    Without its native library, Hadoop starts several processes for each file that it makes on a
+    local or mounted file system, so there the tasks write the files themselves.
+    """
+    sc = df.sparkSession.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    uri = fs.makeQualified(root).toUri()
+    # the writer ends each row with a line feed itself
+    texts = df.select(*keys, F.expr(f"left({text_col}, char_length({text_col}) - 1)").alias("value"))
+    if uri.getScheme() != "file":
+        texts.write.mode("overwrite").partitionBy(*keys).option("lineSep", "\n").text(path)
+        return
+
+    folder = uri.getPath()
+
+    def value_text(value) -> str:
+        """A value as Spark writes it in the name of a partition folder."""
+        return re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", "" if value is None else str(value)) or "__HIVE_DEFAULT_PARTITION__"
+
+    def write(rows) -> None:
+        for *values, text in rows:
+            at = os.path.join(folder, *(f"{k}={value_text(v)}" for k, v in zip(keys, values)))
+            os.makedirs(at, exist_ok=True)
+            # null and the empty text share a folder, but not a file; a task that runs again replaces its files
+            name = "part-" + "".join(str(int(v is None)) for v in values)
+            with open(made := f"{at}/.{name}-{uuid.uuid4().hex}", "wb") as file:
+                file.write(text)
+            os.replace(made, f"{at}/{name}.txt")
+
+    # an empty table replaces what an earlier run left
+    (texts.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(*keys).text(path))
+    df.select(*keys, F.col(text_col).cast("binary")).foreachPartition(write)
+    fs.create(sc._jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")).close()
+
+
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` (LF-separated), column ``value``."""
     return spark.read.option("lineSep", "\n").text(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -102,3 +103,44 @@ def test_large_files_read_in_splits_keep_their_line_numbers(spark, root):
     for name, content in texts.items():
         lines = sorted((r.line_no, r.line) for r in got[0] if r.path == f"transcripts/a b+c%20d/{name}")
         assert lines == list(enumerate(python_lines(content), 1))
+
+
+def processes_started() -> int:
+    """By the whole machine since it started, threads included."""
+    with open("/proc/stat") as stat:
+        return next(int(line.split()[1]) for line in stat if line.startswith("processes"))
+
+
+def test_many_files_are_written_without_a_process_for_each(spark, scratch):
+    rows = spark.range(1500).selectExpr("id", "concat(id, '\n') AS text").repartition(4, "id").localCheckpoint()
+    before = processes_started()
+    io_files.write_file_per_row(rows, ["id"], "text", f"{scratch}/out")
+    assert processes_started() - before < 1500
+    assert len(glob.glob(f"{scratch}/out/id=*/*.txt")) == 1500
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_file_per_row(spark, scratch, mounted):
+    out = f"{scratch}/out"
+    if not mounted:  # a file system that only Spark's writers can reach
+        spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.rows.link./top", f"file://{scratch}")
+        out = "viewfs://rows/top/out"
+    texts = {(1, "en"): "a\r\n\nNé\n\n", (1, "a/b=c%[d]"): "\n", (2, "日 本"): "x\n", (3, None): "none\n"}
+    for rows in ({(9, "old"): "gone\n"}, texts):  # the second run replaces what the first one left
+        table = spark.createDataFrame([(*key, text) for key, text in rows.items()], "id long, lang string, text string")
+        io_files.write_file_per_row(table, ["id", "lang"], "text", out)
+    written = {}
+    for path in glob.glob(f"{scratch}/out/*/*/*.txt"):
+        with open(path, encoding="utf-8", newline="") as file:
+            written[os.path.relpath(os.path.dirname(path), f"{scratch}/out")] = file.read()
+    assert written == {"id=1/lang=en": "a\r\n\nNé\n\n", "id=1/lang=a%2Fb%3Dc%25%5Bd%5D": "\n", "id=2/lang=日 本": "x\n",
+                       "id=3/lang=__HIVE_DEFAULT_PARTITION__": "none\n"}
+    assert os.path.exists(f"{scratch}/out/_SUCCESS")
+    read = spark.read.text(out, wholetext=True)
+    assert {(r.id, r.lang): r.value for r in read.collect()} == texts
+
+
+def test_null_and_empty_keys_have_files_of_their_own(spark, scratch):
+    table = spark.createDataFrame([(None, "null\n"), ("", "empty\n")], "lang string, text string")
+    io_files.write_file_per_row(table, ["lang"], "text", f"{scratch}/out")
+    assert sorted(open(path).read() for path in glob.glob(f"{scratch}/out/*/*.txt")) == ["empty\n", "null\n"]
