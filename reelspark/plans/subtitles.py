@@ -95,8 +95,8 @@ def align(script: np.ndarray, said: np.ndarray) -> np.ndarray:
 
 
 def _time_lines(script: pd.DataFrame, said: pd.DataFrame) -> pd.DataFrame:
-    """Add the id and time of the paired caption to the lines of one script."""
-    script, said = script.sort_values("line_no"), said.sort_values(["line_no", "line_id"])
+    """Add the id and time of the paired caption to the lines of one script; copies of a caption count once."""
+    script, said = script.sort_values("line_no"), said.drop_duplicates().sort_values(["line_no", "line_id"])
     codes = pd.factorize(pd.concat([script["said"], said["said"]]))[0]
     places = align(codes[: len(script)], codes[len(script):])
     paired = said[["line_id", "spoken_at"]].reset_index(drop=True).reindex(places)
@@ -110,13 +110,14 @@ def script_line_times(spark: SparkSession, data_dir: str) -> DataFrame:
     Each script is aligned with the captions of its episode by the words of the lines, in order and
     with as many pairs as possible. Lines without words are left out; unpaired ones have nulls. One
     task aligns a script, which is as long as its episode; captions that are not in it stay out.
+    Copies of a caption are dropped there, so that the feed is not shuffled just to find them.
     """
     scripts = read_table(spark, data_dir, "aired_scripts")
     written = (scripts.select("path", "episode_id", F.posexplode(F.split(decode_utf8("content"), "\n")).alias("at", "line"))
                .select("path", "episode_id", (F.col("at") + 1).cast("long").alias("line_no"), normal_form("line").alias("said"))
                .where("said <> ''"))
     lines = (captions(spark, data_dir).select("line_id", "episode_id", "line_no", "spoken_at", normal_form("text").alias("said"))
-             .where("said <> ''").distinct())
+             .where("said <> ''"))
     said = lines.join(written.select(F.col("path").alias("script"), "episode_id", "said").distinct(), ["episode_id", "said"])
-    return written.groupBy("path").cogroup(said.groupBy("script")).applyInPandas(
+    return written.drop("episode_id").groupBy("path").cogroup(said.groupBy("script")).applyInPandas(
         _time_lines, "path string, line_no long, line_id long, spoken_at timestamp")

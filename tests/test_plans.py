@@ -10,6 +10,7 @@ import re
 import pytest
 
 from reelspark.plans import captions as C
+from reelspark.plans.subtitles import script_line_times
 
 PYTHON_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|MapInArrow|MapInPandas|FlatMapGroupsIn|PythonUDF")
 PYTHON_JOBS = {"python_callable", "combine_custom"}
@@ -58,3 +59,8 @@ def test_side_tables_are_broadcast_not_shuffled_with_the_feed(spark, data_dir):
     for job in (C.filter_side_dict, C.map_side_dict, C.flat_map_side_dict, C.filter_rows):
         text = plan_text(job(spark, data_dir))
         assert "SortMergeJoin" not in text and "CartesianProduct" not in text, text
+
+
+def test_script_times_do_not_shuffle_the_feed_to_find_copies(spark, data_dir):
+    text = plan_text(script_line_times(spark, data_dir))
+    assert not re.search(r"hashpartitioning\([^)]*line_id", text), text

@@ -109,6 +109,18 @@ def test_script_lines_take_their_captions_times(spark, scratch):
     assert [t is None for *_, t in got] == [False, False, True, True, True]
 
 
+def test_copies_and_missing_values_leave_script_times_as_they_are(spark, scratch):
+    yes, no = (1, 1, "en", "Yes.", None, None, 1), (2, 2, "en", "no", None, 10, 1)
+    write_captions(spark, scratch, [yes, no, yes, yes, no, (3, 3, "en", None, None, 20, 1), (4, 4, "en", "yes", None, 30, None)])
+    scripts = [("a.txt", 1, bytearray(b"yes\nyes\nyes\nno")), ("b.txt", 1, bytearray(b"no\nno")), ("b.txt", 1, bytearray(b"no\nno")),
+               ("c.txt", None, bytearray(b"yes")), ("d.txt", 1, None)]
+    spark.createDataFrame(scripts, "path string, episode_id long, content binary").write.parquet(f"{scratch}/aired_scripts.parquet")
+    got = sorted((r.path, r.line_no, r.line_id or 0) for r in S.script_line_times(spark, scratch).collect())
+    # a script that comes twice has each of its lines twice, and a caption still goes to one of them
+    assert got == [("a.txt", 1, 1), ("a.txt", 2, 4), ("a.txt", 3, 0), ("a.txt", 4, 0),
+                   ("b.txt", 1, 0), ("b.txt", 1, 2), ("b.txt", 2, 0), ("b.txt", 2, 0), ("c.txt", 1, 0)]
+
+
 def plain_alignment(a, b):
     """The same alignment by the textbook table of longest common subsequences."""
     most = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
