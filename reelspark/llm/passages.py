op6_suffix_dedup: hash in blocks and sort only suffixes that can still move

Symptom: Removing repeated passages took 785 seconds of task time per GB, most of it Python CPU.
Evidence: A profile showed the time in three places: whole-chunk index arrays while cutting texts, sorting long repeats again for each of their words although they stay equal, and packing the texts.
Fix: Hashes are made in blocks that fit the cache, and stretches are found without an index per byte. The suffix sort leaves groups alone that agree in the next word, and neighbours are compared by their last word first. Texts are packed one compression level lower.
Effect: at 0.6 GB of input CPU 2151 -> 1627 s, shuffle 2.33 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 63 -> 52 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 25708 -> 19796 s, shuffle 26.78 -> 26.80 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 202 -> 153 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 634 -> 545 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -26,13 +26,15 @@ from reelspark.sources.tables import read_table
 WINDOW, GRAM = 100, 16
 #: Bytes of text cut at once, and bytes of input per bucket.
 CHUNK, BUCKET = 4_000_000, 4_000_000
+#: Windows hashed at once: few enough for their hashes to stay in the processor's cache.
+BLOCK = 16_384
 
 STRETCHES = "bucket int, n long, key binary, doc binary, start binary, windows binary, loops binary, size long, text binary"
 MARKS = "id long, start long, end long"
 
 
 def _packed(values: np.ndarray | bytes) -> bytes:
-    return pa.Codec("zstd", compression_level=6).compress(values, asbytes=True)
+    return pa.Codec("zstd", compression_level=5).compress(values, asbytes=True)
 
 
 def _unpacked(packed: pd.Series, counts: pd.Series, kind: type) -> np.ndarray:
@@ -43,17 +45,22 @@ def _unpacked(packed: pd.Series, counts: pd.Series, kind: type) -> np.ndarray:
 
 def least_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every window of the data, the least hash of its grams, and whether its first gram has it."""
-    words = words_at(data)
-    grams = words[: len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15)
-    grams = (grams ^ (grams >> np.uint64(32))) + words[8: len(data) - GRAM + 9]
-    grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    grams ^= grams >> np.uint64(32)
-    first, span, width = grams, WINDOW - GRAM + 1, 1
-    while 2 * width <= span:
-        grams = np.minimum(grams[:-width], grams[width:])
-        width *= 2
-    least = np.minimum(grams[: len(grams) - span + width], grams[span - width:])
-    return least, first[: len(least)] == least
+    words, span = words_at(data), WINDOW - GRAM + 1
+    least = np.empty(len(data) - WINDOW + 1, dtype=np.uint64)
+    leads = np.empty(len(least), dtype=bool)
+    for at in range(0, len(least), BLOCK):
+        n = min(BLOCK, len(least) - at) + span - 1
+        grams = words[at: at + n] * np.uint64(0x9E3779B97F4A7C15)
+        grams = (grams ^ (grams >> np.uint64(32))) + words[at + 8: at + n + 8]
+        grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        grams ^= grams >> np.uint64(32)
+        first, width = grams, 1
+        while 2 * width <= span:
+            grams = np.minimum(grams[:-width], grams[width:])
+            width *= 2
+        part = np.minimum(grams[: n - span + 1], grams[span - width:])
+        least[at: at + BLOCK], leads[at: at + BLOCK] = part, first[: len(part)] == part
+    return least, leads
 
 
 def stretches(ids: np.ndarray, offsets: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -67,13 +74,18 @@ def stretches(ids: np.ndarray, offsets: np.ndarray, texts: list[bytes]) -> tuple
     begins = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     keys, leads = least_hashes(data)
-    owner = np.repeat(np.arange(len(texts)), sizes)[: len(keys)]
-    at = np.flatnonzero(np.arange(len(keys)) + WINDOW <= (begins + sizes)[owner])
-    new = np.append(True, (keys[at[1:]] != keys[at[:-1]]) | (owner[at[1:]] != owner[at[:-1]]))
-    heads = np.flatnonzero(new)
-    place = at[heads]
-    return (keys[place], ids[owner[place]], place - begins[owner[place]] + offsets[owner[place]],
-            np.diff(np.append(heads, len(at))), place, np.logical_or.reduceat(leads[at] & ~np.append(new[1:], True), heads))
+    # no window starts in the last 99 bytes of a text
+    inside = np.ones(len(data), dtype=bool)
+    inside[np.maximum((begins + sizes)[:, None] - np.arange(1, WINDOW), 0)] = False
+    inside = inside[: len(keys)]
+    new = np.append(True, keys[1:] != keys[:-1])
+    new[begins[begins < len(keys)]] = True
+    place = np.flatnonzero(new & inside)
+    owner = np.searchsorted(begins, place, side="right") - 1
+    windows = np.minimum(np.append(place[1:], len(keys)), (begins + sizes)[owner] - WINDOW + 1) - place
+    goes_on = leads & inside
+    goes_on[place + windows - 1] = False
+    return (keys[place], ids[owner], place - begins[owner] + offsets[owner], windows, place, np.logical_or.reduceat(goes_on, place))
 
 
 def fold_equal(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, windows: np.ndarray,

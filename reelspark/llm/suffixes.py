@@ -23,25 +23,24 @@ def smaller_than_next(data: np.ndarray) -> np.ndarray:
 
 
 def sort_directly(starts: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes in order of their first ``depth`` bytes at least; only ties are compared further."""
+    """Suffixes in order of their first ``depth`` bytes at least; only those still tied are compared further."""
     order = starts[np.argsort(words[starts], kind="stable")]
-    key = words[order]
     last = len(words) - 1
+    word = words[order]
+    places, new = np.arange(len(order)), np.append(True, word[1:] != word[:-1])
     for at in range(8, depth, 8):
-        same = np.append(False, key[1:] == key[:-1]) if at == 8 else np.append(False, group[1:] == group[:-1])
-        group = np.cumsum(~same)
-        tied = same | np.append(same[1:], False)
-        if not tied.any():
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        if not len(tied):
             break
-        places = np.flatnonzero(tied)
-        next_word = words[np.minimum(order[places] + at, last)]
-        inner = np.lexsort((next_word, group[places]))
-        order[places] = order[places][inner]
-        next_word = next_word[inner]
+        places, group = places[tied], np.cumsum(new)[tied]
+        word = words[np.minimum(order[places] + at, last)]
+        # most ties are long repeats, equal in this word too: only groups with a difference need sorting
+        differ = (group[1:] == group[:-1]) & (word[1:] != word[:-1])
+        mixed = np.flatnonzero(np.isin(group, group[1:][differ]))
+        inner = mixed[np.lexsort((word[mixed], group[mixed]))]
+        order[places[mixed]], word[mixed] = order[places[inner]], word[inner]
         # tied suffixes that differ in this word part ways
-        apart = np.zeros(len(order), dtype=np.int64)
-        apart[places[1:]] = next_word[1:] != next_word[:-1]
-        group = np.cumsum((~same) | (apart > 0))
+        new = np.append(True, (group[1:] != group[:-1]) | (word[1:] != word[:-1]))
     return order
 
 
@@ -89,10 +88,13 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 
 
 def shares_prefix(order: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
-    """For every suffix in ``order``, whether its first ``length`` bytes equal those of the one before."""
+    """For every suffix in ``order``, whether its first ``length`` bytes equal those of the one before.
+
+    The last word is compared first: neighbours begin alike, but few are still equal there.
+    """
     same = np.arange(1, len(order))
     last = len(words) - 1
-    for at in [*range(0, length - 8, 8), length - 8]:
+    for at in [length - 8, *range(0, length - 8, 8)]:
         same = same[words[np.minimum(order[same] + at, last)] == words[np.minimum(order[same - 1] + at, last)]]
     out = np.zeros(len(order), dtype=bool)
     out[same] = True

@@ -186,6 +186,28 @@ def test_suffixes_are_sorted():
         assert order == sorted(range(n), key=lambda i, b=data.tobytes(): b[i:])
 
 
+def test_long_repeats_are_not_sorted_again_for_each_word(monkeypatch):
+    data, sorted_rows, plain = np.random.default_rng(1).integers(97, 123, 20_000).astype(np.uint8), [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: (sorted_rows.append(len(keys[0])), plain(keys))[1])
+    order = suffix_array(np.concatenate([data, data]), 100)
+    assert sum(sorted_rows) < len(data)
+    place = np.argsort(order)
+    assert (np.abs(place[:len(data) - 100] - place[len(data): -100]) == 1).all()
+
+
+def test_stretches_hold_every_window_once_and_equal_windows_share_a_key(monkeypatch):
+    texts = [(t or "").encode() for t in ODD]
+    monkeypatch.setattr(passages, "BLOCK", 50)  # so that stretches cross from one block to the next
+    ids, offsets = np.arange(len(texts)), np.full(len(texts), 7)
+    found, keys = [], defaultdict(set)
+    for key, doc, start, windows, *_ in zip(*passages.stretches(ids, offsets, texts)):
+        for at in range(start - 7, start - 7 + windows):
+            found.append((doc, at))
+            keys[texts[doc][at: at + 100]].add(key)
+    assert found == [(doc, at) for doc, text in enumerate(texts) for at in range(len(text) - 99)]
+    assert all(len(k) == 1 for k in keys.values())
+
+
 def test_personal_data(spark, docs, no_docs):
     # made up: addresses and numbers for the test
     texts = ["a@b.c_d@e.fg x@y", "1.2.3.4.5.6.7.8 256.1.1.1 01.2.3.4", "call +1 (202) 555-0143, +12", "9" * 20000,
