windowed_word_count: gather the texts of a window instead of its words

Symptom: windowed_word_count shuffled about five times as many bytes as its table holds (41 MB for 8 MB, 401 MB for ten times the lines).
Evidence: Dropping copies of lines took 114 of the 401 MB. The other 287 MB were single words, each with its window's start and end; few repeat within a window, so counting before the shuffle hardly made them fewer.
Fix: The texts of a window go to one task, which splits and counts them. Windows with more than a task's share of the lines are found first, from the spoken times alone, and are still counted over all tasks. The window's end is added after counting.
Effect: at 1 GB of input CPU 1262 -> 988 s, shuffle 4.80 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.79 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 940 -> 252 MB; at 6 GB of input CPU 5562 -> 3631 s, shuffle 29.55 -> 13.21 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.73 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 688 -> 302 MB; with hot keys, at 1 GB of input CPU 1333 -> 1022 s, shuffle 4.80 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.79 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 940 -> 252 MB.

@@ -559,10 +559,30 @@ def line_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.select("line_id", "event_micros", "event_text", "window_start", "window_end", "window_max", "report")
 
 
+def busy_windows(spark: SparkSession, data_dir: str, tasks: int) -> list[int]:
+    """Starts (microseconds) of the windows that hold more than one task's share of the feed; fewer than ``tasks``."""
+    spoken = windows.fixed_windows(captions(spark, data_dir).select("spoken_at"), "spoken_at", WINDOW_SECONDS)
+    sizes = spoken.groupBy(F.unix_micros("window.start").alias("start")).count()
+    share = sizes.agg(F.sum("count") / tasks).scalar()
+    return [r["start"] for r in sizes.where(F.col("count") > share).collect()]
+
+
 def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts per 30-second window, each line counted once."""
+    """Word counts per 30-second window, each line counted once.
+
+    The texts of a window are gathered in one task and split into words there, as words with their
+    windows take far more room than texts. A busy window stays spread over all tasks, and only the
+    counts of its words are gathered.
+    """
+    # counting right where texts are split takes more room in a task, so there are twice as many tasks
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = (captions(spark, data_dir).where(F.col("spoken_at").isNotNull() & F.col("text").isNotNull())
              .select("line_id", "spoken_at", "text").distinct())
-    w = windows.fixed_windows(lines, "spoken_at", WINDOW_SECONDS).select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "text")
-    return A.word_count(w, "text", keys=["window_start", "window_end"])
+    w = windows.fixed_windows(lines, "spoken_at", WINDOW_SECONDS).select(F.col("window.start").alias("window_start"), "text")
+    busy = busy_windows(spark, data_dir, tasks)
+    is_busy = F.unix_micros("window_start").isin(busy)
+    counts = A.word_count(w.where(~is_busy).repartition(tasks, "window_start"), "text", keys=["window_start"])
+    if busy:
+        counts = counts.union(A.word_count(w.where(is_busy), "text", keys=["window_start"]))
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))
+    return counts.select("window_start", end.alias("window_end"), "word", "count")

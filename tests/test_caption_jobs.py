@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import re
@@ -155,3 +156,20 @@ def test_samples_do_not_depend_on_the_file_layout(spark, data_root, scratch, job
     assert rows == spark_rows(job(spark, scratch))
     assert rows != spark_rows(job(spark, single, seed=99))
     assert job is C.sample or sum(rows.values()) == 100
+
+
+def test_window_word_counts_with_a_busy_window_copies_and_gaps(spark, scratch):
+    start = dt.datetime(2026, 1, 5, 20, 0, tzinfo=dt.timezone.utc)
+    rows = [(i, start + dt.timedelta(milliseconds=i), "so it's so") for i in range(200)]
+    rows += [(1000 + i, start + dt.timedelta(seconds=30 * i), f"a {'bcd'[i % 3]}") for i in range(1, 60)]
+    rows += rows[::7] + [(1001, start + dt.timedelta(seconds=31), "other text"), (1, None, "gone"), (2, start, None), (3, start, "")]
+    spark.createDataFrame(rows, "line_id long, spoken_at timestamp, text string").write.parquet(f"{scratch}/caption_lines.parquet")
+    want = Counter()
+    for _, at, text in set(rows):
+        for word in re.findall("[A-Za-z']+", text or "") if at else []:
+            want[int(at.timestamp()) // 30 * 30, word] += 1
+    busy = C.busy_windows(spark, scratch, 16)
+    assert busy == [int(start.timestamp()) * 1_000_000]
+    got = C.windowed_word_count(spark, scratch).selectExpr("unix_seconds(window_start)", "unix_seconds(window_end)", "word", "count").collect()
+    assert Counter({(r[0], r[2]): r[3] for r in got}) == want and len(got) == len(want)
+    assert all(r[1] - r[0] == 30 for r in got)

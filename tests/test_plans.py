@@ -64,3 +64,8 @@ def test_side_tables_are_broadcast_not_shuffled_with_the_feed(spark, data_dir):
 def test_script_times_do_not_shuffle_the_feed_to_find_copies(spark, data_dir):
     text = plan_text(script_line_times(spark, data_dir))
     assert not re.search(r"hashpartitioning\([^)]*line_id", text), text
+
+
+def test_window_counts_shuffle_texts_not_words(spark, data_dir):
+    text = plan_text(C.windowed_word_count(spark, data_dir))
+    assert "hashpartitioning(window_start" in text and not re.search(r"hashpartitioning\([^)]*word", text), text
